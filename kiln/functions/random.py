@@ -54,7 +54,7 @@ def poisson_cdf_table(lam: float) -> tuple[int, list[float]]:
     cdf = np.cumsum(np.exp(log_pmf))
     cdf = np.minimum(cdf, 1.0)
     lo = int(np.searchsorted(cdf, 2.0**-53, side="left"))
-    hi = int(np.searchsorted(cdf, 1.0 - 2.0**-54, side="left"))
+    hi = min(int(np.searchsorted(cdf, 1.0 - 2.0**-54, side="left")), len(cdf) - 1)
     cdf[hi] = 1.0
     return lo, cdf[lo : hi + 1].tolist()
 
