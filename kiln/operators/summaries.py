@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.ordering import join_small
+
 
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
     """Rows per distinct label value (NULL is its own value) and their share of all rows."""
@@ -20,6 +22,41 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
+MEDIAN_SKETCH_ACCURACY = 10_000
+
+
+def exact_medians(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
+    """Exact median per group (middle value, or mean of the two middle ones), without sorting a group in one task.
+
+    A quantile sketch brackets the median between two values whose ranks are
+    within a few ``n / accuracy`` of the middle; one more aggregation counts
+    the values below the bracket and keeps only those inside it, about
+    ``6 n / accuracy`` values per group, from which the middle ranks are read.
+    ``df`` must hold no NULL or NaN ``value``.
+    """
+    keys = list(group)
+    a = MEDIAN_SKETCH_ACCURACY
+    eps = 3.0 / a
+    v = F.col(value).cast("double")
+    sketch = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(v, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), a).alias("_q"),
+    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    if keys:
+        j = join_small(df.select(*keys, v.alias("_v")), sketch, keys)
+    else:
+        j = df.select(v.alias("_v")).crossJoin(F.broadcast(sketch))
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    agg = j.groupBy(*keys, "_n").agg(
+        F.count(F.when(F.col("_v") < F.col("_lo"), F.lit(1))).alias("_below"),
+        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_w"),
+    )
+    k1 = F.floor((F.col("_n") - F.lit(1)) / F.lit(2)) - F.col("_below") + F.lit(1)
+    k2 = F.floor(F.col("_n") / F.lit(2)) - F.col("_below") + F.lit(1)
+    med = (F.try_element_at(F.col("_w"), k1.cast("int")) + F.try_element_at(F.col("_w"), k2.cast("int"))) / F.lit(2.0)
+    return agg.select(*keys, med.alias("median"))
+
+
 def equal_width_bin(v: Column, lo: float, hi: float, bins: int) -> Column:
     """Bin ``min(floor((v - lo) / (hi - lo) * bins) + 1, bins)`` of an equal-width histogram."""
     return F.least(
@@ -50,10 +87,19 @@ def histogram_summary(
     """
     keys = [group] if group else []
     src = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-    med = F.median(value) if exact_median else F.percentile_approx(value, 0.5, 10000).cast("double")
-    stats = src.groupBy(*keys).agg(
-        F.min(value).alias("lo"), F.max(value).alias("hi"), F.avg(value).alias("mean"), med.alias("median")
-    ).collect()
+    if exact_median:
+        stats = src.groupBy(*keys).agg(
+            F.min(value).alias("lo"), F.max(value).alias("hi"), F.avg(value).alias("mean")
+        )
+        stats = stats.join(exact_medians(src, value, keys), keys, "left") if keys else stats.crossJoin(
+            exact_medians(src, value, keys)
+        )
+        stats = stats.collect()
+    else:
+        med = F.percentile_approx(value, 0.5, 10000).cast("double")
+        stats = src.groupBy(*keys).agg(
+            F.min(value).alias("lo"), F.max(value).alias("hi"), F.avg(value).alias("mean"), med.alias("median")
+        ).collect()
     spark = df.sparkSession
     rows, bounds = [], {}
     for r in stats:

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators import images as img
 from kiln.session import fresh_folder
+from kiln.sources import images as images_src
 from kiln.sources.tables import read_table
 
 # Whitespace removed around a primary name: Unicode white space plus the
 # ASCII separator controls that Python's str.strip also removes.
 _WS = "[\\s\\x1c-\\x1f]"
 PREFIX_RATIOS = {"train": 0.0025, "validation": 0.0005}
+TENSOR_SHORTER = 256
+TENSOR_CROP = 224
 
 
 def primary(name: Column) -> Column:
@@ -104,3 +108,26 @@ def prefix_subset(spark: SparkSession, data_dir: str, ratios: dict[str, float] |
         out = out.unionByName(p)
     return out
 
+
+
+def labelled_image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded labelled images (all splits) as RGB rows; undecodable files are quarantined."""
+    return images_src.labelled_images(spark, data_dir)
+
+
+def labelled_image_tensors(
+    spark: SparkSession, data_dir: str, shorter: int = TENSOR_SHORTER, crop: int = TENSOR_CROP
+) -> DataFrame:
+    """Classifier input: shorter side 256, centre crop 224, channel-first floats in [-1, 1]."""
+    scan = images_src.labelled_images(spark, data_dir)
+    t = img.image_tensor(F.col("pixels"), F.col("height"), F.col("width"), shorter, crop, normalize=True)
+    return scan.select("image_id", "split", "label", t.alias("tensor"))
+
+
+def image_augment(
+    spark: SparkSession, data_dir: str, epochs: tuple[int, ...] = (1,), seed: int = 42, size: int = TENSOR_CROP
+) -> DataFrame:
+    """Training augmentation of the train split: random-area crop to 224 and a coin-flip mirror, per epoch."""
+    scan = images_src.labelled_images(spark, data_dir).where(F.col("split") == "train")
+    out = img.augment(scan, "image_id", list(epochs), seed, size)
+    return out.select("image_id", "split", "label", "epoch", "height", "width", "pixels")

@@ -107,3 +107,58 @@ def input_signature(spark: SparkSession, *dfs) -> list[tuple[str, int, int]]:
             st = fs.getFileStatus(p)
             out.append((path, int(st.getLen()), int(st.getModificationTime())))
     return out
+
+
+def materialized(spark: SparkSession, job: str, key_parts: tuple, build) -> str:
+    """Folder of a table written once per job and input; ``build(path)`` writes it.
+
+    The folder is keyed by ``key_parts`` (include :func:`input_signature` of
+    the inputs), so a rerun on unchanged inputs, or a retry after a lost
+    executor or driver, reuses the finished table instead of recomputing it.
+    """
+    path = job_folder(spark, job, *key_parts)
+    if not table_complete(spark, f"{path}/_done"):
+        build(path)
+        spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(f"{path}/_done")
+    return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Jobs run NumPy kernels in pandas UDFs, which import this package on the
+    executors.  Once per SparkContext the package is zipped, written under
+    the shared checkpoint folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = f"{sc.applicationId}:{id(sc._jsc)}"
+    if app in _SHIPPED:
+        return
+    import io
+    import os
+    import zipfile
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(here)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(here):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, base))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/kiln/_pyfiles/{digest}/kiln.zip"
+    if not path_exists(spark, path):
+        fs, p = _fs_path(spark, path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
