@@ -10,10 +10,14 @@ stands in for a trained model so the metric jobs have predictions to score.
 
 from __future__ import annotations
 
+import math
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators import metrics, prep, summaries
+from kiln.operators import dense, metrics, prep, summaries
+from kiln.session import checkpoint_root, fresh_folder
 from kiln.sources.tables import read_table
 
 SENTINELS = ("BENIGN", "SCAREWARE")
@@ -149,3 +153,113 @@ def flow_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = flow_baseline_predictions(spark, data_dir)
     loss = metrics.cross_entropy(F.col("logits"), F.col("class_id"))
     return pred.agg(F.avg(loss).alias("loss"), F.count(F.lit(1)).alias("n"))
+
+
+# ----------------------------------------------------------------------------- classifier runs
+
+HIDDEN = (3, 4, 5)
+RATE = 1e-5
+EPOCHS = 200
+RUN_SCORES = ("train_f1", "train_prec", "train_recall", "train_acc", "test_f1", "test_prec", "test_recall", "test_acc")
+
+
+def class_prior_logits(df: DataFrame, classes: int, where=None) -> list[float]:
+    """Log class shares (with one added count per class) of the selected rows."""
+    src = df if where is None else df.where(where)
+    counts = {r["class_id"]: r["n"] for r in src.groupBy("class_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values()) + classes
+    return [math.log((counts.get(c, 0) + 1) / total) for c in range(classes)]
+
+
+def split_scores(scored: DataFrame) -> dict[str, tuple[float, float, float, float]]:
+    """(f1, precision, recall, accuracy) per split from class_id and prediction columns."""
+    out = {}
+    for split in ("train", "test"):
+        m = metrics.macro_metrics(scored.where(F.col("split") == split), "class_id", "prediction").first()
+        out[split] = tuple(float(m[c]) if m[c] is not None else 0.0 for c in ("f1", "precision", "recall", "accuracy"))
+    return out
+
+
+def flow_classifier_run(
+    spark: SparkSession,
+    data_dir: str,
+    keyword: str = "baseline",
+    epochs: int = EPOCHS,
+    rate: float = RATE,
+    seed: int = SEED,
+    runs_path: str | None = None,
+) -> DataFrame:
+    """Clean, encode, split and scale the flows, train a 3-4-5-K ReLU network, and append one runs row.
+
+    The network is trained full-batch with Adam on the train split.  Its
+    last layer starts at zero weights and log class-prior biases, so an
+    untrained model predicts the majority class.  Loss and accuracy per
+    epoch, the model and the metrics row are written under the run's folder;
+    the row is also appended to the runs table at ``runs_path``.
+    """
+    started = datetime.now(timezone.utc)
+    stamp = f"{started.strftime('%Y%m%d%H%M%S')}_{keyword}"
+    classes = label_classes(spark, data_dir)
+    k = len(classes)
+    table = standardize_flows(split_flows(prep.drop_non_finite(features_from(flow_sentinel_filter(spark, data_dir), classes)), seed))
+    table = table.persist()
+    try:
+        sizes = [len(FEATURES), *HIDDEN, k]
+        prior = class_prior_logits(table, k, F.col("split") == "train")
+        net = dense.init_network(sizes, ["relu"] * len(HIDDEN) + ["identity"], seed, output_bias=prior, zero_output=True)
+        opt = dense.Optimizer("adam", lr=rate)
+        res = dense.train(
+            table, net, dense.cross_entropy(), opt, epochs, split="split", eval_splits=("test",), label="class_id"
+        )
+        folder = fresh_folder(spark, "flow_classifier_run")
+        dense.save_network(spark, res.network, f"{folder}/network")
+        dense.history_frame(spark, res.history).write.mode("overwrite").parquet(f"{folder}/history")
+        scored = dense.score(table, res.network, "features", "logits").withColumn(
+            "prediction", metrics.argmax_class(F.col("logits"))
+        )
+        sc = split_scores(scored)
+    finally:
+        table.unpersist()
+    row = (stamp, keyword, *sc["train"], *sc["test"])
+    schema = "run_stamp string, keyword string, " + ", ".join(f"{c} double" for c in RUN_SCORES)
+    out = spark.createDataFrame([row], schema)
+    out.write.mode("overwrite").parquet(f"{folder}/metrics")
+    out.write.mode("append").parquet(runs_path or f"{checkpoint_root(spark)}/kiln/flow_runs")
+    return spark.read.parquet(f"{folder}/metrics")
+
+
+CUSTOM_HIDDEN = (16,)
+CUSTOM_EPOCHS = 60
+
+
+def custom_objective_fit(
+    spark: SparkSession,
+    data_dir: str,
+    loss: dense.Loss | None = None,
+    hidden: tuple[int, ...] = CUSTOM_HIDDEN,
+    optimizer: dense.Optimizer | None = None,
+    epochs: int = CUSTOM_EPOCHS,
+    batch_size: int | None = 256,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train a dense model on the scaled flows with a caller's loss, layers, optimizer and schedule.
+
+    Defaults: class-weighted cross-entropy (weights inverse to the train
+    class counts), one hidden ReLU layer of 16, Adam at 0.01 with the rate
+    halved every 20 epochs, minibatches of 256.  Returns the loss and
+    accuracy per epoch on the train and test splits.
+    """
+    classes = label_classes(spark, data_dir)
+    k = len(classes)
+    table = standardize_flows(split_flows(prep.drop_non_finite(features_from(flow_sentinel_filter(spark, data_dir), classes)), seed))
+    if loss is None:
+        counts = {r["class_id"]: r["n"] for r in table.where(F.col("split") == "train").groupBy("class_id").count().withColumnRenamed("count", "n").collect()}
+        total = sum(counts.values())
+        loss = dense.weighted_cross_entropy([total / (k * counts[c]) if counts.get(c) else 0.0 for c in range(k)])
+    opt = optimizer or dense.Optimizer("adam", lr=0.01, schedule=dense.step_decay(20, 0.5))
+    net = dense.init_network([len(FEATURES), *hidden, k], ["relu"] * len(hidden) + ["identity"], seed)
+    res = dense.train(
+        table, net, loss, opt, epochs, batch_size=batch_size, seed=seed, key=["flow_id", "features"],
+        split="split", eval_splits=("test",), label="class_id",
+    )
+    return dense.history_frame(spark, res.history)

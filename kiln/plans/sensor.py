@@ -14,13 +14,14 @@ the lag window reuses that partitioning.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators import prep, series, summaries
-from kiln.session import input_signature, job_folder, table_complete
+from kiln.operators import dense, prep, series, summaries
+from kiln.session import fresh_folder, input_signature, job_folder, table_complete
 from kiln.sources.runs import check_pairing, files_with_suffix, pair_runs
 from kiln.sources.tables import read_table
 
@@ -175,3 +176,117 @@ def speed_histogram_summary(spark: SparkSession, data_dir: str, bins: int = 10)
     """Ten-bin histogram of all wheel speeds (km/h), with mean and approximate median."""
     ws = read_table(spark, data_dir, "wheel_speed").select(F.col("message").alias("v"))
     return summaries.histogram_summary(ws, "v", bins)
+
+
+# ----------------------------------------------------------------------------- window classifier
+
+CLASSIFIER_HIDDEN = (32, 16)
+CLASSIFIER_EPOCHS = 10
+CLASSIFIER_BATCH = 128
+
+
+def _positive_logit(df: DataFrame) -> float:
+    r = df.agg(F.avg(F.col("label").cast("double")).alias("p")).first()["p"]
+    p = min(max(float(r if r is not None else 0.5), 1e-6), 1 - 1e-6)
+    return math.log(p / (1 - p))
+
+
+def sensor_window_classifier_fit(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = CLASSIFIER_EPOCHS,
+    batch_size: int = CLASSIFIER_BATCH,
+    seed: int = 42,
+    out_path: str | None = None,
+) -> DataFrame:
+    """Train a dense binary classifier of cruise status on standardized lag windows.
+
+    Focal Tversky loss (alpha 0.7, beta 0.3, gamma 4/3, smoothing 1) on
+    sigmoid outputs; SGD at 0.01 with momentum 0.9 and weight decay 1e-4,
+    the rate divided by 10 every 30 epochs; minibatches of about 128 dealt
+    afresh each epoch.  Returns loss, accuracy and rows per epoch for the
+    train and validation splits, then the test split after the last epoch;
+    the history and the model are written under the job's folder.
+    """
+    table = sensor_window_standardize(spark, data_dir, seed).where(F.col("label").isNotNull())
+    table = table.where(prep.all_finite("features")).persist()
+    try:
+        prior = _positive_logit(table.where(F.col("split") == "train"))
+        net = dense.init_network([WINDOW_K + 1, *CLASSIFIER_HIDDEN, 1], ["relu", "relu", "identity"], seed, output_bias=[prior])
+        opt = dense.Optimizer("sgd", lr=0.01, momentum=0.9, weight_decay=1e-4, schedule=dense.step_decay(30, 0.1))
+        res = dense.train(
+            table, net, dense.focal_tversky(), opt, epochs, batch_size=batch_size, seed=seed, key=["run", "time"],
+            split="split", eval_splits=("validation", "test"),
+        )
+    finally:
+        table.unpersist()
+    rows = [h for h in res.history if h[1] != "test" or h[0] == res.epochs_run]
+    hist = dense.history_frame(spark, rows)
+    folder = out_path or fresh_folder(spark, "sensor_window_classifier")
+    dense.save_network(spark, res.network, f"{folder}/network")
+    hist.write.mode("overwrite").parquet(f"{folder}/history")
+    return spark.read.parquet(f"{folder}/history")
+
+
+# ----------------------------------------------------------------------------- factorized network
+
+FACTORIZED_WIDTHS = (48, 16, 32)
+FACTORIZED_ACTIVATIONS = ("identity", "sigmoid", "identity", "identity")
+FACTORIZED_EPOCHS = 300
+FACTORIZED_RATE = 0.01
+FACTORIZED_TOL = 1e-6
+
+
+def fit_factorized(
+    spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS, rate: float = FACTORIZED_RATE,
+    seed: int = 42, snapshot_every: int = 1,
+) -> dense.TrainResult:
+    """Bias-free ``sigmoid(X W1 W2) W3 W4`` on the train windows by plain gradient descent on log loss.
+
+    Stops when the loss moves by less than 1e-6 or after ``epochs`` steps.
+    """
+    table = sensor_window_standardize(spark, data_dir, seed).where(F.col("split") == "train")
+    table = table.where(F.col("label").isNotNull() & prep.all_finite("features"))
+    net = dense.init_network([WINDOW_K + 1, *FACTORIZED_WIDTHS, 1], FACTORIZED_ACTIVATIONS, seed, bias=False)
+    opt = dense.Optimizer("sgd", lr=rate)
+    return dense.train(
+        table, net, dense.bce_with_logits(), opt, epochs, tol=FACTORIZED_TOL, snapshot_every=snapshot_every
+    )
+
+
+def factorized_net_fit(spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS) -> DataFrame:
+    """Loss and accuracy per step of the factorized network until the loss stops moving."""
+    res = fit_factorized(spark, data_dir, epochs, snapshot_every=0)
+    return dense.history_frame(spark, res.history)
+
+
+def weight_history(
+    spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS, stride: int = 1
+) -> DataFrame:
+    """The factorized network's weights after every ``stride``-th update: layer, epoch, row, col, value.
+
+    Only epochs that ran are recorded.
+    """
+    res = fit_factorized(spark, data_dir, epochs, snapshot_every=stride)
+    snaps = spark.createDataFrame([(int(e), v.tolist()) for e, v in res.snapshots], "epoch int, flat array<double>")
+    layout, start = [], 0
+    for i, w in enumerate(res.network.weights):
+        layout.append((i + 1, start, int(w.shape[1]), int(w.size)))
+        start += w.size
+    exploded = snaps.select("epoch", F.posexplode("flat").alias("pos", "value"))
+    layer = F.lit(None).cast("int")
+    offset = F.lit(None).cast("int")
+    cols = F.lit(None).cast("int")
+    for num, off, ncol, size in reversed(layout):
+        inside = (F.col("pos") >= off) & (F.col("pos") < off + size)
+        layer = F.when(inside, F.lit(num)).otherwise(layer)
+        offset = F.when(inside, F.lit(off)).otherwise(offset)
+        cols = F.when(inside, F.lit(ncol)).otherwise(cols)
+    local = F.col("pos") - offset
+    return exploded.select(
+        layer.alias("layer"),
+        "epoch",
+        (F.floor(local / cols) + 1).cast("int").alias("row"),
+        (local % cols + 1).cast("int").alias("col"),
+        "value",
+    )
