@@ -24,6 +24,13 @@ def keyed_uniform(seed: int, *key: Column | str) -> Column:
     return h.bitwiseAND(F.lit(_MANTISSA - 1)).cast("double") / F.lit(float(_MANTISSA))
 
 
+def keyed_normal(seed: int, *key: Column | str) -> Column:
+    """Standard normal variate by Box-Muller from two keyed uniforms of ``(seed, key...)``."""
+    u1 = keyed_uniform(seed, *key)
+    u2 = keyed_uniform(seed + 0x5BD1E995, *key)
+    return F.sqrt(F.lit(-2.0) * F.log1p(-u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
 def uniform(u: Column, a: float = 0.0, b: float = 1.0) -> Column:
     """``a + (b - a) u``: uniform on [a, b) for u uniform on [0, 1)."""
     if not b > a:

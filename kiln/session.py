@@ -162,3 +162,14 @@ def ship_library(spark: SparkSession) -> None:
             out.close()
     sc.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def frame_from_pandas(spark: SparkSession, pdf, schema: str):
+    """A DataFrame from a pandas frame, sent to the JVM as Arrow batches (fast for large arrays)."""
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.createDataFrame(pdf, schema)
+    finally:
+        spark.conf.set(key, before)
