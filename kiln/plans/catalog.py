@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import images as img
+from kiln.operators import metrics, scoring
+from kiln.operators.ordering import join_small
 from kiln.session import fresh_folder
 from kiln.sources import images as images_src
 from kiln.sources.tables import read_table
@@ -131,3 +133,30 @@ def image_augment(
     scan = images_src.labelled_images(spark, data_dir).where(F.col("split") == "train")
     out = img.augment(scan, "image_id", list(epochs), seed, size)
     return out.select("image_id", "split", "label", "epoch", "height", "width", "pixels")
+
+
+def _tensors_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled_image_tensors(spark, data_dir)
+
+
+def onnx_batch_score(
+    spark: SparkSession, data_dir: str, model_path: str, shape: tuple[int, ...] = (3, TENSOR_CROP, TENSOR_CROP)
+) -> DataFrame:
+    """Apply a saved ONNX model to every labelled image tensor; its raw output per image."""
+    t = _tensors_for_scoring(spark, data_dir)
+    out = scoring.score_frame(t, model_path, "tensor", shape, "output")
+    return out.select("image_id", "split", "label", "output")
+
+
+def image_classify(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Class id (top logit, first on ties) and primary class name of every labelled image."""
+    scored = onnx_batch_score(spark, data_dir, model_path)
+    pred = scored.select(
+        "image_id", "split", "label", metrics.argmax_class(F.col("output")).alias("predicted_label")
+    )
+    names = primary_name(spark, data_dir).select(
+        F.col("label").alias("predicted_label"), F.col("primary").alias("predicted_name")
+    )
+    return join_small(pred, names, ["predicted_label"], "left").select(
+        "image_id", "split", "label", "predicted_label", "predicted_name"
+    )

@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators import dense, prep, series, summaries
+from kiln.operators import dense, metrics, prep, scoring, series, summaries
 from kiln.session import fresh_folder, input_signature, job_folder, table_complete
 from kiln.sources.runs import check_pairing, files_with_suffix, pair_runs
 from kiln.sources.tables import read_table
@@ -290,3 +290,19 @@ def weight_history(
         (local % cols + 1).cast("int").alias("col"),
         "value",
     )
+
+
+def sensor_window_scoring(spark: SparkSession, data_dir: str, model_path: str, threshold: float = 0.5) -> DataFrame:
+    """Score every standardized lag window with a one-dimensional convolutional ONNX model.
+
+    Each window is fed as one channel of ``k + 1`` values; the model's
+    single output is a logit: probability is its sigmoid and the class is 1
+    when the probability reaches ``threshold``.
+    """
+    w = sensor_window_standardize(spark, data_dir).where(prep.all_finite("features"))
+    out = scoring.score_frame(w, model_path, "features", (1, WINDOW_K + 1), "logit")
+    p = metrics.sigmoid(F.col("logit")[0].cast("double"))
+    return out.select(
+        "run", "time", "split", "label", p.alias("probability"),
+        metrics.threshold_class(p, threshold).cast("int").alias("prediction"),
+    )
