@@ -9,12 +9,14 @@ aggregation of the quality report.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.imaging import QUALITY_MEASURES
 from kiln.operators import images as img
-from kiln.operators import summaries
+from kiln.operators import summaries, transforms
 from kiln.session import fresh_folder
 from kiln.sources import images as src
 
@@ -121,3 +123,30 @@ def image_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     path = f"{folder}/_manifest"
     manifest.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def mirror_record(row: dict) -> dict:
+    """Flip an RGB image left to right."""
+    h, w = int(row["height"]), int(row["width"])
+    px = np.frombuffer(row["pixels"], dtype=np.uint8).reshape(h, w, 3)[:, ::-1]
+    return {**row, "pixels": np.ascontiguousarray(px).tobytes()}
+
+
+def brightness_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Add the mean of all RGB bytes of each image, in [0, 255]."""
+    means = [float(np.frombuffer(p, dtype=np.uint8).mean()) if p is not None else None for p in pdf["pixels"]]
+    return pdf.assign(brightness=means)
+
+
+CUSTOM_SCHEMA = "archive string, member_name string, height int, width int, pixels binary, brightness double"
+
+
+def custom_transform(spark: SparkSession, data_dir: str, fns=None, schema: str | None = None) -> DataFrame:
+    """Apply a chain of caller functions to every decoded archive image, lazily.
+
+    By default the chain mirrors each image (a record function) and then
+    adds its mean brightness (a batch function).
+    """
+    scan = src.archive_images(spark, data_dir).select("archive", "member_name", "height", "width", "pixels")
+    chain = fns if fns is not None else [transforms.per_record(mirror_record), brightness_batch]
+    return transforms.apply_chain(scan, chain, schema or CUSTOM_SCHEMA)

@@ -33,22 +33,29 @@ WINDOW_K = 10
 ROWS_PER_BUCKET = series.DEFAULT_ROWS_PER_BUCKET
 
 
-def speed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_from(wheel_speed: DataFrame) -> DataFrame:
     """Front-left speed readings: run, file_name, time, speed in m/s (NULL stays NULL)."""
-    ws = read_table(spark, data_dir, "wheel_speed").select("file_name", "time", "message")
-    ws = files_with_suffix(ws, SPEED_SUFFIX)
+    ws = files_with_suffix(wheel_speed.select("file_name", "time", "message"), SPEED_SUFFIX)
     speed = F.col("message") * F.lit(KMH_TO_MS[0]) / F.lit(KMH_TO_MS[1])
     return ws.select("run", "file_name", "time", speed.alias("speed"))
 
 
-def status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_from(cruise_status: DataFrame) -> DataFrame:
     """Cruise status per run and time: 1 when any reading at that time is 6 (on), else 0."""
-    cs = read_table(spark, data_dir, "cruise_status").select("file_name", "time", "message")
-    cs = files_with_suffix(cs, STATUS_SUFFIX).where(F.col("time").isNotNull())
+    cs = files_with_suffix(cruise_status.select("file_name", "time", "message"), STATUS_SUFFIX)
+    cs = cs.where(F.col("time").isNotNull())
     on = F.when(F.col("message") == F.lit(CRUISE_ON), F.lit(1)).otherwise(F.lit(0))
     return cs.groupBy("run", "time").agg(F.max(on).cast("int").alias("status"))
 
 
+def speed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speed_from(read_table(spark, data_dir, "wheel_speed"))
+
+
+def status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status_from(read_table(spark, data_dir, "cruise_status"))
+
+
 def sensor_run_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each run's front-left speed file with its status file; orphans have a NULL side."""
     ws = files_with_suffix(read_table(spark, data_dir, "wheel_speed").select("file_name"), SPEED_SUFFIX)
@@ -56,14 +63,14 @@ def sensor_run_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_runs(ws, cs).select("run", "speed_file", "status_file", "paired")
 
 
-def aligned_with_buckets(
-    spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
+def aligned_from(
+    wheel_speed: DataFrame, cruise_status: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> tuple[DataFrame, DataFrame]:
     """Aligned readings with their time bucket, plus the per-run bucket statistics."""
-    speed = speed_rows(spark, data_dir).select("run", "time", "speed")
+    speed = speed_from(wheel_speed).select("run", "time", "speed")
     stats = series.bucket_stats(speed, ["run"], "time", rows_per_bucket)
     joined = series.asof_join(
-        speed, status_rows(spark, data_dir), ["run"], "time", ["status"], "held", stats=stats
+        speed, status_from(cruise_status), ["run"], "time", ["status"], "held", stats=stats
     )
     out = joined.where(F.col("held").isNotNull()).select(
         "run", "bucket", "time", "speed", F.col("held.status").alias("status")
@@ -71,6 +78,14 @@ def aligned_with_buckets(
     return out, stats
 
 
+def aligned_with_buckets(
+    spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> tuple[DataFrame, DataFrame]:
+    return aligned_from(
+        read_table(spark, data_dir, "wheel_speed"), read_table(spark, data_dir, "cruise_status"), rows_per_bucket
+    )
+
+
 def sensor_aligned_readings(
     spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
@@ -82,17 +97,26 @@ def sensor_aligned_readings(
     return out.select("run", "time", "speed", "status")
 
 
-def build_lag_windows(
-    spark: SparkSession, data_dir: str, k: int = WINDOW_K, rows_per_bucket: int = ROWS_PER_BUCKET
+def windows_from(
+    wheel_speed: DataFrame, cruise_status: DataFrame, k: int = WINDOW_K, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
-    """Lag windows computed from the logs (no table written)."""
-    aligned, stats = aligned_with_buckets(spark, data_dir, rows_per_bucket)
+    """Labelled lag windows computed from speed and status log rows (no table written)."""
+    aligned, stats = aligned_from(wheel_speed, cruise_status, rows_per_bucket)
     carry = not series.single_bucket(stats)
     order = [F.col("time").asc(), F.col("speed").asc_nulls_first()]
     win = series.lag_windows(aligned, ["run"], "bucket", order, "speed", k, "features", carry=carry)
     return win.select("run", "time", "features", F.col("status").alias("label"))
 
 
+def build_lag_windows(
+    spark: SparkSession, data_dir: str, k: int = WINDOW_K, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Lag windows computed from the logs of ``data_dir`` (no table written)."""
+    return windows_from(
+        read_table(spark, data_dir, "wheel_speed"), read_table(spark, data_dir, "cruise_status"), k, rows_per_bucket
+    )
+
+
 def sensor_lag_windows(
     spark: SparkSession,
     data_dir: str,
@@ -306,3 +330,23 @@ def sensor_window_scoring(spark: SparkSession, data_dir: str, model_path: str, t
         "run", "time", "split", "label", p.alias("probability"),
         metrics.threshold_class(p, threshold).cast("int").alias("prediction"),
     )
+
+
+def sensor_window_stream(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the streaming window job over the speed and status files of ``data_dir`` until caught up.
+
+    The maintained table and the stream's progress live under ``out_path``
+    (by default a new folder under the session's checkpoint folder); calling
+    again with the same ``out_path`` resumes where the last run stopped.
+    """
+    from kiln.streaming import windows as stream
+
+    folder = out_path or fresh_folder(spark, "sensor_window_stream")
+    q = stream.start_window_stream(
+        spark, data_dir, data_dir, folder, "wheel_speed.parquet", "cruise_status.parquet",
+        max_files_per_trigger=max_files_per_trigger,
+    )
+    q.awaitTermination()
+    return stream.read_windows(spark, folder)
