@@ -160,3 +160,32 @@ def image_classify(spark: SparkSession, data_dir: str, model_path: str) -> DataF
     return join_small(pred, names, ["predicted_label"], "left").select(
         "image_id", "split", "label", "predicted_label", "predicted_name"
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names)
+# that states the results of the jobs above; the tests compare them.
+
+CLASS_NAMES_SQL = "SELECT label, name FROM class_names"
+
+PRIMARY_NAME_SQL = r"""
+SELECT label, regexp_replace(split_part(name, ',', 1), '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS "primary"
+FROM class_names
+"""
+
+LABEL_LOOKUP_SQL = """
+SELECT i.image_id, i.split, i.label, c.name FROM labelled_images i LEFT JOIN class_names c ON i.label = c.label
+"""
+
+FIRST_LAST_SQL = """
+SELECT split, min(image_id) AS first_image_id, arg_min(label, image_id) AS first_label,
+       max(image_id) AS last_image_id, arg_max(label, image_id) AS last_label
+FROM labelled_images GROUP BY split
+"""
+
+PREFIX_SUBSET_SQL = """
+WITH r AS (SELECT image_id, split, label, row_number() OVER (PARTITION BY split ORDER BY image_id) AS rn,
+                  count(*) OVER (PARTITION BY split) AS n FROM labelled_images)
+SELECT image_id, split, label FROM r
+WHERE (split = 'train' AND rn <= floor(n * 0.0025)) OR (split = 'validation' AND rn <= floor(n * 0.0005))
+"""

@@ -263,3 +263,90 @@ def custom_objective_fit(
         split="split", eval_splits=("test",), label="class_id",
     )
     return dense.history_frame(spark, res.history)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names)
+# that states the results of the jobs above; the tests compare them.
+
+_NOT_SENTINEL = " AND ".join(
+    f"NOT coalesce({c} IN ('BENIGN', 'SCAREWARE'), false)" for c in TEXT_COLUMNS
+)
+
+SENTINEL_FREE_FLOWS_SQL = f"SELECT * FROM flow_records WHERE {_NOT_SENTINEL}"
+
+LABEL_ENCODING_SQL = f"""
+SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS class_id
+FROM (SELECT DISTINCT label FROM ({SENTINEL_FREE_FLOWS_SQL}) WHERE label IS NOT NULL)
+"""
+
+FLOW_FEATURES_SQL = f"""
+SELECT f.flow_id, f.label, e.class_id,
+       list_value({", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURES)}) AS features
+FROM ({SENTINEL_FREE_FLOWS_SQL}) f JOIN ({LABEL_ENCODING_SQL}) e ON f.label = e.label
+"""
+
+FINITE_FLOWS_SQL = f"""
+SELECT * FROM ({FLOW_FEATURES_SQL})
+WHERE list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM flow_records GROUP BY label
+"""
+
+BASELINE_PREDICTIONS_SQL = f"""
+WITH f AS ({FINITE_FLOWS_SQL}),
+m AS (SELECT list(m ORDER BY class_id) AS ms
+      FROM (SELECT class_id, avg(ln(1 + features[1])) AS m FROM f GROUP BY class_id)),
+l AS (SELECT f.flow_id, f.class_id, list_transform(m.ms, lambda c: -pow(ln(1 + f.features[1]) - c, 2)) AS logits
+      FROM f, m)
+SELECT flow_id, class_id, logits, CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) AS prediction FROM l
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({BASELINE_PREDICTIONS_SQL}), k AS (SELECT class_id FROM ({LABEL_ENCODING_SQL}))
+SELECT t.class_id, q.class_id AS prediction, count(p.flow_id) AS n
+FROM k t CROSS JOIN k q LEFT JOIN p ON p.class_id = t.class_id AND p.prediction = q.class_id
+GROUP BY 1, 2
+"""
+
+ACCURACY_SQL = f"""
+SELECT avg(CASE WHEN prediction = class_id THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS n
+FROM ({BASELINE_PREDICTIONS_SQL})
+"""
+
+_PER_CLASS_SQL = f"""
+WITH p AS ({BASELINE_PREDICTIONS_SQL}),
+c AS (SELECT class_id AS c FROM p UNION SELECT prediction FROM p),
+s AS (SELECT c.c,
+             count(*) FILTER (WHERE p.class_id = c.c AND p.prediction = c.c) AS tp,
+             count(*) FILTER (WHERE p.class_id <> c.c AND p.prediction = c.c) AS fp,
+             count(*) FILTER (WHERE p.class_id = c.c AND p.prediction <> c.c) AS fn,
+             count(*) FILTER (WHERE p.class_id = c.c) AS support
+      FROM c CROSS JOIN p GROUP BY c.c),
+r AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+                CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall FROM s)
+SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+FROM r
+"""
+
+MACRO_METRICS_SQL = f"""
+SELECT avg(precision) AS precision, avg(recall) AS recall, avg(f1) AS f1, sum(tp) / sum(support) AS accuracy
+FROM ({_PER_CLASS_SQL})
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH r AS ({_PER_CLASS_SQL})
+SELECT CAST(c AS VARCHAR) AS row_label, precision, recall, f1, support FROM r
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM r
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM r
+"""
+
+CROSS_ENTROPY_SQL = f"""
+WITH p AS ({BASELINE_PREDICTIONS_SQL})
+SELECT avg(list_max(logits) + ln(list_sum(list_transform(logits, lambda z: exp(z - list_max(logits)))))
+           - logits[class_id + 1]) AS loss, count(*) AS n
+FROM p
+"""

@@ -49,3 +49,43 @@ def tall_matrix_row_space(spark: SparkSession, data_dir: str, width: int = ROW_S
 def minmax_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matrix scaled to [0, 1] by its own min and max."""
     return matrix.minmax_normalize(matrices(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names)
+# that states the results of the jobs above; the tests compare them.
+
+_PAIRS_SQL = """
+SELECT matrix_id, any_value(vals) FILTER (WHERE row_idx = 1) AS r1, any_value(vals) FILTER (WHERE row_idx = 2) AS r2,
+       bool_or(row_idx = 1) AS has1, bool_or(row_idx = 2) AS has2
+FROM matrices WHERE row_idx IN (1, 2) GROUP BY matrix_id
+"""
+
+ROW_SWAP_SQL = f"""
+SELECT m.matrix_id, m.row_idx,
+       CASE WHEN p.has1 AND p.has2 AND m.row_idx = 1 THEN p.r2
+            WHEN p.has1 AND p.has2 AND m.row_idx = 2 THEN p.r1 ELSE m.vals END AS vals
+FROM matrices m LEFT JOIN ({_PAIRS_SQL}) p USING (matrix_id)
+"""
+
+ROW_SCALE_SQL = """
+SELECT matrix_id, row_idx,
+       CASE WHEN row_idx = 1 THEN list_transform(vals, lambda x: CAST(x AS DOUBLE) * 5.0) ELSE vals END AS vals
+FROM matrices
+"""
+
+ROW_REPLACE_SQL = f"""
+SELECT m.matrix_id, m.row_idx,
+       CASE WHEN p.has1 AND p.has2 AND m.row_idx = 1 THEN
+              CASE WHEN len(p.r1) = len(p.r2) THEN list_transform(list_zip(p.r1, p.r2), lambda t: 2.0 * t[1] + 1.0 * t[2])
+                   ELSE NULL END
+            ELSE m.vals END AS vals
+FROM matrices m LEFT JOIN ({_PAIRS_SQL}) p USING (matrix_id)
+"""
+
+MINMAX_SQL = """
+WITH b AS (SELECT matrix_id, min(list_min(vals)) AS lo, max(list_max(vals)) AS hi FROM matrices GROUP BY matrix_id)
+SELECT m.matrix_id, m.row_idx,
+       list_transform(m.vals, lambda v: least(greatest((v - b.lo) / (b.hi - b.lo + 1e-6), 0.0), 1.0)) AS vals
+FROM matrices m JOIN b USING (matrix_id)
+"""

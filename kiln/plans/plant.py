@@ -173,3 +173,63 @@ def pairwise_profile(df: DataFrame, columns: list[str], bins: int = 10) -> DataF
 def plant_pairwise_profile(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """10 x 10 bin counts for each pair of plant columns, for a scatter-matrix view."""
     return pairwise_profile(readings(spark, data_dir), list(READINGS), bins)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names)
+# that states the results of the jobs above; the tests compare them.
+
+_DISTINCT_READINGS_SQL = "SELECT DISTINCT ON (reading_id) * FROM plant_readings"
+_LINE_ROWS_SQL = f'SELECT * FROM ({_DISTINCT_READINGS_SQL}) WHERE "at" IS NOT NULL AND pe IS NOT NULL'
+_LINE_SQL = f'SELECT regr_slope(pe, "at") AS slope, regr_intercept(pe, "at") AS intercept FROM ({_LINE_ROWS_SQL})'
+
+LINEAR_FIT_SQL = f"""
+SELECT regr_slope(pe, "at") AS slope, regr_intercept(pe, "at") AS intercept, count(*) AS n FROM ({_LINE_ROWS_SQL})
+"""
+
+LINEAR_PREDICT_SQL = f"""
+SELECT r.reading_id, l.intercept + l.slope * r."at" AS predicted_pe
+FROM ({_DISTINCT_READINGS_SQL}) r, ({_LINE_SQL}) l WHERE r."at" IS NOT NULL
+"""
+
+RESIDUALS_SQL = f"""
+SELECT r.reading_id, r."at", (l.intercept + l.slope * r."at") - r.pe AS residual FROM ({_LINE_ROWS_SQL}) r, ({_LINE_SQL}) l
+"""
+
+MSE_LOSS_SQL = f"""
+SELECT avg(residual * residual) AS mse, sum(residual * residual) AS rss, count(*) AS n FROM ({RESIDUALS_SQL})
+"""
+
+CAUCHY_LOSS_SQL = f"""
+SELECT avg(0.5 * ln(1 + residual * residual)) AS cauchy_loss,
+       sum(-ln(pi()) - ln(1 + residual * residual)) AS loglik, count(*) AS n
+FROM ({RESIDUALS_SQL})
+"""
+
+REGRESSION_SUMMARY_SQL = f"""
+WITH r AS (SELECT r.pe, r.pe - (l.intercept + l.slope * r."at") AS e FROM ({_LINE_ROWS_SQL}) r, ({_LINE_SQL}) l),
+s AS (SELECT sum(e * e) AS rss, var_pop(pe) * count(*) AS tss, count(*) AS n FROM r)
+SELECT 1 - rss / tss AS r2, 1 - (rss / tss) * (n - 1) / (n - 2) AS adj_r2, sqrt(rss / n) AS rmse, rss, n FROM s
+"""
+
+_PAIR_COLUMNS = list(READINGS)
+_BOUNDS_SQL = ", ".join(
+    f'min("{c}") AS lo_{c}, max("{c}") AS hi_{c}' for c in _PAIR_COLUMNS
+)
+
+
+def _bin_sql(c: str) -> str:
+    lo = f"(CASE WHEN b.lo_{c} = b.hi_{c} THEN b.lo_{c} - 0.5 ELSE b.lo_{c} END)"
+    hi = f"(CASE WHEN b.lo_{c} = b.hi_{c} THEN b.hi_{c} + 0.5 ELSE b.hi_{c} END)"
+    return f'CAST(least(floor((r."{c}" - {lo}) / ({hi} - {lo}) * 10) + 1, 10) AS INTEGER)'
+
+
+PAIRWISE_PROFILE_SQL = (
+    f"WITH r AS ({_DISTINCT_READINGS_SQL}), b AS (SELECT {_BOUNDS_SQL} FROM r)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{x}' AS x_col, '{y}' AS y_col, {_bin_sql(x)} AS x_bin, {_bin_sql(y)} AS y_bin, count(*) AS n "
+        f'FROM r, b WHERE r."{x}" IS NOT NULL AND r."{y}" IS NOT NULL GROUP BY 1, 2, 3, 4'
+        for i, x in enumerate(_PAIR_COLUMNS)
+        for y in _PAIR_COLUMNS[i + 1 :]
+    )
+)

@@ -89,3 +89,31 @@ def run_comparison_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "keyword", "metric", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names, in a
+# session whose time zone is UTC) that states the results of the jobs above.
+
+STAMP_CHECK_SQL = """
+SELECT run_stamp, strftime(logged_at, '%Y%m%d%H%M%S') || '_' || keyword AS expected_stamp,
+       coalesce(run_stamp = strftime(logged_at, '%Y%m%d%H%M%S') || '_' || keyword, false) AS matches
+FROM run_scores
+"""
+
+BOXPLOT_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM run_scores),
+l AS (UNPIVOT r ON {", ".join(SCORES)} INTO NAME metric VALUE value),
+v AS (SELECT keyword, metric, CAST(value AS DOUBLE) AS value FROM l WHERE value IS NOT NULL AND NOT isnan(value)),
+q AS (SELECT keyword, metric, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM v GROUP BY 1, 2),
+w AS (SELECT v.keyword, v.metric,
+             min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+             max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM v JOIN q USING (keyword, metric) GROUP BY 1, 2),
+o AS (SELECT v.keyword, v.metric,
+             coalesce(list(value ORDER BY value) FILTER (WHERE value < lower_whisker OR value > upper_whisker), []) AS outliers
+      FROM v JOIN w USING (keyword, metric) GROUP BY 1, 2)
+SELECT keyword, metric, n, q1, median, q3, lower_whisker, upper_whisker, outliers
+FROM q JOIN w USING (keyword, metric) JOIN o USING (keyword, metric)
+"""

@@ -350,3 +350,50 @@ def sensor_window_stream(
     )
     q.awaitTermination()
     return stream.read_windows(spark, folder)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names)
+# that states the results of the jobs above; the tests compare them.
+
+_SPEED_ROWS_SQL = """
+  SELECT split_part(file_name, '_CAN_Messages', 1) AS run, time, message * 1000.0 / 3600.0 AS speed
+  FROM wheel_speed WHERE ends_with(file_name, '_decoded_wheel_speed_fl.csv') AND time IS NOT NULL"""
+
+_STATUS_ROWS_SQL = """
+  SELECT split_part(file_name, '_CAN_Messages', 1) AS run, time,
+         max(CASE WHEN message = 6 THEN 1 ELSE 0 END) AS status
+  FROM cruise_status WHERE ends_with(file_name, '_acc_status.csv') AND time IS NOT NULL GROUP BY 1, 2"""
+
+RUN_PAIRING_SQL = """
+WITH s AS (SELECT split_part(file_name, '_CAN_Messages', 1) AS run, min(file_name) AS speed_file
+           FROM wheel_speed WHERE ends_with(file_name, '_decoded_wheel_speed_fl.csv') GROUP BY 1),
+     c AS (SELECT split_part(file_name, '_CAN_Messages', 1) AS run, min(file_name) AS status_file
+           FROM cruise_status WHERE ends_with(file_name, '_acc_status.csv') GROUP BY 1)
+SELECT coalesce(s.run, c.run) AS run, speed_file, status_file,
+       (speed_file IS NOT NULL AND status_file IS NOT NULL) AS paired
+FROM s FULL OUTER JOIN c ON s.run = c.run
+"""
+
+ALIGNED_READINGS_SQL = f"""
+WITH sp AS ({_SPEED_ROWS_SQL}), st AS ({_STATUS_ROWS_SQL})
+SELECT sp.run, sp.time, sp.speed, CAST(st.status AS INTEGER) AS status
+FROM sp ASOF JOIN st ON sp.run = st.run AND sp.time >= st.time
+"""
+
+LAG_WINDOWS_SQL = f"""
+WITH a AS ({ALIGNED_READINGS_SQL}),
+w AS (SELECT run, time, status, row_number() OVER o AS rn,
+             list_value(speed, {", ".join(f"lag(speed, {j}) OVER o" for j in range(1, WINDOW_K + 1))}) AS features
+      FROM a WINDOW o AS (PARTITION BY run ORDER BY time, speed NULLS FIRST))
+SELECT run, time, features, status AS label FROM w WHERE rn > {WINDOW_K}
+"""
+
+WHEEL_ACCELERATION_SQL = """
+SELECT file_name, time, (v - prev_v) / nullif(time - prev_t, 0) AS accel
+FROM (SELECT file_name, time, message * 1000.0 / 3600.0 AS v,
+             lag(message * 1000.0 / 3600.0) OVER o AS prev_v, lag(time) OVER o AS prev_t, row_number() OVER o AS rn
+      FROM wheel_speed WHERE time IS NOT NULL
+      WINDOW o AS (PARTITION BY file_name ORDER BY time, message NULLS FIRST))
+WHERE rn > 1
+"""
