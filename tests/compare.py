@@ -17,9 +17,18 @@ def _norm(v, digits: int):
     return v
 
 
+def _sortable(x):
+    if x is None:
+        return (0,)
+    if isinstance(x, tuple):
+        return (3, tuple(_sortable(v) for v in x))
+    if isinstance(x, (int, float)) and not isinstance(x, bool):
+        return (1, x)
+    return (2, str(x))
+
+
 def _key(row, digits: int):
-    return tuple((x is None, repr(type(x).__name__), x) if not isinstance(x, tuple) else (False, "t", x)
-                 for x in (_norm(v, digits) for v in row))
+    return tuple(_sortable(_norm(v, digits)) for v in row)
 
 
 def close(a, b, rel: float = 1e-6, abs_tol: float = 1e-6) -> bool:

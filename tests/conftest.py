@@ -1,9 +1,12 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -17,8 +20,17 @@ def small_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def medium_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.sql.shuffle.partitions", "8")
