@@ -12,6 +12,7 @@ index -1 reads index 1 and index n reads n - 2.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -100,6 +101,7 @@ QUALITY_MEASURES = {
 }
 
 
+@functools.lru_cache(maxsize=256)
 def _resample_weights(n_in: int, n_out: int) -> np.ndarray:
     """(n_out, n_in) weights of antialiased bilinear resampling.
 
@@ -108,17 +110,15 @@ def _resample_weights(n_in: int, n_out: int) -> np.ndarray:
     """
     scale = n_in / n_out
     fscale = max(scale, 1.0)
-    support = fscale
-    w = np.zeros((n_out, n_in), dtype=np.float64)
-    for i in range(n_out):
-        center = (i + 0.5) * scale
-        lo = max(int(center - support + 0.5), 0)
-        hi = min(int(center + support + 0.5), n_in)
-        j = np.arange(lo, hi)
-        k = np.maximum(0.0, 1.0 - np.abs((j - center + 0.5) / fscale))
-        total = k.sum()
-        if total > 0:
-            w[i, lo:hi] = k / total
+    center = (np.arange(n_out) + 0.5) * scale
+    lo = np.maximum((center - fscale + 0.5).astype(np.int64), 0)
+    hi = np.minimum((center + fscale + 0.5).astype(np.int64), n_in)
+    j = np.arange(n_in)[None, :]
+    k = np.maximum(0.0, 1.0 - np.abs((j - center[:, None] + 0.5) / fscale))
+    k = np.where((j >= lo[:, None]) & (j < hi[:, None]), k, 0.0)
+    total = k.sum(axis=1, keepdims=True)
+    w = np.divide(k, total, out=np.zeros_like(k), where=total > 0)
+    w.setflags(write=False)
     return w
 
 
@@ -128,11 +128,13 @@ def resize(rgb: np.ndarray, height: int, width: int) -> np.ndarray:
     out = rgb
     if w != width:
         wx = _resample_weights(w, width)
-        out = np.clip(np.rint(np.einsum("ow,hwc->hoc", wx, out.astype(np.float64))), 0, 255).astype(np.uint8)
+        planes = out.astype(np.float64).transpose(2, 0, 1) @ wx.T
+        out = np.clip(np.rint(planes), 0, 255).astype(np.uint8).transpose(1, 2, 0)
     if h != height:
         wy = _resample_weights(h, height)
-        out = np.clip(np.rint(np.einsum("oh,hwc->owc", wy, out.astype(np.float64))), 0, 255).astype(np.uint8)
-    return out
+        planes = wy @ out.astype(np.float64).transpose(2, 0, 1)
+        out = np.clip(np.rint(planes), 0, 255).astype(np.uint8).transpose(1, 2, 0)
+    return np.ascontiguousarray(out)
 
 
 def resize_shorter(rgb: np.ndarray, size: int) -> np.ndarray:
