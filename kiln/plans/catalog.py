@@ -189,3 +189,8 @@ WITH r AS (SELECT image_id, split, label, row_number() OVER (PARTITION BY split
 SELECT image_id, split, label FROM r
 WHERE (split = 'train' AND rn <= floor(n * 0.0025)) OR (split = 'validation' AND rn <= floor(n * 0.0005))
 """
+
+
+def labelled_image_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled images whose file failed to decode, with the reason."""
+    return images_src.labelled_quarantine(spark, data_dir)

@@ -397,3 +397,8 @@ FROM (SELECT file_name, time, message * 1000.0 / 3600.0 AS v,
       WINDOW o AS (PARTITION BY file_name ORDER BY time, message NULLS FIRST))
 WHERE rn > 1
 """
+
+
+def sensor_orphan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that have a front-left speed file or a status file but not both (the pairing's side output)."""
+    return check_pairing(sensor_run_pairing(spark, data_dir), "skip").select("run", "speed_file", "status_file")
