@@ -104,7 +104,7 @@ def windows_from(
     aligned, stats = aligned_from(wheel_speed, cruise_status, rows_per_bucket)
     carry = not series.single_bucket(stats)
     order = [F.col("time").asc(), F.col("speed").asc_nulls_first()]
-    win = series.lag_windows(aligned, ["run"], "bucket", order, "speed", k, "features", carry=carry)
+    win = series.lag_windows(aligned, ["run"], "bucket", order, "speed", k, "features", carry=carry, partitioned=True)
     return win.select("run", "time", "features", F.col("status").alias("label"))
 
 

@@ -112,3 +112,13 @@ def test_churn_network_quality(spark, medium_dir):
     share = spark.read.parquet(f"{medium_dir}/churn_accounts.parquet").agg(F.avg("is_churned")).first()[0]
     assert m["train"]["loss"] < math.log(2)
     assert m["test"]["accuracy"] >= max(share, 1 - share) - 0.05
+
+
+def test_windows_same_with_small_time_buckets(spark, small_dir):
+    base = sensor.build_lag_windows(spark, small_dir)
+    small = sensor.build_lag_windows(spark, small_dir, rows_per_bucket=37)
+    assert small.count() == base.count()
+    assert small.exceptAll(base).count() == 0 and base.exceptAll(small).count() == 0
+    acc = sensor.wheel_acceleration(spark, small_dir)
+    acc_small = sensor.wheel_acceleration(spark, small_dir, rows_per_bucket=29)
+    assert acc.exceptAll(acc_small).count() == 0 and acc_small.exceptAll(acc).count() == 0
