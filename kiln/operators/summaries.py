@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.ordering import join_small
@@ -18,8 +18,9 @@ from kiln.operators.ordering import join_small
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
     """Rows per distinct label value (NULL is its own value) and their share of all rows."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    total = df.count()
-    return counts.withColumn("share", F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double"))
+    # The grouped table has one row per label, so the total over it is cheap.
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.withColumn("share", F.col("n") / total)
 
 
 MEDIAN_SKETCH_ACCURACY = 10_000

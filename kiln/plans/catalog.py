@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import images as img
 from kiln.operators import metrics, scoring
+from kiln.operators import ordering
 from kiln.operators.ordering import join_small
 from kiln.session import fresh_folder
 from kiln.sources import images as images_src
@@ -92,24 +93,24 @@ def first_last_example(spark: SparkSession, data_dir: str) -> DataFrame:
 def prefix_subset(spark: SparkSession, data_dir: str, ratios: dict[str, float] | None = None) -> DataFrame:
     """The first ``floor(n * ratio)`` images of each listed split in image_id order.
 
-    Each prefix is a top-k by image_id: every task keeps its own k smallest
-    ids and only those are merged, so no full sort runs.
+    Images are ranked within their split by a range-partitioned rank (no
+    task holds a whole split), and each split keeps the ranks up to its
+    cut-off; split sizes come from one small aggregation.
     """
     ratios = dict(PREFIX_RATIOS if ratios is None else ratios)
     images = read_table(spark, data_dir, "labelled_images").select("image_id", "split", "label")
+    images = images.where(F.col("split").isin(list(ratios)))
     counts = {r["split"]: r["n"] for r in images.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = []
-    for split, ratio in ratios.items():
-        m = int(counts.get(split, 0) * ratio)
-        if m > 0:
-            parts.append(images.where(F.col("split") == split).orderBy("image_id").limit(m))
-    if not parts:
+    keep = {sp: int(counts.get(sp, 0) * r) for sp, r in ratios.items()}
+    keep = {sp: m for sp, m in keep.items() if m > 0}
+    if not keep:
         return images.limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    images = images.where(F.col("split").isin(list(keep)))
+    ranked = ordering.rank_within(images, ["split"], ["image_id"], "_rank")
+    cut = F.lit(0)
+    for sp, m in keep.items():
+        cut = F.when(F.col("split") == sp, F.lit(m)).otherwise(cut)
+    return ranked.where(F.col("_rank") <= cut).select("image_id", "split", "label")
 
 
 def labelled_image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
