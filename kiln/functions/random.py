@@ -86,3 +86,16 @@ def poisson(u: Column, lam: float) -> Column:
         return pd.Series(np.where(us.to_numpy() <= 0, 0, k).astype(np.int32))
 
     return _search(u)
+
+
+def synthetic_labelled_table(spark, n: int, d: int, seed: int = 0, threshold: float = 2.0):
+    """``n`` rows of ``d`` standard normal features (keyed by row id and seed); label 1 when their sum exceeds ``threshold``.
+
+    Columns: id, features ARRAY<DOUBLE>, label INT.  Values are computed on
+    the executors, so the table can be as large as the cluster allows.
+    """
+    ids = spark.range(n)
+    feats = F.array(*[keyed_normal(seed, "id", F.lit(j)) for j in range(d)])
+    out = ids.select("id", feats.alias("features"))
+    total = F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x)
+    return out.withColumn("label", (total > F.lit(float(threshold))).cast("int"))

@@ -1,7 +1,7 @@
 """Session-level helpers: shared scratch folders and path checks.
 
 Jobs that must materialize an intermediate (to cut lineage, or because the
-job's contract is to write a table) write under the folder named by the
+job exists to write a table) write under the folder named by the
 cluster setting ``spark.checkpoint.dir``.  That folder is shared by all
 executors, so a lost executor never loses a written intermediate.
 """

@@ -73,3 +73,24 @@ def check_pairing(pairs: DataFrame, on_orphans: str = "fail") -> DataFrame:
             names = ", ".join(r["run"] for r in sample)
             raise RunPairingError(f"runs without a matching file: {names}")
     return orphans
+
+
+def read_run_tables(spark: SparkSession, paths: list[str], fmt: str = "parquet", schema: StructType | str | None = None) -> DataFrame:
+    """Read several run result tables (one per run or per job) as one table, keeping repeated rows.
+
+    Columns are matched by name; a column missing from some tables is NULL there.
+    """
+    frames = []
+    for p in paths:
+        reader = spark.read.format(fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        if fmt == "csv":
+            reader = reader.option("header", True)
+        frames.append(reader.load(p))
+    if not frames:
+        raise ValueError("no run tables given")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -122,3 +122,61 @@ def test_windows_same_with_small_time_buckets(spark, small_dir):
     acc = sensor.wheel_acceleration(spark, small_dir)
     acc_small = sensor.wheel_acceleration(spark, small_dir, rows_per_bucket=29)
     assert acc.exceptAll(acc_small).count() == 0 and acc_small.exceptAll(acc).count() == 0
+
+
+def test_run_csv_files_and_run_tables(spark, scratch):
+    import os
+
+    from kiln.sources.runs import read_run_csvs, read_run_tables
+
+    folder = f"{scratch}/csv_runs"
+    os.makedirs(folder, exist_ok=True)
+    # Made-up speed log files for the test, one per run.
+    for run, rows in (("r1", [(0.0, 10.0), (1.0, 20.0)]), ("r2", [(5.0, 1.5)])):
+        with open(f"{folder}/{run}_CAN_Messages_decoded_wheel_speed_fl.csv", "w") as fh:
+            fh.write("Time,Message\n" + "".join(f"{t},{m}\n" for t, m in rows))
+    df = read_run_csvs(spark, f"{folder}/*_decoded_wheel_speed_fl.csv", "Time double, Message double")
+    got = sorted((r["run"], r["Time"], r["Message"]) for r in df.collect())
+    assert got == [("r1", 0.0, 10.0), ("r1", 1.0, 20.0), ("r2", 5.0, 1.5)]
+    a = spark.createDataFrame([("s1", 0.5)], "run_stamp string, test_f1 double")
+    b = spark.createDataFrame([("s2", 0.7, 0.9), ("s2", 0.7, 0.9)], "run_stamp string, test_f1 double, test_acc double")
+    a.write.parquet(f"{scratch}/runs_a")
+    b.write.parquet(f"{scratch}/runs_b")
+    both = read_run_tables(spark, [f"{scratch}/runs_a", f"{scratch}/runs_b"])
+    assert both.count() == 3 and both.where("test_acc IS NULL").count() == 1
+
+
+def test_synthetic_table_learns(spark):
+    from kiln.functions.random import synthetic_labelled_table
+    from kiln.operators import dense
+
+    df = synthetic_labelled_table(spark, 2000, 5, seed=1)
+    share = df.agg(F.avg("label")).first()[0]
+    assert 0.05 < share < 0.4
+    net = dense.init_network([5, 8, 1], ["relu", "identity"], seed=2)
+    res = dense.train(df, net, dense.bce_with_logits(), dense.Optimizer("adam", lr=0.05), 150)
+    acc = res.history[-1][3]
+    assert acc > 1 - share + 0.05
+
+
+def test_window_classifier_quality(spark, medium_dir):
+    h = sensor.sensor_window_classifier_fit(spark, medium_dir, epochs=5).collect()
+    test = [r for r in h if r["split"] == "test"]
+    assert len(test) == 1 and test[0]["epoch"] == 5
+    assert {r["split"] for r in h} == {"train", "validation", "test"}
+    train = sorted((r["epoch"], r["loss"]) for r in h if r["split"] == "train")
+    assert train[-1][1] < train[0][1]
+    share = sensor.sensor_window_split(spark, medium_dir).where("split = 'test'").agg(F.avg("label")).first()[0]
+    assert test[0]["accuracy"] >= max(share, 1 - share) - 0.02
+
+
+def test_flow_classifier_run_quality(spark, medium_dir, scratch):
+    from kiln.plans import flows
+
+    row = flows.flow_classifier_run(spark, medium_dir, keyword="check", epochs=20, runs_path=f"{scratch}/flow_runs").first()
+    assert row["run_stamp"].endswith("_check") and len(row["run_stamp"]) == len("yyyyMMddHHmmss_check")
+    assert all(0.0 <= row[c] <= 1.0 for c in flows.RUN_SCORES)
+    test = flows.flow_standardize(spark, medium_dir).where("split = 'test'")
+    top = test.groupBy("class_id").count().agg(F.max("count")).first()[0] / test.count()
+    assert row["test_acc"] >= top - 0.02
+    assert spark.read.parquet(f"{scratch}/flow_runs").count() >= 1
