@@ -38,3 +38,20 @@ def test_stream_equals_batch_after_restart(spark, small_dir, scratch):
     want = sensor.build_lag_windows(spark, small_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_appends_in_time_order_use_context_buckets(spark, small_dir, scratch):
+    speed = pq.read_table(os.path.join(small_dir, "wheel_speed.parquet")).sort_by("time")
+    status = pq.read_table(os.path.join(small_dir, "cruise_status.parquet")).sort_by("time")
+    land_speed, land_status = f"{scratch}/land2/speed", f"{scratch}/land2/status"
+    out = f"{scratch}/stream_out2"
+    _write_parts(speed, land_speed, "p", 6)
+    _write_parts(status, land_status, "p", 6)
+    q = stream.start_window_stream(
+        spark, land_speed, land_status, out, max_files_per_trigger=1, bucket_seconds=2.0
+    )
+    q.awaitTermination()
+    got = stream.read_windows(spark, out)
+    want = sensor.build_lag_windows(spark, small_dir)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
