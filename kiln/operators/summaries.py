@@ -7,6 +7,7 @@ second aggregation with map-side partial counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,38 +25,75 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
 
 
 MEDIAN_SKETCH_ACCURACY = 10_000
+MEDIAN_GRID = 1000
+MEDIAN_CAP = 1_000_000
 
 
-def exact_medians(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
-    """Exact median per group (middle value, or mean of the two middle ones), without sorting a group in one task.
+def exact_medians(df: DataFrame, value: str, group: Sequence[str] = (), cap: int = MEDIAN_CAP) -> DataFrame:
+    """Exact median per group (middle value, or mean of the two middle ones) with at most ``cap`` values per task.
 
-    A quantile sketch brackets the median between two values whose ranks are
-    within a few ``n / accuracy`` of the middle; one more aggregation counts
-    the values below the bracket and keeps only those inside it, about
-    ``6 n / accuracy`` values per group, from which the middle ranks are read.
-    ``df`` must hold no NULL or NaN ``value``.
+    Each group keeps a bracket ``[lo, hi]`` known to contain its middle
+    ranks, starting unbounded.  While more than ``cap`` values of a group lie
+    inside, one pass takes 1001 sketch quantiles of the values inside and
+    the next narrows the bracket to the grid cell around the middle ranks
+    (widened by one cell for the sketch's rank error), counting the values
+    left below it; each round keeps about 1/450 of the values.  Finally the
+    few values inside are sorted and the middle ranks read off.  ``df`` must
+    hold no NULL or NaN ``value``.
     """
-    keys = list(group)
-    a = MEDIAN_SKETCH_ACCURACY
-    eps = 3.0 / a
-    v = F.col(value).cast("double")
-    sketch = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(v, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), a).alias("_q"),
-    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    if keys:
-        j = join_small(df.select(*keys, v.alias("_v")), sketch, keys)
-    else:
-        j = df.select(v.alias("_v")).crossJoin(F.broadcast(sketch))
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    agg = j.groupBy(*keys, "_n").agg(
-        F.count(F.when(F.col("_v") < F.col("_lo"), F.lit(1))).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_w"),
+    spark = df.sparkSession
+    keys = list(group) if group else ["_kiln_g"]
+    key_cols = [F.col(k) for k in group] if group else [F.lit(0).alias("_kiln_g")]
+    base = df.select(*key_cols, F.col(value).cast("double").alias("_v"))
+    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()
+    state = {tuple(r[k] for k in keys): [r["_n"], None, None, 0, r["_n"]] for r in counts}  # n, lo, hi, below, inside
+    key_schema = ", ".join(f"`{k}` {base.schema[k].dataType.simpleString()}" for k in keys)
+    grid = F.array(*[F.lit(i / MEDIAN_GRID) for i in range(MEDIAN_GRID + 1)])
+
+    def bracket_frame(rows):
+        schema = f"{key_schema}, _lo double, _hi double"
+        return spark.createDataFrame([(*k, v[1], v[2]) for k, v in rows.items()], schema)
+
+    def inside(j):
+        lo_ok = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
+        hi_ok = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
+        return j.where(lo_ok & hi_ok)
+
+    for _ in range(16):
+        big = {k: v for k, v in state.items() if v[4] > cap}
+        if not big:
+            break
+        sel = inside(join_small(base, bracket_frame(big), keys))
+        qs = sel.groupBy(*keys).agg(F.percentile_approx("_v", grid, MEDIAN_SKETCH_ACCURACY).alias("_q")).collect()
+        for r in qs:
+            k = tuple(r[c] for c in keys)
+            n, lo, hi, below, cnt = state[k]
+            q = r["_q"]
+            i_lo = math.floor(((n - 1) // 2 - below) / cnt * MEDIAN_GRID) - 1
+            i_hi = math.ceil((n // 2 - below) / cnt * MEDIAN_GRID) + 1
+            new_lo = q[i_lo] if i_lo > 0 else lo
+            new_hi = q[i_hi] if i_hi < MEDIAN_GRID else hi
+            state[k] = [n, new_lo, new_hi, below, cnt]
+        narrowed = {k: state[k] for k in big}
+        sel = join_small(base, bracket_frame(narrowed), keys)
+        cnts = sel.groupBy(*keys).agg(
+            F.count(F.when(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo")), F.lit(1))).alias("_below"),
+            F.count(F.when((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
+                           & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))), F.lit(1))).alias("_in"),
+        ).collect()
+        for r in cnts:
+            k = tuple(r[c] for c in keys)
+            state[k][3] = r["_below"]
+            state[k][4] = r["_in"]
+    final = inside(join_small(base, bracket_frame(state), keys))
+    picked = final.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_w"))
+    ranks = spark.createDataFrame(
+        [(*k, (v[0] - 1) // 2 - v[3] + 1, v[0] // 2 - v[3] + 1) for k, v in state.items()],
+        f"{key_schema}, _k1 long, _k2 long",
     )
-    k1 = F.floor((F.col("_n") - F.lit(1)) / F.lit(2)) - F.col("_below") + F.lit(1)
-    k2 = F.floor(F.col("_n") / F.lit(2)) - F.col("_below") + F.lit(1)
-    med = (F.try_element_at(F.col("_w"), k1.cast("int")) + F.try_element_at(F.col("_w"), k2.cast("int"))) / F.lit(2.0)
-    return agg.select(*keys, med.alias("median"))
+    out = picked.join(ranks, keys)
+    med = (F.element_at("_w", F.col("_k1").cast("int")) + F.element_at("_w", F.col("_k2").cast("int"))) / F.lit(2.0)
+    return out.select(*[k for k in group], med.alias("median"))
 
 
 def equal_width_bin(v: Column, lo: float, hi: float, bins: int) -> Column:

@@ -180,3 +180,19 @@ def test_flow_classifier_run_quality(spark, medium_dir, scratch):
     top = test.groupBy("class_id").count().agg(F.max("count")).first()[0] / test.count()
     assert row["test_acc"] >= top - 0.02
     assert spark.read.parquet(f"{scratch}/flow_runs").count() >= 1
+
+
+@pytest.mark.parametrize("cap", [1_000_000, 50])
+def test_exact_median_matches_numpy(spark, cap):
+    from kiln.operators.summaries import exact_medians
+
+    rng = np.random.default_rng(9)
+    rows = [("a", float(v)) for v in rng.normal(size=3001)] + [("b", float(v)) for v in rng.integers(0, 5, 2000)]
+    rows += [("c", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"], cap=cap).collect()}
+    for g in ("a", "b", "c"):
+        want = float(np.median([v for k, v in rows if k == g]))
+        assert abs(got[g] - want) < 1e-12
+    whole = exact_medians(df, "v", [], cap=cap).first()["median"]
+    assert abs(whole - float(np.median([v for _, v in rows]))) < 1e-12
