@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kiln.functions.imaging import QUALITY_MEASURES
 from kiln.operators import images as img
 from kiln.operators import summaries, transforms
-from kiln.session import fresh_folder
+from kiln.session import checkpoint_root, fresh_folder
 from kiln.sources import images as src
 
 CROP = 64
@@ -90,7 +90,9 @@ def quality_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_quality_report(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Ten-bin histogram, mean and exact median of each quality measure over all archive images."""
-    q = quality_table(spark, data_dir)
+    checkpoint_root(spark)
+    # The report passes over the measures several times; compute them once.
+    q = quality_table(spark, data_dir).checkpoint(eager=True)
     stack = F.explode(
         F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).alias("value")) for n in QUALITY_MEASURES])
     )
