@@ -90,3 +90,47 @@ def score_frame(
 ) -> DataFrame:
     """``df`` with the model's output for ``input_col`` added as ``out_col``."""
     return df.withColumn(out_col, onnx_output(df.sparkSession, model_path, F.col(input_col), shape, batch_size))
+
+
+def onnx_image_output(
+    spark: SparkSession,
+    model_path: str,
+    pixels: Column,
+    height: Column,
+    width: Column,
+    shorter: int,
+    crop: int,
+    batch_size: int = 64,
+) -> Column:
+    """The model's first output for each RGB image, prepared inside the same UDF.
+
+    Each image is resized (shorter side ``shorter``), centre-cropped to
+    ``crop`` and turned into a channel-first tensor in [-1, 1] right before
+    inference, so the large float tensors never cross into the JVM.
+    """
+    import hashlib
+
+    from kiln.functions import imaging
+
+    model = read_model_bytes(spark, model_path)
+    key = hashlib.sha1(model).hexdigest()
+    bc = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf(ArrayType(FloatType()))
+    def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        sess = _session(key, bc.value)
+        name = sess.get_inputs()[0].name
+        for px, hs, ws in batches:
+            outs = []
+            for start in range(0, len(px), batch_size):
+                chunk = []
+                for p, h, w in zip(px[start : start + batch_size], hs[start : start + batch_size], ws[start : start + batch_size]):
+                    rgb = np.frombuffer(p, dtype=np.uint8).reshape(int(h), int(w), 3)
+                    img = imaging.center_crop(imaging.resize_shorter(rgb, shorter), crop)
+                    chunk.append(imaging.to_tensor(np.ascontiguousarray(img)).reshape(3, crop, crop))
+                if chunk:
+                    y = np.asarray(sess.run(None, {name: np.stack(chunk).astype(np.float32)})[0], dtype=np.float32)
+                    outs.extend(list(y.reshape(len(chunk), -1)))
+            yield pd.Series(outs, dtype=object)
+
+    return run(pixels, height, width)

@@ -136,17 +136,18 @@ def image_augment(
     return out.select("image_id", "split", "label", "epoch", "height", "width", "pixels")
 
 
-def _tensors_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_image_tensors(spark, data_dir)
+def onnx_batch_score(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Apply a saved ONNX image model to every labelled image; its raw output per image.
 
-
-def onnx_batch_score(
-    spark: SparkSession, data_dir: str, model_path: str, shape: tuple[int, ...] = (3, TENSOR_CROP, TENSOR_CROP)
-) -> DataFrame:
-    """Apply a saved ONNX model to every labelled image tensor; its raw output per image."""
-    t = _tensors_for_scoring(spark, data_dir)
-    out = scoring.score_frame(t, model_path, "tensor", shape, "output")
-    return out.select("image_id", "split", "label", "output")
+    Each image is prepared as for :func:`labelled_image_tensors` (shorter
+    side 256, centre crop 224, channel-first in [-1, 1]) inside the scoring
+    UDF, right before inference.
+    """
+    scan = images_src.labelled_images(spark, data_dir)
+    out = scoring.onnx_image_output(
+        spark, model_path, F.col("pixels"), F.col("height"), F.col("width"), TENSOR_SHORTER, TENSOR_CROP
+    )
+    return scan.select("image_id", "split", "label", out.alias("output"))
 
 
 def image_classify(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
