@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -70,15 +70,6 @@ def decode_image(content: pd.Series) -> pd.DataFrame:
     return _decode_frame(content)
 
 
-def is_image_name(name: Column) -> Column:
-    """True for names ending in an image extension, in any letter case."""
-    low = F.lower(name)
-    hit = F.lit(False)
-    for ext in IMAGE_EXTENSIONS:
-        hit = hit | low.endswith(ext)
-    return hit & ~name.endswith("/")
-
-
 ARCHIVE_DECODED = StructType(
     [
         StructField("archive", StringType()),

@@ -196,3 +196,12 @@ def test_exact_median_matches_numpy(spark, cap):
         assert abs(got[g] - want) < 1e-12
     whole = exact_medians(df, "v", [], cap=cap).first()["median"]
     assert abs(whole - float(np.median([v for _, v in rows]))) < 1e-12
+
+
+def test_window_table_is_reused_after_a_restart(spark, small_dir):
+    first = sensor.sensor_lag_windows(spark, small_dir)
+    files = set(first.inputFiles())
+    assert files and all("/kiln/sensor_lag_windows/" in f for f in files)
+    again = sensor.sensor_lag_windows(spark, small_dir)
+    assert set(again.inputFiles()) == files
+    assert again.exceptAll(sensor.build_lag_windows(spark, small_dir)).count() == 0
