@@ -188,3 +188,45 @@ def labelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled images that failed to decode: image_id, split, label, reason."""
     return spark.read.parquet(f"{labelled_folder(spark, data_dir)}/quarantine")
+
+
+MEMBER_SCHEMA = StructType(
+    [
+        StructField("archive", StringType()),
+        StructField("member_name", StringType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
+
+def _expand_zips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import io
+    import os
+    import zipfile
+
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            name = os.path.basename(path)
+            rows = []
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        data = b"" if info.is_dir() else zf.read(info)
+                        rows.append((name, info.filename, data))
+            except zipfile.BadZipFile:
+                rows.append((name, "", b""))
+            if rows:
+                yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())
+
+
+def read_zip_members(spark: SparkSession, pattern: str) -> DataFrame:
+    """Members of every zip file matching ``pattern`` as (archive, member_name, content) rows.
+
+    Each zip is read whole by one task (the ``binaryFile`` source holds a
+    file in one value, so a zip must stay under 2 GB); its members become
+    rows in archive order, directories with empty content.  A file that is
+    not a zip gives one row with an empty member name, which the decoder
+    quarantines.  The result has the layout of the ``archive_members`` table.
+    """
+    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    return files.mapInPandas(_expand_zips, MEMBER_SCHEMA)

@@ -130,3 +130,28 @@ def test_image_operators_on_table(spark):
     assert abs(m["laplacian_variance"] - 2032.03125) < 1e-6 and abs(m["glcm_contrast"] - 774.107143) < 1e-5
     crop = df.select(img.resize_crop(F.col("pixels"), F.col("height"), F.col("width"), 64, 64).alias("p")).first()["p"]
     assert crop == halves.tobytes()
+
+
+def test_zip_files_feed_the_archive_scan(spark, scratch):
+    import io
+    import os
+    import zipfile
+
+    folder = f"{scratch}/zips"
+    os.makedirs(folder, exist_ok=True)
+    px = RNG.integers(0, 256, (7, 9, 3), dtype=np.uint8)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("faces/", b"")
+        zf.writestr("faces/z.png", png.encode_png(px))
+        zf.writestr("faces/a.PNG", png.encode_png(px[:, ::-1].copy()))
+        zf.writestr("faces/notes.txt", b"made-up text for the test")
+    with open(f"{folder}/faces_000.zip", "wb") as fh:
+        fh.write(buf.getvalue())
+    members = src.read_zip_members(spark, f"{folder}/*.zip")
+    assert members.count() == 4
+    path = f"{scratch}/zip_scan"
+    src.scan_archive(spark, members, path)
+    good = spark.read.parquet(f"{path}/decoded").where("ok").orderBy("member_name").collect()
+    assert [r["member_name"] for r in good] == ["faces/a.PNG", "faces/z.png"]
+    assert good[1]["pixels"] == px.tobytes()
