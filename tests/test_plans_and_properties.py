@@ -18,8 +18,12 @@ def test_asof_and_windows_shuffle_the_logs_once(spark, small_dir):
     assert plan.count("hashpartitioning(run#") >= 1
     big_windows = [line for line in plan.splitlines() if "Window [" in line and "time#" in line and "bucket#" in line]
     assert len(big_windows) == 2
-    exchange_above_windows = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "bucket" in line]
-    assert len(exchange_above_windows) == 1
+    lines = plan.splitlines()
+    repartition = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "REPARTITION_BY_COL" in line]
+    assert len(repartition) == 1 and "bucket" in lines[repartition[0]]
+    # The speed rows reach that exchange through a broadcast join only: no shuffle of the logs before it.
+    speed_path = lines[repartition[0] + 1 : repartition[0] + 8]
+    assert not any("Exchange hashpartitioning" in line for line in speed_path)
 
 
 def test_expression_operators_have_no_python_stage(spark, small_dir):
