@@ -17,11 +17,13 @@ from __future__ import annotations
 import math
 import os
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import dense, metrics, prep, scoring, series, summaries
-from kiln.session import fresh_folder, input_signature, job_folder, table_complete
+from kiln.session import fresh_folder, frame_from_pandas, input_signature, job_folder, materialized, table_complete
 from kiln.sources.runs import check_pairing, files_with_suffix, pair_runs
 from kiln.sources.tables import read_table
 
@@ -278,34 +280,50 @@ def fit_factorized(
     )
 
 
+def factorized_folder(spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS, seed: int = 42) -> str:
+    """Folder of the factorized fit for this input (trained on first use): ``history`` and ``snapshots``."""
+    ws = read_table(spark, data_dir, "wheel_speed")
+    cs = read_table(spark, data_dir, "cruise_status")
+    key = (os.path.abspath(data_dir), input_signature(spark, ws, cs), epochs, FACTORIZED_RATE, seed)
+
+    def build(path: str) -> None:
+        res = fit_factorized(spark, data_dir, epochs, seed=seed, snapshot_every=1)
+        dense.history_frame(spark, res.history).write.mode("overwrite").parquet(f"{path}/history")
+        layout, start = [], 0
+        for i, w in enumerate(res.network.weights):
+            layout.append((i + 1, start, int(w.shape[1]), int(w.size)))
+            start += w.size
+        pdf = pd.DataFrame({"epoch": [int(e) for e, _ in res.snapshots], "flat": [v for _, v in res.snapshots]})
+        snaps = frame_from_pandas(spark, pdf, "epoch int, flat array<double>")
+        snaps.write.mode("overwrite").parquet(f"{path}/snapshots")
+        spark.createDataFrame(layout, "layer int, offset int, n_cols int, size int").write.mode("overwrite").parquet(
+            f"{path}/layout"
+        )
+
+    return materialized(spark, "factorized_net", key, build)
+
+
 def factorized_net_fit(spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS) -> DataFrame:
     """Loss and accuracy per step of the factorized network until the loss stops moving."""
-    res = fit_factorized(spark, data_dir, epochs, snapshot_every=0)
-    return dense.history_frame(spark, res.history)
+    return spark.read.parquet(f"{factorized_folder(spark, data_dir, epochs)}/history")
 
 
-def weight_history(
-    spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS, stride: int = 1
-) -> DataFrame:
-    """The factorized network's weights after every ``stride``-th update: layer, epoch, row, col, value.
+def weight_history(spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS) -> DataFrame:
+    """The factorized network's weights after every update: layer, epoch, row, col, value.
 
-    Only epochs that ran are recorded.
+    Only epochs that ran are recorded; rows and columns count from 1.
     """
-    res = fit_factorized(spark, data_dir, epochs, snapshot_every=stride)
-    snaps = spark.createDataFrame([(int(e), v.tolist()) for e, v in res.snapshots], "epoch int, flat array<double>")
-    layout, start = [], 0
-    for i, w in enumerate(res.network.weights):
-        layout.append((i + 1, start, int(w.shape[1]), int(w.size)))
-        start += w.size
-    exploded = snaps.select("epoch", F.posexplode("flat").alias("pos", "value"))
+    folder = factorized_folder(spark, data_dir, epochs)
+    layout = spark.read.parquet(f"{folder}/layout").collect()
+    exploded = spark.read.parquet(f"{folder}/snapshots").select("epoch", F.posexplode("flat").alias("pos", "value"))
     layer = F.lit(None).cast("int")
     offset = F.lit(None).cast("int")
     cols = F.lit(None).cast("int")
-    for num, off, ncol, size in reversed(layout):
-        inside = (F.col("pos") >= off) & (F.col("pos") < off + size)
-        layer = F.when(inside, F.lit(num)).otherwise(layer)
-        offset = F.when(inside, F.lit(off)).otherwise(offset)
-        cols = F.when(inside, F.lit(ncol)).otherwise(cols)
+    for r in sorted(layout, key=lambda r: -r["layer"]):
+        inside = (F.col("pos") >= r["offset"]) & (F.col("pos") < r["offset"] + r["size"])
+        layer = F.when(inside, F.lit(r["layer"])).otherwise(layer)
+        offset = F.when(inside, F.lit(r["offset"])).otherwise(offset)
+        cols = F.when(inside, F.lit(r["n_cols"])).otherwise(cols)
     local = F.col("pos") - offset
     return exploded.select(
         layer.alias("layer"),
