@@ -233,3 +233,37 @@ PAIRWISE_PROFILE_SQL = (
         for y in _PAIR_COLUMNS[i + 1 :]
     )
 )
+
+# The 0.975 quantile of Student's t with df degrees of freedom, by its
+# Cornish-Fisher series in 1/df around the normal quantile z = 1.959963984540054;
+# the omitted terms are far below 1e-9 once df is in the hundreds.
+_T975_SQL = """(1.959963984540054e0
+  + (pow(1.959963984540054e0, 3) + 1.959963984540054e0) / (4 * df)
+  + (5 * pow(1.959963984540054e0, 5) + 16 * pow(1.959963984540054e0, 3) + 3 * 1.959963984540054e0) / (96 * df * df)
+  + (3 * pow(1.959963984540054e0, 7) + 19 * pow(1.959963984540054e0, 5) + 17 * pow(1.959963984540054e0, 3)
+     - 15 * 1.959963984540054e0) / (384 * df * df * df)
+  + (79 * pow(1.959963984540054e0, 9) + 776 * pow(1.959963984540054e0, 7) + 1482 * pow(1.959963984540054e0, 5)
+     - 1920 * pow(1.959963984540054e0, 3) - 945 * 1.959963984540054e0) / (92160 * df * df * df * df))"""
+
+_FIT_STATS_SQL = f"""
+SELECT regr_slope(pe, "at") AS slope, regr_intercept(pe, "at") AS intercept, count(*) AS n,
+       avg("at") AS mx, regr_sxx(pe, "at") AS sxx, min("at") AS lo, max("at") AS hi,
+       regr_syy(pe, "at") - pow(regr_sxy(pe, "at"), 2) / regr_sxx(pe, "at") AS rss, CAST(count(*) - 2 AS DOUBLE) AS df
+FROM ({_LINE_ROWS_SQL})
+"""
+
+COEFFICIENT_INTERVALS_SQL = f"""
+WITH f AS (SELECT *, sqrt(rss / (n - 2)) AS s, {_T975_SQL} AS t FROM ({_FIT_STATS_SQL})),
+e AS (SELECT 'slope' AS term, slope AS estimate, s / sqrt(sxx) AS se, t FROM f
+      UNION ALL SELECT 'intercept', intercept, s * sqrt(1.0 / n + mx * mx / sxx), t FROM f)
+SELECT term, estimate, se, estimate - t * se AS lower, estimate + t * se AS upper FROM e
+"""
+
+CONFIDENCE_BAND_SQL = f"""
+WITH f AS (SELECT *, sqrt(rss / (n - 2)) AS s, {_T975_SQL} AS t FROM ({_FIT_STATS_SQL})),
+p AS (SELECT CAST(i AS INTEGER) AS i, lo + i * (hi - lo) / 99 AS x, f.* FROM f, range(100) r(i))
+SELECT i, x, intercept + slope * x AS fit,
+       intercept + slope * x - t * s * sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) AS lower,
+       intercept + slope * x + t * s * sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) AS upper
+FROM p
+"""
