@@ -29,30 +29,38 @@ MEDIAN_GRID = 1000
 MEDIAN_CAP = 1_000_000
 
 
-def exact_medians(df: DataFrame, value: str, group: Sequence[str] = (), cap: int = MEDIAN_CAP) -> DataFrame:
-    """Exact median per group (middle value, or mean of the two middle ones) with at most ``cap`` values per task.
-
-    Each group keeps a bracket ``[lo, hi]`` known to contain its middle
-    ranks, starting unbounded.  While more than ``cap`` values of a group lie
-    inside, one pass takes 1001 sketch quantiles of the values inside and
-    the next narrows the bracket to the grid cell around the middle ranks
-    (widened by one cell for the sketch's rank error), counting the values
-    left below it; each round keeps about 1/450 of the values.  Finally the
-    few values inside are sorted and the middle ranks read off.  ``df`` must
-    hold no NULL or NaN ``value``.
+def exact_quantile(
+    df: DataFrame, value: str, group: Sequence[str] = (), p: float = 0.5, cap: int = MEDIAN_CAP, out_col: str = "q"
+) -> DataFrame:
+    """Exact ``p`` quantile per group with linear interpolation at position ``p (n - 1)``, at most ``cap`` values per task.
+
+    Each group keeps a bracket ``[lo, hi]`` known to contain the two ranks
+    around position ``p (n - 1)``, starting unbounded.  While more than
+    ``cap`` values of a group lie inside, one pass takes 1001 sketch
+    quantiles of the values inside and the next narrows the bracket to the
+    grid cell around the target ranks (widened by one cell for the sketch's
+    rank error), counting the values left below it; each round keeps about
+    1/450 of the values.  Finally the few values inside are sorted and the
+    two ranks read off.  ``df`` must hold no NULL or NaN ``value``.
     """
+    if not 0.0 <= p <= 1.0:
+        raise ValueError("p must lie in [0, 1]")
     spark = df.sparkSession
     keys = list(group) if group else ["_kiln_g"]
     key_cols = [F.col(k) for k in group] if group else [F.lit(0).alias("_kiln_g")]
     base = df.select(*key_cols, F.col(value).cast("double").alias("_v"))
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()
-    state = {tuple(r[k] for k in keys): [r["_n"], None, None, 0, r["_n"]] for r in counts}  # n, lo, hi, below, inside
+    # Per group: n, lo, hi, values below lo, values inside [lo, hi].
+    state = {tuple(r[k] for k in keys): [r["_n"], None, None, 0, r["_n"]] for r in counts}
     key_schema = ", ".join(f"`{k}` {base.schema[k].dataType.simpleString()}" for k in keys)
     grid = F.array(*[F.lit(i / MEDIAN_GRID) for i in range(MEDIAN_GRID + 1)])
 
+    def ranks(n: int) -> tuple[int, int, float]:
+        pos = p * (n - 1)
+        return math.floor(pos), math.ceil(pos), pos - math.floor(pos)
+
     def bracket_frame(rows):
-        schema = f"{key_schema}, _lo double, _hi double"
-        return spark.createDataFrame([(*k, v[1], v[2]) for k, v in rows.items()], schema)
+        return spark.createDataFrame([(*k, v[1], v[2]) for k, v in rows.items()], f"{key_schema}, _lo double, _hi double")
 
     def inside(j):
         lo_ok = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
@@ -68,32 +76,35 @@ def exact_medians(df: DataFrame, value: str, group: Sequence[str] = (), cap: int
         for r in qs:
             k = tuple(r[c] for c in keys)
             n, lo, hi, below, cnt = state[k]
-            q = r["_q"]
-            i_lo = math.floor(((n - 1) // 2 - below) / cnt * MEDIAN_GRID) - 1
-            i_hi = math.ceil((n // 2 - below) / cnt * MEDIAN_GRID) + 1
-            new_lo = q[i_lo] if i_lo > 0 else lo
-            new_hi = q[i_hi] if i_hi < MEDIAN_GRID else hi
-            state[k] = [n, new_lo, new_hi, below, cnt]
-        narrowed = {k: state[k] for k in big}
-        sel = join_small(base, bracket_frame(narrowed), keys)
+            r1, r2, _ = ranks(n)
+            i_lo = math.floor((r1 - below) / cnt * MEDIAN_GRID) - 1
+            i_hi = math.ceil((r2 - below) / cnt * MEDIAN_GRID) + 1
+            state[k] = [n, r["_q"][i_lo] if i_lo > 0 else lo, r["_q"][i_hi] if i_hi < MEDIAN_GRID else hi, below, cnt]
+        sel = join_small(base, bracket_frame({k: state[k] for k in big}), keys)
+        lo_ok = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
+        hi_ok = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
         cnts = sel.groupBy(*keys).agg(
-            F.count(F.when(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo")), F.lit(1))).alias("_below"),
-            F.count(F.when((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
-                           & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))), F.lit(1))).alias("_in"),
+            F.count(F.when(~lo_ok, F.lit(1))).alias("_below"), F.count(F.when(lo_ok & hi_ok, F.lit(1))).alias("_in")
         ).collect()
         for r in cnts:
             k = tuple(r[c] for c in keys)
-            state[k][3] = r["_below"]
-            state[k][4] = r["_in"]
+            state[k][3], state[k][4] = r["_below"], r["_in"]
     final = inside(join_small(base, bracket_frame(state), keys))
     picked = final.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_w"))
-    ranks = spark.createDataFrame(
-        [(*k, (v[0] - 1) // 2 - v[3] + 1, v[0] // 2 - v[3] + 1) for k, v in state.items()],
-        f"{key_schema}, _k1 long, _k2 long",
-    )
-    out = picked.join(ranks, keys)
-    med = (F.element_at("_w", F.col("_k1").cast("int")) + F.element_at("_w", F.col("_k2").cast("int"))) / F.lit(2.0)
-    return out.select(*[k for k in group], med.alias("median"))
+    rank_rows = []
+    for k, v in state.items():
+        r1, r2, frac = ranks(v[0])
+        rank_rows.append((*k, r1 - v[3] + 1, r2 - v[3] + 1, float(frac)))
+    rk = spark.createDataFrame(rank_rows, f"{key_schema}, _k1 long, _k2 long, _f double")
+    out = picked.join(rk, keys)
+    a = F.element_at("_w", F.col("_k1").cast("int"))
+    b = F.element_at("_w", F.col("_k2").cast("int"))
+    return out.select(*[k for k in group], (a + F.col("_f") * (b - a)).alias(out_col))
+
+
+def exact_medians(df: DataFrame, value: str, group: Sequence[str] = (), cap: int = MEDIAN_CAP) -> DataFrame:
+    """Exact median per group (middle value, or mean of the two middle ones); see :func:`exact_quantile`."""
+    return exact_quantile(df, value, group, 0.5, cap, "median")
 
 
 def equal_width_bin(v: Column, lo: float, hi: float, bins: int) -> Column:

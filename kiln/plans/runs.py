@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators.summaries import exact_quantile
 from kiln.sources.tables import read_table
 
 SCORES = ("train_f1", "train_prec", "train_recall", "train_acc", "test_f1", "test_prec", "test_recall", "test_acc")
@@ -51,17 +52,17 @@ def run_stamp_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def boxplot_summary(long: DataFrame, group: list[str], value: str = "value") -> DataFrame:
     """Quartiles, whiskers and outliers of ``value`` per group (NULL and NaN ignored).
 
-    Quartiles interpolate linearly at position ``p (n - 1)``; whiskers are the
-    furthest values within 1.5 IQR of the quartiles; outliers lie beyond them,
-    ascending with repeats.
+    Quartiles interpolate linearly at position ``p (n - 1)`` and are exact
+    without sorting a group in one task; whiskers are the furthest values
+    within 1.5 IQR of the quartiles; outliers lie beyond them, ascending with
+    repeats.
     """
     v = F.col(value)
     clean = long.where(v.isNotNull() & ~F.isnan(v))
-    q = clean.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
-    q = q.select(*group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    n = clean.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    q = n
+    for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+        q = q.join(exact_quantile(clean, value, group, p, out_col=name), group)
     q = q.withColumn("_lo", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
     )

@@ -205,3 +205,15 @@ def test_window_table_is_reused_after_a_restart(spark, small_dir):
     again = sensor.sensor_lag_windows(spark, small_dir)
     assert set(again.inputFiles()) == files
     assert again.exceptAll(sensor.build_lag_windows(spark, small_dir)).count() == 0
+
+
+@pytest.mark.parametrize("cap", [1_000_000, 40])
+def test_exact_quantiles_match_numpy(spark, cap):
+    from kiln.operators.summaries import exact_quantile
+
+    rng = np.random.default_rng(11)
+    vals = [float(v) for v in rng.normal(size=2501)] + [float(v) for v in rng.integers(0, 4, 700)]
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double").repartition(3)
+    for p in (0.0, 0.25, 0.5, 0.75, 1.0):
+        got = exact_quantile(df, "v", ["g"], p, cap=cap).first()["q"]
+        assert abs(got - float(np.quantile(vals, p))) < 1e-12
