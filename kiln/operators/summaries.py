@@ -102,6 +102,34 @@ def exact_quantile(
     return out.select(*[k for k in group], (a + F.col("_f") * (b - a)).alias(out_col))
 
 
+def exact_quantiles(
+    df: DataFrame, value: str, group: Sequence[str], probs: dict[str, float], cap: int = MEDIAN_CAP
+) -> DataFrame:
+    """Several exact quantiles per group, one column per name in ``probs``.
+
+    When every group has at most ``cap`` values, one pass sorts each group's
+    values and reads all positions; otherwise each quantile narrows its own
+    bracket with :func:`exact_quantile`.
+    """
+    keys = list(group)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if (sizes.agg(F.max("_n")).first()[0] or 0) <= cap:
+        w = df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.col(value).cast("double"))).alias("_w"))
+        cols = []
+        for name, p in probs.items():
+            pos = F.lit(float(p)) * (F.size("_w") - 1)
+            lo = F.floor(pos).cast("int")
+            a = F.element_at("_w", lo + 1)
+            b = F.element_at("_w", F.ceil(pos).cast("int") + 1)
+            cols.append((a + (pos - lo) * (b - a)).alias(name))
+        return w.select(*keys, *cols)
+    out = None
+    for name, p in probs.items():
+        q = exact_quantile(df, value, keys, p, cap, name)
+        out = q if out is None else out.join(q, keys)
+    return out
+
+
 def exact_medians(df: DataFrame, value: str, group: Sequence[str] = (), cap: int = MEDIAN_CAP) -> DataFrame:
     """Exact median per group (middle value, or mean of the two middle ones); see :func:`exact_quantile`."""
     return exact_quantile(df, value, group, 0.5, cap, "median")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators.summaries import exact_quantile
+from kiln.operators.summaries import exact_quantiles
+from kiln.session import checkpoint_root
 from kiln.sources.tables import read_table
 
 SCORES = ("train_f1", "train_prec", "train_recall", "train_acc", "test_f1", "test_prec", "test_recall", "test_acc")
@@ -58,11 +59,12 @@ def boxplot_summary(long: DataFrame, group: list[str], value: str = "value") ->
     repeats.
     """
     v = F.col(value)
-    clean = long.where(v.isNotNull() & ~F.isnan(v))
+    checkpoint_root(long.sparkSession)
+    # Several aggregations read the cleaned values; materialize them once.
+    clean = long.where(v.isNotNull() & ~F.isnan(v)).checkpoint(eager=True)
     n = clean.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    q = n
-    for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
-        q = q.join(exact_quantile(clean, value, group, p, out_col=name), group)
+    quartiles = exact_quantiles(clean, value, group, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = n.join(quartiles, group)
     q = q.withColumn("_lo", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
     )

@@ -217,3 +217,16 @@ def test_exact_quantiles_match_numpy(spark, cap):
     for p in (0.0, 0.25, 0.5, 0.75, 1.0):
         got = exact_quantile(df, "v", ["g"], p, cap=cap).first()["q"]
         assert abs(got - float(np.quantile(vals, p))) < 1e-12
+
+
+@pytest.mark.parametrize("cap", [1_000_000, 30])
+def test_exact_quantiles_both_paths(spark, cap):
+    from kiln.operators.summaries import exact_quantiles
+
+    rng = np.random.default_rng(12)
+    rows = [("a", float(v)) for v in rng.normal(size=801)] + [("b", float(v)) for v in rng.integers(0, 9, 300)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, "v", ["g"], {"q1": 0.25, "q3": 0.75}, cap=cap).collect()}
+    for g in ("a", "b"):
+        vals = [v for k, v in rows if k == g]
+        assert abs(got[g]["q1"] - np.quantile(vals, 0.25)) < 1e-12 and abs(got[g]["q3"] - np.quantile(vals, 0.75)) < 1e-12
