@@ -163,6 +163,12 @@ EPOCHS = 200
 RUN_SCORES = ("train_f1", "train_prec", "train_recall", "train_acc", "test_f1", "test_prec", "test_recall", "test_acc")
 
 
+def scaled_split_flows(spark: SparkSession, data_dir: str, classes: list[str], seed: int = SEED) -> DataFrame:
+    """Encoded, finite, split and train-scaled flows: the classifier's input table."""
+    encoded = features_from(flow_sentinel_filter(spark, data_dir), classes)
+    return standardize_flows(split_flows(prep.drop_non_finite(encoded), seed))
+
+
 def class_prior_logits(df: DataFrame, classes: int, where=None) -> list[float]:
     """Log class shares (with one added count per class) of the selected rows."""
     src = df if where is None else df.where(where)
@@ -201,8 +207,7 @@ def flow_classifier_run(
     stamp = f"{started.strftime('%Y%m%d%H%M%S')}_{keyword}"
     classes = label_classes(spark, data_dir)
     k = len(classes)
-    table = standardize_flows(split_flows(prep.drop_non_finite(features_from(flow_sentinel_filter(spark, data_dir), classes)), seed))
-    table = table.persist()
+    table = scaled_split_flows(spark, data_dir, classes, seed).persist()
     try:
         sizes = [len(FEATURES), *HIDDEN, k]
         prior = class_prior_logits(table, k, F.col("split") == "train")
@@ -251,9 +256,10 @@ def custom_objective_fit(
     """
     classes = label_classes(spark, data_dir)
     k = len(classes)
-    table = standardize_flows(split_flows(prep.drop_non_finite(features_from(flow_sentinel_filter(spark, data_dir), classes)), seed))
+    table = scaled_split_flows(spark, data_dir, classes, seed)
     if loss is None:
-        counts = {r["class_id"]: r["n"] for r in table.where(F.col("split") == "train").groupBy("class_id").count().withColumnRenamed("count", "n").collect()}
+        train_counts = table.where(F.col("split") == "train").groupBy("class_id").agg(F.count(F.lit(1)).alias("n"))
+        counts = {r["class_id"]: r["n"] for r in train_counts.collect()}
         total = sum(counts.values())
         loss = dense.weighted_cross_entropy([total / (k * counts[c]) if counts.get(c) else 0.0 for c in range(k)])
     opt = optimizer or dense.Optimizer("adam", lr=0.01, schedule=dense.step_decay(20, 0.5))
