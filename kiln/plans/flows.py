@@ -11,10 +11,12 @@ stands in for a trained model so the metric jobs have predictions to score.
 from __future__ import annotations
 
 import math
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kiln.operators import dense, metrics, prep, summaries
 from kiln.session import checkpoint_root, fresh_folder
@@ -356,3 +358,44 @@ SELECT avg(list_max(logits) + ln(list_sum(list_transform(logits, lambda z: exp(z
            - logits[class_id + 1]) AS loss, count(*) AS n
 FROM p
 """
+
+
+FLOW_SCHEMA = (
+    "flow_id string, source_ip string, source_port int, destination_ip string, destination_port int, "
+    "protocol int, timestamp string, flow_duration bigint, total_fwd_packets int, total_backward_packets int, "
+    "total_length_fwd_packets double, total_length_bwd_packets double, fwd_packet_length_max double, "
+    "fwd_packet_length_mean double, bwd_packet_length_max double, bwd_packet_length_mean double, "
+    "flow_bytes_s double, flow_packets_s double, flow_iat_mean double, flow_iat_std double, "
+    "syn_flag_count int, ack_flag_count int, init_win_bytes_forward int, init_win_bytes_backward int, "
+    "down_up_ratio double, label string"
+)
+
+# Capture headers whose normalized form differs from the column name used here.
+CAPTURE_ALIASES = {
+    "total_length_of_fwd_packets": "total_length_fwd_packets",
+    "total_length_of_bwd_packets": "total_length_bwd_packets",
+}
+
+
+def normalize_header(header: str) -> str:
+    """``' Flow Bytes/s'`` -> ``'flow_bytes_s'``: trimmed, lower case, runs of other characters as one ``_``."""
+    name = re.sub(r"[^a-z0-9]+", "_", header.strip().lower()).strip("_")
+    return CAPTURE_ALIASES.get(name, name)
+
+
+def read_flow_capture(spark: SparkSession, path: str) -> DataFrame:
+    """Read flow capture CSV files (header row as exported) as a flow_records table.
+
+    Headers are matched by their normalized form, so leading spaces and
+    punctuation in the export do not matter; values are cast to the
+    flow_records types (``Infinity`` and ``NaN`` parse as such).  Columns the
+    export lacks are NULL and extra columns are ignored.
+    """
+    raw = spark.read.option("header", True).csv(path)
+    by_name = {normalize_header(c): c for c in raw.columns}
+    schema = StructType.fromDDL(FLOW_SCHEMA)
+    cols = []
+    for f in schema.fields:
+        src = F.col(f"`{by_name[f.name]}`") if f.name in by_name else F.lit(None)
+        cols.append(src.cast(f.dataType).alias(f.name))
+    return raw.select(*cols)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import dense, metrics, prep, scoring, series, summaries
 from kiln.session import fresh_folder, frame_from_pandas, input_signature, job_folder, materialized, table_complete
-from kiln.sources.runs import check_pairing, files_with_suffix, pair_runs
+from kiln.sources.runs import check_pairing, files_with_suffix, pair_runs, read_run_csvs
 from kiln.sources.tables import read_table
 
 SPEED_SUFFIX = "_decoded_wheel_speed_fl.csv"
@@ -420,3 +420,19 @@ WHERE rn > 1
 def sensor_orphan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that have a front-left speed file or a status file but not both (the pairing's side output)."""
     return check_pairing(sensor_run_pairing(spark, data_dir), "skip").select("run", "speed_file", "status_file")
+
+
+def windows_from_csv_logs(
+    spark: SparkSession, folder: str, k: int = WINDOW_K, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Lag windows straight from a folder of per-run CSV logs (``Time``, ``Message`` columns with a header).
+
+    Reads every ``*_decoded_wheel_speed_fl.csv`` and ``*_acc_status.csv`` file
+    in ``folder`` as one table each; the run comes from each file's name.
+    """
+    base = folder.rstrip("/")
+    speed = read_run_csvs(spark, f"{base}/*{SPEED_SUFFIX}", "Time double, Message double")
+    status = read_run_csvs(spark, f"{base}/*{STATUS_SUFFIX}", "Time double, Message int")
+    ws = speed.select("file_name", F.col("Time").alias("time"), F.col("Message").alias("message"))
+    cs = status.select("file_name", F.col("Time").alias("time"), F.col("Message").alias("message"))
+    return windows_from(ws, cs, k, rows_per_bucket)

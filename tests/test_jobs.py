@@ -230,3 +230,36 @@ def test_exact_quantiles_both_paths(spark, cap):
     for g in ("a", "b"):
         vals = [v for k, v in rows if k == g]
         assert abs(got[g]["q1"] - np.quantile(vals, 0.25)) < 1e-12 and abs(got[g]["q3"] - np.quantile(vals, 0.75)) < 1e-12
+
+
+def test_flow_capture_csv_and_csv_logs(spark, scratch, small_dir):
+    import os
+
+    from kiln.plans import flows
+
+    folder = f"{scratch}/capture"
+    os.makedirs(folder, exist_ok=True)
+    headers = ["Flow ID", " Source IP", " Source Port", " Destination IP", " Destination Port", " Protocol",
+               " Timestamp", " Flow Duration", "Flow Bytes/s", "Total Length of Fwd Packets", " Label"]
+    # Made-up flow rows for the test, with the export's header spellings.
+    lines = [",".join(headers),
+             "b-a-80-1000-6,10.0.0.1,1000,10.0.0.2,80,6,5/06/2026 9:01:02,120,Infinity,64,ADWARE",
+             "d-c-53-2000-17,10.0.0.3,2000,10.0.0.4,53,17,5/06/2026 9:01:03,0,NaN,0,BENIGN"]
+    with open(f"{folder}/flows.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = flows.read_flow_capture(spark, f"{folder}/flows.csv")
+    assert df.schema.simpleString() == spark.read.parquet(f"{small_dir}/flow_records.parquet").schema.simpleString()
+    rows = {r["flow_id"]: r for r in df.collect()}
+    assert rows["b-a-80-1000-6"]["flow_bytes_s"] == float("inf") and rows["b-a-80-1000-6"]["total_length_fwd_packets"] == 64
+    assert rows["d-c-53-2000-17"]["label"] == "BENIGN" and rows["d-c-53-2000-17"]["ack_flag_count"] is None
+
+    logs = f"{scratch}/csv_logs"
+    os.makedirs(logs, exist_ok=True)
+    # Made-up drive logs: five speeds and three status rows of one run.
+    with open(f"{logs}/r9_CAN_Messages_decoded_wheel_speed_fl.csv", "w") as fh:
+        fh.write("Time,Message\n" + "".join(f"{t},{v}\n" for t, v in enumerate([36, 72, 108, 144, 180])))
+    with open(f"{logs}/r9_CAN_Messages_acc_status.csv", "w") as fh:
+        fh.write("Time,Message\n1,6\n2.5,2\n4,6\n")
+    win = sensor.windows_from_csv_logs(spark, logs, k=2)
+    got = sorted((tuple(round(v, 9) for v in r["features"]), r["label"]) for r in win.collect())
+    assert got == [((40.0, 30.0, 20.0), 0), ((50.0, 40.0, 30.0), 1)]
