@@ -70,8 +70,8 @@ def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled image with its class name (NULL for an unknown id such as -1)."""
     images = read_table(spark, data_dir, "labelled_images").select("image_id", "split", "label")
     names = read_table(spark, data_dir, "class_names").select("label", "name")
-    # The class list is a fixed-size dimension, so it is broadcast.
-    return images.join(F.broadcast(names), "label", "left").select("image_id", "split", "label", "name")
+    # The class list is a small dimension: broadcast after its row count is checked.
+    return join_small(images, names, ["label"], "left").select("image_id", "split", "label", "name")
 
 
 def first_last_example(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,17 @@ def test_series_operators_handle_empty_input(spark):
     stats = series.bucket_stats(empty, ["run"], "time", 10)
     b = series.with_buckets(empty, stats, ["run"], "time")
     assert series.lag_windows(b, ["run"], "bucket", ["time"], "v", 3, carry=False).count() == 0
+
+
+def test_scans_read_only_needed_columns(spark, small_dir):
+    from kiln.plans import catalog, churn, flows
+
+    cases = [
+        (sensor.speed_histogram_summary(spark, small_dir), "struct<message:double>"),
+        (churn.churn_class_balance(spark, small_dir), "struct<is_churned:int>"),
+        (flows.flow_class_distribution(spark, small_dir), "struct<label:string>"),
+        (catalog.first_last_example(spark, small_dir), "struct<image_id:bigint,split:string,label:int>"),
+    ]
+    for df, schema in cases:
+        plan = _plan(df)
+        assert f"ReadSchema: {schema}" in plan or schema in plan
