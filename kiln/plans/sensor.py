@@ -106,7 +106,10 @@ def windows_from(
     aligned, stats = aligned_from(wheel_speed, cruise_status, rows_per_bucket)
     carry = not series.single_bucket(stats)
     order = [F.col("time").asc(), F.col("speed").asc_nulls_first()]
-    win = series.lag_windows(aligned, ["run"], "bucket", order, "speed", k, "features", carry=carry, partitioned=True)
+    # Aligned rows equal in time and speed are equal in every column (the status depends on the time only).
+    win = series.lag_windows(
+        aligned, ["run"], "bucket", order, "speed", k, "features", carry=carry, partitioned=True, ties_identical=True
+    )
     return win.select("run", "time", "features", F.col("status").alias("label"))
 
 
@@ -160,7 +163,10 @@ def wheel_acceleration(
     carry = not series.single_bucket(stats)
     b = series.with_buckets(ws, stats, ["file_name"], "time")
     order = [F.col("time").asc(), F.col("message").asc_nulls_first()]
-    out = series.discrete_derivative(b, ["file_name"], "bucket", "time", "v", order, "accel", carry=carry)
+    # Rows equal in time and message are equal in every column used here.
+    out = series.discrete_derivative(
+        b, ["file_name"], "bucket", "time", "v", order, "accel", carry=carry, ties_identical=True
+    )
     return out.select("file_name", "time", "accel")
 
 
