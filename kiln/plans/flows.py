@@ -49,15 +49,20 @@ TEST_SHARE = 0.2
 SEED = 42
 
 
-def flow_sentinel_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flow records without any text cell equal to BENIGN or SCAREWARE."""
-    flows = read_table(spark, data_dir, "flow_records")
+def flow_sentinel_filter(spark: SparkSession, data_dir: str, flows: DataFrame | None = None) -> DataFrame:
+    """Flow records without any text cell equal to BENIGN or SCAREWARE.
+
+    ``flows`` replaces the table of ``data_dir``, for example with
+    :func:`read_flow_capture` of CSV exports.
+    """
+    if flows is None:
+        flows = read_table(spark, data_dir, "flow_records")
     return prep.drop_sentinel_rows(flows, SENTINELS, TEXT_COLUMNS)
 
 
-def label_classes(spark: SparkSession, data_dir: str) -> list[str]:
+def label_classes(spark: SparkSession, data_dir: str, flows: DataFrame | None = None) -> list[str]:
     """The sorted class labels that survive the sentinel filter."""
-    return prep.fit_label_encoding(flow_sentinel_filter(spark, data_dir).select("label"), "label")
+    return prep.fit_label_encoding(flow_sentinel_filter(spark, data_dir, flows).select("label"), "label")
 
 
 def flow_label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +170,11 @@ EPOCHS = 200
 RUN_SCORES = ("train_f1", "train_prec", "train_recall", "train_acc", "test_f1", "test_prec", "test_recall", "test_acc")
 
 
-def scaled_split_flows(spark: SparkSession, data_dir: str, classes: list[str], seed: int = SEED) -> DataFrame:
+def scaled_split_flows(
+    spark: SparkSession, data_dir: str, classes: list[str], seed: int = SEED, flows: DataFrame | None = None
+) -> DataFrame:
     """Encoded, finite, split and train-scaled flows: the classifier's input table."""
-    encoded = features_from(flow_sentinel_filter(spark, data_dir), classes)
+    encoded = features_from(flow_sentinel_filter(spark, data_dir, flows), classes)
     return standardize_flows(split_flows(prep.drop_non_finite(encoded), seed))
 
 
@@ -196,6 +203,7 @@ def flow_classifier_run(
     rate: float = RATE,
     seed: int = SEED,
     runs_path: str | None = None,
+    flows: DataFrame | None = None,
 ) -> DataFrame:
     """Clean, encode, split and scale the flows, train a 3-4-5-K ReLU network, and append one runs row.
 
@@ -207,9 +215,9 @@ def flow_classifier_run(
     """
     started = datetime.now(timezone.utc)
     stamp = f"{started.strftime('%Y%m%d%H%M%S')}_{keyword}"
-    classes = label_classes(spark, data_dir)
+    classes = label_classes(spark, data_dir, flows)
     k = len(classes)
-    table = scaled_split_flows(spark, data_dir, classes, seed).persist()
+    table = scaled_split_flows(spark, data_dir, classes, seed, flows).persist()
     try:
         sizes = [len(FEATURES), *HIDDEN, k]
         prior = class_prior_logits(table, k, F.col("split") == "train")

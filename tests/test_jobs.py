@@ -263,3 +263,18 @@ def test_flow_capture_csv_and_csv_logs(spark, scratch, small_dir):
     win = sensor.windows_from_csv_logs(spark, logs, k=2)
     got = sorted((tuple(round(v, 9) for v in r["features"]), r["label"]) for r in win.collect())
     assert got == [((40.0, 30.0, 20.0), 0), ((50.0, 40.0, 30.0), 1)]
+
+
+def test_flow_run_from_capture_csv(spark, scratch, small_dir):
+    from kiln.plans import flows
+
+    table = spark.read.parquet(f"{small_dir}/flow_records.parquet")
+    # Write the sample table as a capture export with spaced headers, then run from the CSV.
+    headers = {c: (" " + c.replace("_", " ").title()) for c in table.columns}
+    table.select([F.col(c).alias(h) for c, h in headers.items()]).write.option("header", True).csv(f"{scratch}/cap_csv")
+    from_csv = flows.read_flow_capture(spark, f"{scratch}/cap_csv")
+    assert from_csv.count() == table.count()
+    row = flows.flow_classifier_run(spark, small_dir, keyword="csv", epochs=5, runs_path=f"{scratch}/csv_runs",
+                                    flows=from_csv).first()
+    same = flows.flow_classifier_run(spark, small_dir, keyword="csv", epochs=5, runs_path=f"{scratch}/csv_runs").first()
+    assert all(abs(row[c] - same[c]) < 1e-9 for c in flows.RUN_SCORES)
