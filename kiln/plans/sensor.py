@@ -4,7 +4,10 @@ Each drive (run) writes one speed file per wheel and one cruise-status file.
 The jobs below pair the files by run, align every front-left speed reading
 with the cruise status in force at its time (an as-of join), cut lag windows
 of the last eleven speeds, split them reproducibly, scale them and group them
-into minibatches for training.
+into minibatches; then train a window classifier (focal Tversky loss) and a
+bias-free factorized network on them, score them with a supplied ONNX model,
+and compute wheel accelerations.  ``kiln.streaming.windows`` keeps the same
+window table current from file streams.
 
 Scale: every step partitions by ``(run, bucket)``, where a bucket is a
 contiguous time range of about ``rows_per_bucket`` rows, so one dense run is
