@@ -22,9 +22,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # Unset in a single-machine session: every task runs on this machine,
+        # so a new temporary folder serves.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # Unset: fall back to the warehouse folder, the other location a
-        # cluster names as shared storage.
+        # Unset on a cluster: fall back to the warehouse folder, the other
+        # location a cluster names as shared storage.
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         if not warehouse:
             raise RuntimeError(
