@@ -155,3 +155,34 @@ def test_zip_files_feed_the_archive_scan(spark, scratch):
     good = spark.read.parquet(f"{path}/decoded").where("ok").orderBy("member_name").collect()
     assert [r["member_name"] for r in good] == ["faces/a.PNG", "faces/z.png"]
     assert good[1]["pixels"] == px.tobytes()
+
+
+def test_image_sink_round_trip(spark, small_dir, scratch):
+    from kiln.plans import archive
+
+    folder = f"{scratch}/sink"
+    manifest = archive.image_sink(spark, small_dir, folder).collect()
+    scan = {(r["archive"], r["member_name"]): r for r in archive.archive_image_scan(spark, small_dir).collect()}
+    assert len(manifest) == len(scan) > 0
+    assert len({m["path"] for m in manifest}) == len(manifest)
+    for m in manifest:
+        with open(m["path"], "rb") as fh:
+            data = fh.read()
+        assert len(data) == m["n_bytes"]
+        row = scan[(m["archive"], m["member_name"])]
+        assert png.decode_png(data).tobytes() == row["pixels"] and (m["height"], m["width"]) == (row["height"], row["width"])
+    again = archive.image_sink(spark, small_dir, f"{scratch}/sink_again").collect()
+    assert sorted(m["n_bytes"] for m in again) == sorted(m["n_bytes"] for m in manifest)
+
+
+def test_augment_is_keyed_by_image_epoch_and_seed(spark, small_dir):
+    from kiln.plans import catalog
+
+    a = {(r["image_id"], r["epoch"]): r["pixels"] for r in catalog.image_augment(spark, small_dir, (1, 2)).collect()}
+    b = {(r["image_id"], r["epoch"]): r["pixels"] for r in catalog.image_augment(spark, small_dir, (1, 2)).collect()}
+    assert a == b and a
+    assert all(len(p) == 224 * 224 * 3 for p in a.values())
+    ids = {k[0] for k in a}
+    assert any(a[(i, 1)] != a[(i, 2)] for i in ids)
+    c = {(r["image_id"], r["epoch"]): r["pixels"] for r in catalog.image_augment(spark, small_dir, (1,), seed=7).collect()}
+    assert any(c[(i, 1)] != a[(i, 1)] for i in ids)
