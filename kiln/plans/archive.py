@@ -35,7 +35,7 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gray_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    scan = src.archive_images(spark, data_dir).select("archive", "member_name", "height", "width", "pixels")
+    scan = src.archive_decoded(spark, data_dir)
     return scan.select(
         "archive",
         "member_name",
@@ -102,7 +102,7 @@ def image_quality_report(spark: SparkSession, data_dir: str, bins: int = 10) ->
 
 
 def crops(spark: SparkSession, data_dir: str, size: int = CROP) -> DataFrame:
-    scan = src.archive_images(spark, data_dir)
+    scan = src.archive_decoded(spark, data_dir)
     px = img.resize_crop(F.col("pixels"), F.col("height"), F.col("width"), size, size)
     return scan.select("archive", "member_name", px.alias("pixels"))
 
@@ -121,7 +121,7 @@ def image_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     folder = out_dir or fresh_folder(spark, "image_sink")
     if folder.startswith("file:"):
         folder = folder[len("file:") :]
-    manifest = img.write_png_files(src.archive_images(spark, data_dir), folder)
+    manifest = img.write_png_files(src.archive_decoded(spark, data_dir), folder)
     path = f"{folder}/_manifest"
     manifest.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -149,6 +149,6 @@ def custom_transform(spark: SparkSession, data_dir: str, fns=None, schema: str |
     By default the chain mirrors each image (a record function) and then
     adds its mean brightness (a batch function).
     """
-    scan = src.archive_images(spark, data_dir).select("archive", "member_name", "height", "width", "pixels")
+    scan = src.archive_decoded(spark, data_dir)
     chain = fns if fns is not None else [transforms.per_record(mirror_record), brightness_batch]
     return transforms.apply_chain(scan, chain, schema or CUSTOM_SCHEMA)

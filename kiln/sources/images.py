@@ -14,20 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
 )
 
 from kiln.functions.png import ImageDecodeError, decode_png, sniff_format
-from kiln.operators.ordering import join_small
+from kiln.operators import ordering
 from kiln.session import input_signature, materialized
 from kiln.sources.tables import read_table
 
@@ -74,25 +73,17 @@ ARCHIVE_DECODED = StructType(
     [
         StructField("archive", StringType()),
         StructField("member_name", StringType()),
-        StructField("_pid", IntegerType()),
-        StructField("_local", LongType()),
         *DECODED_FIELDS,
     ]
 )
 
 
 def _decode_sorted_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Decode one range partition sorted by (archive, member_name).
-
-    Copies of a member (equal archive and name) are adjacent and kept once.
-    ``_local`` numbers the decoded members of each archive within the
-    partition, from 1, in name order.
-    """
+    """Decode one partition sorted by (archive, member_name); copies of a member are adjacent and kept once."""
     last_key = None
-    counts: dict[str, int] = {}
     for pdf in batches:
         out = []
-        for archive, name, pid, content in zip(pdf["archive"], pdf["member_name"], pdf["_pid"], pdf["content"]):
+        for archive, name, content in zip(pdf["archive"], pdf["member_name"], pdf["content"]):
             key = (archive, name)
             if key == last_key:
                 continue
@@ -103,19 +94,18 @@ def _decode_sorted_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
                 dec = (False, "not an image file name", None, None, None)
             else:
                 dec = decode_bytes(content)
-            local = None
-            if dec[0]:
-                counts[archive] = counts.get(archive, 0) + 1
-                local = counts[archive]
-            out.append((archive, name, int(pid), local, *dec))
+            out.append((archive, name, *dec))
         yield pd.DataFrame(out, columns=ARCHIVE_DECODED.fieldNames())
 
 
 def decode_archive_members(members: DataFrame, partitions: int) -> DataFrame:
-    """Members range-partitioned by (archive, member_name), copies dropped, decoded."""
+    """Members hash-partitioned by (archive, member_name) and sorted, copies dropped, decoded.
+
+    Hash partitioning needs no sampling pass over the member bytes, and all
+    copies of a member meet in one partition, where they are adjacent.
+    """
     s = members.select("archive", "member_name", "content")
-    s = s.repartitionByRange(partitions, "archive", "member_name").sortWithinPartitions("archive", "member_name")
-    s = s.select("archive", "member_name", F.spark_partition_id().alias("_pid"), "content")
+    s = s.repartition(partitions, "archive", "member_name").sortWithinPartitions("archive", "member_name")
     return s.mapInPandas(_decode_sorted_members, ARCHIVE_DECODED)
 
 
@@ -136,25 +126,24 @@ def archive_folder(spark: SparkSession, data_dir: str) -> str:
     return materialized(spark, "archive_scan", key, lambda p: scan_archive(spark, members, p))
 
 
+def archive_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded archive images without positions: archive, member_name, height, width, pixels."""
+    dec = spark.read.parquet(f"{archive_folder(spark, data_dir)}/decoded").where(F.col("ok"))
+    return dec.select("archive", "member_name", "height", "width", "pixels")
+
+
 def archive_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded archive images: archive, member_name, position, height, width, pixels.
 
     ``position`` ranks a member among its archive's decoded members by name
-    (code-point order, from 1).  Each range partition numbered its own
-    members; a small table of per-partition counts gives the offsets.
+    (code-point order, from 1).  The rank is computed on the names alone,
+    range-partitioned so one large archive spans many tasks, and joined back.
     """
-    dec = spark.read.parquet(f"{archive_folder(spark, data_dir)}/decoded").where(F.col("ok"))
-    counts = dec.groupBy("archive", "_pid").agg(F.max("_local").alias("_n"))
-    before = Window.partitionBy("archive").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("archive", "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = join_small(dec, offsets, ["archive", "_pid"])
+    dec = archive_decoded(spark, data_dir)
+    ranks = ordering.rank_within(dec.select("archive", "member_name"), ["archive"], ["member_name"], "position")
+    out = ordering.join_small(dec, ranks, ["archive", "member_name"])
     return out.select(
-        "archive",
-        "member_name",
-        (F.col("_local") + F.col("_off")).cast("int").alias("position"),
-        "height",
-        "width",
-        "pixels",
+        "archive", "member_name", F.col("position").cast("int").alias("position"), "height", "width", "pixels"
     )
 
 

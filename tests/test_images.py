@@ -186,3 +186,16 @@ def test_augment_is_keyed_by_image_epoch_and_seed(spark, small_dir):
     assert any(a[(i, 1)] != a[(i, 2)] for i in ids)
     c = {(r["image_id"], r["epoch"]): r["pixels"] for r in catalog.image_augment(spark, small_dir, (1,), seed=7).collect()}
     assert any(c[(i, 1)] != a[(i, 1)] for i in ids)
+
+
+def test_archive_positions_follow_member_names(spark, medium_dir):
+    from kiln.plans import archive
+
+    rows = archive.archive_image_scan(spark, medium_dir).select("archive", "member_name", "position").collect()
+    by_archive = {}
+    for r in rows:
+        by_archive.setdefault(r["archive"], []).append((r["member_name"], r["position"]))
+    assert by_archive
+    for members in by_archive.values():
+        names = sorted(m for m, _ in members)
+        assert sorted(members, key=lambda t: t[1]) == [(n, i + 1) for i, n in enumerate(names)]
