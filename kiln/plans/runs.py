@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators.ordering import join_small
 from kiln.operators.summaries import exact_quantiles
 from kiln.session import checkpoint_root
 from kiln.sources.tables import read_table
@@ -68,12 +69,14 @@ def boxplot_summary(long: DataFrame, group: list[str], value: str = "value") ->
     q = q.withColumn("_lo", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
     )
-    j = clean.join(q.select(*group, "_lo", "_hi"), group)
+    # Per-group statistics are small (one row per group) and join back by a size-checked broadcast.
+    q = q.persist()
+    j = join_small(clean, q.select(*group, "_lo", "_hi"), group)
     wh = j.groupBy(*group).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-    )
-    j2 = clean.join(wh, group)
+    ).persist()
+    j2 = join_small(clean, wh, group)
     out_v = F.when((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")), v)
     outl = j2.groupBy(*group).agg(F.array_sort(F.collect_list(out_v)).alias("outliers"))
     return q.drop("_lo", "_hi").join(wh, group).join(outl, group)
