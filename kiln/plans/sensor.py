@@ -445,3 +445,29 @@ def windows_from_csv_logs(
     ws = speed.select("file_name", F.col("Time").alias("time"), F.col("Message").alias("message"))
     cs = status.select("file_name", F.col("Time").alias("time"), F.col("Message").alias("message"))
     return windows_from(ws, cs, k, rows_per_bucket)
+
+
+def classifier_folder(
+    spark: SparkSession, data_dir: str, epochs: int = CLASSIFIER_EPOCHS, batch_size: int = CLASSIFIER_BATCH,
+    seed: int = 42,
+) -> str:
+    """Folder of the window classifier fitted on this input (trained on first use): ``network`` and ``history``."""
+    ws = read_table(spark, data_dir, "wheel_speed")
+    cs = read_table(spark, data_dir, "cruise_status")
+    key = (os.path.abspath(data_dir), input_signature(spark, ws, cs), epochs, batch_size, seed, CLASSIFIER_HIDDEN)
+    return materialized(
+        spark, "window_classifier", key,
+        lambda p: sensor_window_classifier_fit(spark, data_dir, epochs, batch_size, seed, out_path=p),
+    )
+
+
+def sensor_window_predict(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Probability and class of cruise being on for every standardized window, from the trained classifier."""
+    net = dense.load_network(spark, f"{classifier_folder(spark, data_dir)}/network")
+    w = sensor_window_standardize(spark, data_dir).where(prep.all_finite("features"))
+    out = dense.score(w, net, "features", "logit")
+    p = metrics.sigmoid(F.col("logit")[0])
+    return out.select(
+        "run", "time", "split", "label", p.alias("probability"),
+        metrics.threshold_class(p, threshold).cast("int").alias("prediction"),
+    )

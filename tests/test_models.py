@@ -48,3 +48,15 @@ def test_weight_history_shapes(spark, small_dir):
     assert got == {i + 1: (widths[i], widths[i + 1], epochs) for i in range(4)}
     per_epoch = hist.groupBy("epoch").count().select("count").distinct().collect()
     assert [r[0] for r in per_epoch] == [sum(widths[i] * widths[i + 1] for i in range(4))]
+
+
+def test_window_predictions_match_the_classifier_accuracy(spark, small_dir):
+    pred = sensor.sensor_window_predict(spark, small_dir)
+    rows = pred.collect()
+    assert rows and all(0.0 <= r["probability"] <= 1.0 for r in rows)
+    assert all(r["prediction"] == (1 if r["probability"] >= 0.5 else 0) for r in rows)
+    hist = spark.read.parquet(f"{sensor.classifier_folder(spark, small_dir)}/history")
+    test = hist.where("split = 'test'").first()
+    got = [r for r in rows if r["split"] == "test" and r["label"] is not None]
+    acc = sum(r["prediction"] == r["label"] for r in got) / len(got)
+    assert abs(acc - test["accuracy"]) < 1e-9 and len(got) == test["n"]
