@@ -278,3 +278,33 @@ def test_flow_run_from_capture_csv(spark, scratch, small_dir):
                                     flows=from_csv).first()
     same = flows.flow_classifier_run(spark, small_dir, keyword="csv", epochs=5, runs_path=f"{scratch}/csv_runs").first()
     assert all(abs(row[c] - same[c]) < 1e-9 for c in flows.RUN_SCORES)
+
+
+def test_flow_split_and_scaling_laws(spark, medium_dir):
+    from kiln.plans import flows
+
+    split = flows.flow_split(spark, medium_dir).persist()
+    n = split.count()
+    test_share = split.where("split = 'test'").count() / n
+    assert abs(test_share - 0.2) <= 4 * math.sqrt(0.16 / n)
+    again = flows.flow_split(spark, medium_dir)
+    assert split.exceptAll(again).count() == 0
+    scaled = flows.flow_standardize(spark, medium_dir).where("split = 'train'")
+    for i in (1, 10, 18):
+        x = F.try_element_at("features", F.lit(i))
+        row = scaled.agg(F.avg(x).alias("m"), F.stddev_pop(x).alias("s")).first()
+        assert abs(row["m"]) < 1e-9 and (abs(row["s"] - 1) < 1e-9 or row["s"] == 0)
+
+
+def test_random_columns_on_accounts(spark, medium_dir):
+    u = [r["u"] for r in churn.uniform_column(spark, medium_dir).collect()]
+    x = [r["x"] for r in churn.exponential_column(spark, medium_dir).collect()]
+    k = [r["k"] for r in churn.poisson_column(spark, medium_dir).collect()]
+    n = len(u)
+    assert abs(np.mean(u) - 0.5) <= 4 * math.sqrt(1 / 12 / n)
+    tenths = np.histogram(u, bins=10, range=(0, 1))[0] / n
+    assert np.all(np.abs(tenths - 0.1) <= 4 * math.sqrt(0.09 / n))
+    assert abs(np.mean(x) - 0.5) <= 4 * 0.5 / math.sqrt(n) and min(x) >= 0
+    assert abs(np.mean(k) - 4) <= 4 * math.sqrt(4 / n)
+    other = [r["u"] for r in churn.uniform_column(spark, medium_dir, seed=7).collect()]
+    assert other != u
