@@ -308,3 +308,11 @@ def test_random_columns_on_accounts(spark, medium_dir):
     assert abs(np.mean(k) - 4) <= 4 * math.sqrt(4 / n)
     other = [r["u"] for r in churn.uniform_column(spark, medium_dir, seed=7).collect()]
     assert other != u
+
+
+def test_primary_name_strips_unicode_white_space(spark):
+    # Made-up class names with tabs, no-break and ideographic spaces.
+    rows = [(0, "\tcafé latte ,  coffee"), (1, " zebra　, horse"), (2, "plain"), (3, "  , empty first")]
+    df = spark.createDataFrame(rows, "label int, name string")
+    got = {r["label"]: r["p"] for r in df.select("label", catalog.primary(F.col("name")).alias("p")).collect()}
+    assert got == {0: "café latte", 1: "zebra", 2: "plain", 3: ""}
