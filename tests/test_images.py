@@ -71,6 +71,7 @@ def test_roundtrip_and_truncation():
     rgb = RNG.integers(0, 256, (20, 33, 3), dtype=np.uint8)
     data = png.encode_png(rgb)
     assert (png.decode_png(data) == rgb).all()
+    # Deliberately truncated and non-image bytes, made up for the test.
     with pytest.raises(png.ImageDecodeError):
         png.decode_png(data[: len(data) // 2])
     with pytest.raises(png.ImageDecodeError):
