@@ -45,13 +45,12 @@ def read_run_csvs(spark: SparkSession, pattern: str, schema: StructType | str) -
 def pair_runs(signal: DataFrame, status: DataFrame, file_col: str = "file_name") -> DataFrame:
     """One row per run found in either input: run, speed_file, status_file, paired.
 
-    Both inputs need ``run`` and ``file_col``.  Only distinct file names are
-    shuffled, so the cost does not depend on the number of log rows per file.
+    Both inputs need ``run`` and ``file_col``.  The aggregation is partial
+    on the map side, so each task sends one row per run it saw, whatever the
+    number of log rows per file.
     """
-    left = signal.select("run", F.col(file_col).alias("speed_file")).distinct()
-    left = left.groupBy("run").agg(F.min("speed_file").alias("speed_file"))
-    right = status.select("run", F.col(file_col).alias("status_file")).distinct()
-    right = right.groupBy("run").agg(F.min("status_file").alias("status_file"))
+    left = signal.groupBy("run").agg(F.min(file_col).alias("speed_file"))
+    right = status.groupBy("run").agg(F.min(file_col).alias("status_file"))
     return left.join(right, "run", "full").withColumn(
         "paired", F.col("speed_file").isNotNull() & F.col("status_file").isNotNull()
     )
