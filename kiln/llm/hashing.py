@@ -70,10 +70,16 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         return words
     out = words[: len(words) - n + 1].copy()
     for i in range(1, n):
-        out = mixed(out) + words[i : len(words) - n + 1 + i]
+        out = out * MIX + words[i : len(words) - n + 1 + i]
     return mixed(out + np.uint64(n))
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The sorted distinct values (faster here than ``np.unique``)."""
+    out = np.sort(hashes)
+    return out[np.concatenate(([True], out[1:] != out[:-1]))] if len(out) else out
+
+
 def shingle_set(text: str | None, n: int = 5) -> np.ndarray:
     """The sorted distinct hashes of a text's n-word runs, ignoring the case of A to Z."""
-    return np.unique(gram_hashes(word_hashes(text, lower=True), n))
+    return distinct(gram_hashes(word_hashes(text, lower=True), n))

@@ -53,10 +53,14 @@ def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen: list[np.ndarray] = []
 
     def repeated() -> pd.DataFrame:
-        shingles, counts = np.unique(np.concatenate(seen), return_counts=True)
-        often = counts >= BLOCK_REPEATS
+        shingles = np.sort(np.concatenate(seen))
         seen.clear()
-        return pd.DataFrame({"doc_id": None, "value": shingles[often].astype(np.int64), "size": counts[often], "is_document": False})
+        ends = np.flatnonzero(np.concatenate((shingles[1:] != shingles[:-1], [True])))
+        counts = np.diff(ends, prepend=-1)
+        often = counts >= BLOCK_REPEATS
+        return pd.DataFrame(
+            {"doc_id": None, "value": shingles[ends[often]].astype(np.int64), "size": counts[often], "is_document": False}
+        )
 
     for frame in frames:
         sets = [shingle_set(text) for text in frame["text"]]
