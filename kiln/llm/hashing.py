@@ -38,17 +38,22 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> SHIFT)
 
 
-def _block_hashes(data: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _block_hashes(data: np.ndarray, values: np.ndarray, longest: int | None) -> np.ndarray:
     up, down = _power_table(len(data))
     inside = np.concatenate(([False], ~SPACE[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    if longest:
+        ends = np.minimum(ends, starts + longest)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[data] * up[: len(data)], dtype=np.uint64)))
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
-    """One hash per word, in order; ``lower`` ignores the case of A to Z."""
+def word_hashes(text: str | None, lower: bool = False, longest: int | None = None) -> np.ndarray:
+    """One hash per word, in order.
+
+    ``lower`` ignores the case of A to Z; ``longest`` reads only so many bytes of each word.
+    """
     data = np.frombuffer((text or "").encode(), np.uint8)
     values = LOWER_VALUES if lower else BYTE_VALUES
     parts, at = [], 0
@@ -57,9 +62,9 @@ def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
         end = at + int(spaces[-1]) + 1 if len(spaces) else at + BLOCK_BYTES
         while not len(spaces) and end < len(data) and not SPACE[data[end]]:
             end += 1
-        parts.append(_block_hashes(data[at:end], values))
+        parts.append(_block_hashes(data[at:end], values, longest))
         at = end
-    parts.append(_block_hashes(data[at:], values))
+    parts.append(_block_hashes(data[at:], values, longest))
     return np.concatenate(parts)
 
 
