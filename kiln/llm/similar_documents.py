@@ -11,8 +11,8 @@ Two documents are linked when their sets share at least 80 percent of their unio
    member.  Near copies of the hub are linked through it and need no pairs of their own.
 4. Left are pairs of classes that are not yet connected.  Sizes, the shingle's places
    in both sets and the two similarities to the hub (Jaccard distance obeys the triangle
-   inequality) rule out most.  The suffix filter splits both sets at a few values and bounds
-   what they can share; what passes is compared in full, once per pair.
+   inequality) rule out most.  The suffix filter bounds what two sets can share by the parts of the
+   hash range that only one of them touches; what passes is compared in full, once per pair.
 5. Links are joined into components, each named by its smallest ``doc_id``.
 
 Case of A to Z doesn't matter.  A text of fewer than five words is one shingle.  Null and
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import session
@@ -40,6 +40,7 @@ BLOCK_SHINGLES = 2_000_000
 BLOCK_REPEATS = 3
 HUB_REACH = 0.6  # a class less similar to a hub than this has no link to the hub's near copies
 SLACK = 1e-9
+MARK_BITS = 1024
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -110,40 +111,36 @@ def _prefixes(frequent: np.ndarray, counts: np.ndarray):
     return run
 
 
-def _shared_at_most(a: np.ndarray, b: np.ndarray) -> int:
-    """A bound on what two sorted sets share: the smaller count in each of 64 ranges, added up."""
-    cuts = np.arange(1, 64, dtype=np.uint64) << np.uint64(58)
-    x, y = (np.diff(np.searchsorted(s, cuts), prepend=0, append=len(s)) for s in (a, b))
-    return int(np.minimum(x, y).sum())
-
-
-def _compare(least: float):
-    """Adds ``similarity`` to pairs of texts; pairs that must be below ``least`` get -1 unread."""
+def _marked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds ``marks``: bit i is set when the text's set has a hash in part i of the hash range."""
+    for frame in frames:
+        marks = []
+        for text in frame["text"]:
+            bits = np.zeros(MARK_BITS, np.uint8)
+            bits[(shingle_set(text) >> np.uint64(32)) % np.uint64(MARK_BITS)] = 1
+            marks.append(np.packbits(bits).view(np.int64))
+        yield frame.assign(marks=marks)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, first = None, None
-        for frame in frames:
-            out = []
-            for a, text_a, text_b in zip(frame["a"], frame["text_a"], frame["text_b"]):
-                if a != last:
-                    last, first = a, shingle_set(text_a)
-                second = shingle_set(text_b)
-                total = len(first) + len(second)
-                if _shared_at_most(first, second) * (1 + least) < least * total - SLACK:
-                    out.append(-1.0)
-                    continue
-                both = len(np.intersect1d(first, second, assume_unique=True))
-                out.append(both / (total - both))
-            yield pd.DataFrame({"a": frame["a"], "b": frame["b"], "similarity": out})
 
-    return run
+def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replaces pairs of texts by the similarity of their sets."""
+    last, first = None, None
+    for frame in frames:
+        out = []
+        for a, text_a, text_b in zip(frame["a"], frame["text_a"], frame["text_b"]):
+            if a != last:
+                last, first = a, shingle_set(text_a)
+            second = shingle_set(text_b)
+            both = len(np.intersect1d(first, second, assume_unique=True))
+            out.append(both / (len(first) + len(second) - both))
+        yield pd.DataFrame({"a": frame["a"], "b": frame["b"], "similarity": out})
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, least: float, job: str) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, job: str) -> DataFrame:
     """The similarity of each pair ``a, b`` of classes, each compared once."""
     second = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     both = second.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    compared = both.select("a", "b", "text_a", "text_b").mapInPandas(_compare(least), "a long, b long, similarity double")
+    compared = both.select("a", "b", "text_a", "text_b").mapInPandas(_compare, "a long, b long, similarity double")
     return scratch_table(pairs.sparkSession, compared, job)
 
 
@@ -152,7 +149,13 @@ def _hub_pairs(shared: DataFrame) -> DataFrame:
     return shared.where(near_size & (F.col("node") != F.col("hub"))).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
 
-def _open_pairs(shared: DataFrame, hubs: DataFrame, components: DataFrame) -> DataFrame:
+def _shared_at_most(a: str, b: str) -> Column:
+    """A bound on the shingles two sets share: the size of ``a`` less the marks that only ``a`` has."""
+    only = [F.bit_count(F.col(f"{a}.marks")[i].bitwiseAND(F.bitwise_not(F.col(f"{b}.marks")[i]))) for i in range(MARK_BITS // 64)]
+    return F.col(f"{a}.size") - sum(only[1:], only[0])
+
+
+def _open_pairs(shared: DataFrame, hubs: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs that share a prefix shingle, aren't connected yet and may still be similar."""
     known = hubs.select(F.col("a").alias("hub"), F.col("b").alias("node"), "similarity")
     ratio = F.least("size", "hub_size") / F.greatest("size", "hub_size")
@@ -163,7 +166,13 @@ def _open_pairs(shared: DataFrame, hubs: DataFrame, components: DataFrame) -> Da
         "shingle", "node", "size", "place", high.alias("high"), low.alias("low"), F.coalesce("component", "node").alias("component")
     )
     placed = scratch_table(shared.sparkSession, placed, "similar_places")
-    near = F.col("low") >= PERCENT / 100
+    near, reach = F.col("low") >= PERCENT / 100, F.col("high") >= HUB_REACH - SLACK
+    groups = placed.groupBy("shingle").agg(
+        F.count_if(~near).alias("apart"), F.count_if(~near & reach).alias("reach"), F.count_if(near).alias("near")
+    )
+    undecided = groups.where("apart > 1 OR (reach > 0 AND near > 0)").select("shingle")
+    placed = placed.join(undecided, "shingle").join(texts.select("node", "marks"), "node")
+    placed = scratch_table(shared.sparkSession, placed, "similar_undecided")
     apart, around = placed.where(~near), placed.where(near)
 
     def pairs(left: DataFrame, right: DataFrame, ordered: bool) -> DataFrame:
@@ -174,6 +183,8 @@ def _open_pairs(shared: DataFrame, hubs: DataFrame, components: DataFrame) -> Da
             & (F.col("x.component") != F.col("y.component"))
             & (100 * F.least("x.size", "y.size") >= PERCENT * F.greatest("x.size", "y.size"))
             & ((100 + PERCENT) * rest >= PERCENT * F.expr("x.size + y.size"))
+            & ((100 + PERCENT) * _shared_at_most("x", "y") >= PERCENT * F.expr("x.size + y.size"))
+            & ((100 + PERCENT) * _shared_at_most("y", "x") >= PERCENT * F.expr("x.size + y.size"))
             & (F.expr("x.low - y.high") <= 1 - PERCENT / 100 + SLACK)
             & (F.expr("y.low - x.high") <= 1 - PERCENT / 100 + SLACK)
         )
@@ -181,8 +192,7 @@ def _open_pairs(shared: DataFrame, hubs: DataFrame, components: DataFrame) -> Da
             may = may & (F.col("x.node") < F.col("y.node"))
         return x.join(y, may).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
-    reach = apart.where(F.col("high") >= HUB_REACH - SLACK)
-    return pairs(apart, apart, True).union(pairs(reach, around, False)).distinct()
+    return pairs(apart, apart, True).union(pairs(apart.where(reach), around, False)).distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -207,13 +217,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     classes = members.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     needed = scratch_table(spark, classes.join(shared.select("node").distinct(), "node"), "similar_needed")
-    texts = scratch_table(spark, docs.join(needed, "doc_id").dropDuplicates(["node"]).select("node", "text"), "similar_texts")
+    texts = docs.join(needed, "doc_id").dropDuplicates(["node"]).select("node", "text")
+    texts = scratch_table(spark, texts.mapInPandas(_marked, "node long, text string, marks array<long>"), "similar_texts")
 
     link = F.col("similarity") >= PERCENT / 100 - SLACK
-    by_hub = _verified(_hub_pairs(shared), texts, HUB_REACH, "similar_to_hub")
+    by_hub = _verified(_hub_pairs(shared), texts, "similar_to_hub")
     links = by_hub.where(link)
     components = connected_components(links)
-    others = _verified(_open_pairs(shared, by_hub, components), texts, PERCENT / 100, "similar_pairs").where(link)
+    others = _verified(_open_pairs(shared, by_hub, components, texts), texts, "similar_pairs").where(link)
     if not others.isEmpty():
         components = connected_components(links.union(others))
 
