@@ -132,9 +132,14 @@ def trusted_documents(spark: SparkSession, data_dir: str, limit: int = TRUSTED_D
 
 
 def filter_documents(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that pass, with the columns they came with."""
+    """The documents that pass, with the columns they came with.
+
+    Passing rows are unpacked from an array, as the optimizer would copy the measures into a plain
+    filter's condition and work them out again for each mention.
+    """
     measured, m = measure(docs, fit_weights(docs, trusted_ids))
-    return measured.where(F.coalesce(passes(m, threshold), F.lit(False))).drop(m)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return measured.select(F.explode(F.when(passes(m, threshold), F.array(row))).alias("row")).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

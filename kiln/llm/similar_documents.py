@@ -209,11 +209,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     order = np.argsort(frequent)
     emit = _prefixes(frequent[order], top["n"].to_numpy(np.int64)[order])
     prefixes = docs.where("doc_id IS NOT NULL").mapInPandas(emit, "shingle long, node long, size int, place int")
-    prefixes = scratch_table(spark, prefixes, "similar_prefixes")
-
-    hubs = prefixes.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.min_by("size", "node").alias("hub_size"))
-    shared = prefixes.join(hubs.where("hub < other").drop("other"), "shingle").distinct()
-    shared = scratch_table(spark, shared, "similar_shared")
+    common = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = scratch_table(spark, prefixes.join(common, "shingle").distinct(), "similar_common")
+    hubs = shared.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.min_by("size", "node").alias("hub_size"))
+    shared = scratch_table(spark, shared.join(hubs.where("hub < other").drop("other"), "shingle"), "similar_shared")
 
     classes = members.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     needed = scratch_table(spark, classes.join(shared.select("node").distinct(), "node"), "similar_needed")
