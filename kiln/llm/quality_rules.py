@@ -26,7 +26,8 @@ from kiln.llm.text import SPACES, free_name, table, words
 BUCKETS = 4096  # a power of two
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-THRESHOLD = -0.02
+THRESHOLD = -0.025
+PRIOR_GRAMS = 500_000
 TRUSTED_DOCUMENTS = 20_000
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -46,8 +47,8 @@ def fit_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS)
     """One row ``weights array<double>``: log ratio of trusted to raw share per bucket.
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted_ids`` has ``doc_id`` and must be
-    bounded by its caller, as it is sent to every executor.  Shares are smoothed by
-    one count per bucket.
+    bounded by its caller, as it is sent to every executor.  Trusted shares start from
+    ``PRIOR_GRAMS`` n-grams spread as in all text, so that few trusted documents say little.
     """
     trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct())
     flagged = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
@@ -64,7 +65,7 @@ def fit_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS)
         F.sum("trusted").alias("n_trusted"),
     )
     ratio = (
-        f"transform(c, x -> ln((x.trusted + 1D) / (n_trusted + {buckets})) - ln((x.raw + 1D) / (n_raw + {buckets})))"
+        f"transform(c, x -> ln((x.trusted * (n_raw + {buckets}D) / (x.raw + 1D) + {PRIOR_GRAMS}) / (n_trusted + {PRIOR_GRAMS})))"
     )
     return row.select(F.when(F.col("n_trusted") > 0, F.expr(ratio)).otherwise(F.array_repeat(F.lit(0.0), buckets)).alias("weights"))
 
