@@ -23,8 +23,8 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64, at least ``n`` of each."""
-    if len(_powers.get("up", ())) < n:
-        size = 1 << max(16, (n - 1).bit_length())
+    if not _powers or len(_powers["up"]) < n:
+        size = 1 << max(16, n.bit_length())
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
