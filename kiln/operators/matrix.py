@@ -109,7 +109,7 @@ def row_replace(df: DataFrame, first: int = 1, second: int = 2, j: float = 2.0,
 
 
 def minmax_normalize(df: DataFrame, eps: float = 1e-6) -> DataFrame:
-    """Scale each matrix to [0, 1] by its own min and max: ``(v - lo) / (hi - lo + eps)``, clamped."""
+    """Scale each matrix to [0, 1] by its own min and max: ``(v - lo) / (hi - lo + eps)``, clamped; NULL stays NULL."""
     bounds = df.groupBy("matrix_id").agg(
         F.min(F.array_min("vals")).alias("_lo"), F.max(F.array_max("vals")).alias("_hi")
     )
@@ -117,7 +117,7 @@ def minmax_normalize(df: DataFrame, eps: float = 1e-6) -> DataFrame:
 
     def scale(v):
         unit = (v - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(eps))
-        return F.least(F.greatest(unit, F.lit(0.0)), F.lit(1.0))
+        return F.when(v.isNotNull(), F.least(F.greatest(unit, F.lit(0.0)), F.lit(1.0)))
 
     return out.select("matrix_id", "row_idx", F.transform("vals", scale).alias("vals"))
 

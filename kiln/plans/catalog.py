@@ -15,7 +15,7 @@ from kiln.operators import images as img
 from kiln.operators import metrics, scoring
 from kiln.operators import ordering
 from kiln.operators.ordering import join_small
-from kiln.session import fresh_folder
+from kiln.session import fresh_folder, write_text
 from kiln.sources import images as images_src
 from kiln.sources.tables import read_table
 
@@ -40,28 +40,25 @@ def primary_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_class_names(names: DataFrame, path: str) -> None:
-    """Write names as one text file, line ``i`` holding the name of label ``i``.
+    """Write one text file whose line ``i`` is the name of label ``i``, lines joined by a newline.
 
-    The class list is a small dimension table, so one task writes the file.
+    The class list is a small dimension table, so the driver writes it.
     """
-    ordered = names.select("label", "name").coalesce(1).sortWithinPartitions("label")
-    ordered.select("name").write.mode("overwrite").option("lineSep", "\n").text(path)
+    rows = names.select("label", "name").orderBy("label").collect()
+    write_text(names.sparkSession, path, "\n".join(row["name"] for row in rows))
 
 
 def read_class_names(spark: SparkSession, path: str) -> DataFrame:
     """Read a class-name text file back as (label, name); label is the 0-based line number."""
     text = spark.read.text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split(F.col("value"), "\n", -1)).alias("label", "name"), "value")
-    # A file ends with a line terminator, which leaves one empty piece after it.
-    n_pieces = F.size(F.split(F.col("value"), "\n", -1))
-    last_empty = (F.col("label") == n_pieces - 1) & (F.col("name") == "") & F.col("value").endswith("\n")
-    return lines.where(~last_empty).select(F.col("label").cast("int"), "name")
+    lines = text.select(F.posexplode(F.split(F.col("value"), "\n", -1)).alias("label", "name"))
+    return lines.select(F.col("label").cast("int"), "name")
 
 
 def class_names_io(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Export class names to a text file and import them back as a label-to-name table."""
     names = read_table(spark, data_dir, "class_names")
-    path = out_path or fresh_folder(spark, "class_names")
+    path = out_path or f"{fresh_folder(spark, 'class_names')}/class_names.txt"
     write_class_names(names, path)
     return read_class_names(spark, path)
 

@@ -86,6 +86,6 @@ FROM matrices m LEFT JOIN ({_PAIRS_SQL}) p USING (matrix_id)
 MINMAX_SQL = """
 WITH b AS (SELECT matrix_id, min(list_min(vals)) AS lo, max(list_max(vals)) AS hi FROM matrices GROUP BY matrix_id)
 SELECT m.matrix_id, m.row_idx,
-       list_transform(m.vals, lambda v: least(greatest((v - b.lo) / (b.hi - b.lo + 1e-6), 0.0), 1.0)) AS vals
+       list_transform(m.vals, lambda v: CASE WHEN v IS NOT NULL THEN least(greatest((v - b.lo) / (b.hi - b.lo + 1e-6), 0.0), 1.0) END) AS vals
 FROM matrices m JOIN b USING (matrix_id)
 """

@@ -213,6 +213,12 @@ def speed_histogram_summary(spark: SparkSession, data_dir: str, bins: int = 10)
     return summaries.histogram_summary(ws, "v", bins)
 
 
+def speed_histogram_summary_exact(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Ten-bin histogram of all wheel speeds (km/h), with mean and exact median."""
+    ws = read_table(spark, data_dir, "wheel_speed").select(F.col("message").alias("v"))
+    return summaries.histogram_summary(ws, "v", bins, exact_median=True)
+
+
 # ----------------------------------------------------------------------------- window classifier
 
 CLASSIFIER_HIDDEN = (32, 16)

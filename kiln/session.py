@@ -15,13 +15,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder configured for this session."""
+    """Return the configured checkpoint folder, or this session's own where none is configured.
+
+    Spark puts a new subfolder into it for each session; tables written for later sessions
+    must not lie there.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
     root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # Unset in a single-machine session: every task runs on this machine,
         # so a new temporary folder serves.
@@ -85,23 +89,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file written by :func:`write_text`."""
-    fs, p = _fs_path(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
-def slots(spark: SparkSession) -> int:
-    """Number of task slots the cluster offers (used to size barrier stages)."""
-    return max(1, int(spark.sparkContext.defaultParallelism))
-
-
 def input_signature(spark: SparkSession, *dfs) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of every file the given DataFrames read.
 
