@@ -30,11 +30,20 @@ def free_name(df: DataFrame, base: str) -> str:
     return name
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def scratch_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
-    This cuts the lineage with files that outlive any executor.
+    This cuts the lineage with files that outlive any executor.  The write's shuffle files go as
+    soon as it ends, since nothing reads them again.
     """
     path = session.fresh_folder(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
