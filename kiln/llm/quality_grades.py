@@ -6,7 +6,7 @@ and the expected grade is their sum.  A document is kept when its grade is likel
 
 Grades are 0 for poor text, 1 for good text with toxic passages and 2 for good text.  Fitting uses
 at most ``SAMPLE`` labelled rows.  Null and empty texts are scored by their size alone.  Repeated
-rows score alike.  Without labels every grade is about as likely; an empty table gives an empty result.
+rows score alike.  Without labels every document gets the same grade and is kept; an empty table gives an empty result.
 """
 
 from __future__ import annotations

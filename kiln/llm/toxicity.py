@@ -13,7 +13,7 @@
 Fitting uses at most ``SAMPLE`` labelled rows whose crc32 of ``doc_id`` modulo 4 isn't 2; the
 others are held out.  Labels, language, source and id are never inputs of a score.  Null and empty
 texts get a score too, near the share of toxic texts.  Repeated rows score alike.  Without labels
-every score is 0.5 times the smallest prior; an empty table gives an empty result.
+every score is about 0.05; an empty table gives an empty result.
 """
 
 from __future__ import annotations
