@@ -207,17 +207,17 @@ def _reduce_rows(width: int):
 def row_space(df: DataFrame, width: int, fan_in: int = 32) -> DataFrame:
     """Nonzero rows of the echelon form of all ``vals`` rows of length ``width``, stacked as one matrix.
 
-    Each partition reduces its rows to at most ``width`` basis rows; the
-    partial bases are merged ``fan_in`` partitions at a time until one
-    remains.  Merging echelon forms keeps the row space, and the reduced
+    Each partition reduces its rows to at most ``width`` basis rows, and only
+    these are shuffled: about ``fan_in`` partial bases meet in a task until one
+    basis remains.  Merging echelon forms keeps the row space, and the reduced
     echelon form of a row space is unique.
     """
     good = df.where((F.size("vals") == width) & F.forall("vals", lambda x: x.isNotNull()))
     cur = good.select(F.lit(0).alias("row_idx"), F.transform("vals", lambda x: x.cast("double")).alias("vals"))
     cur = cur.mapInPandas(_reduce_rows(width), ROWSPACE_SCHEMA)
     n = cur.rdd.getNumPartitions()
-    while n > 1:
+    while True:
         n = max(1, math.ceil(n / fan_in))
-        cur = cur.coalesce(n).mapInPandas(_reduce_rows(width), ROWSPACE_SCHEMA)
-    final = cur.coalesce(1).mapInPandas(_reduce_rows(width), ROWSPACE_SCHEMA)
-    return final.select("row_idx", "vals")
+        cur = cur.repartition(n).mapInPandas(_reduce_rows(width), ROWSPACE_SCHEMA)
+        if n == 1:
+            return cur.select("row_idx", "vals")

@@ -57,6 +57,12 @@ def drop_non_finite(df: DataFrame, features: str = "features") -> DataFrame:
     return df.where(all_finite(features))
 
 
+def fill_missing(df: DataFrame, features: str = "features") -> DataFrame:
+    """Put 0, the train mean of scaled features, where an element is NULL or not a finite number."""
+    finite = lambda x: F.when(F.abs(x) < F.lit(float("inf")), x).otherwise(F.lit(0.0))
+    return df.withColumn(features, F.transform(features, finite))
+
+
 def fit_label_encoding(df: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> list[str]:
     """Distinct non-NULL labels in ascending code-point order (the class ids are positions)."""
     labels = df.where(F.col(label).isNotNull()).select(label).distinct()

@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import dense, metrics, prep, scoring, series, summaries
-from kiln.session import fresh_folder, frame_from_pandas, input_signature, job_folder, materialized, table_complete
+from kiln.session import (
+    checkpoint_root,
+    fresh_folder,
+    frame_from_pandas,
+    input_signature,
+    job_folder,
+    materialized,
+    table_complete,
+)
 from kiln.sources.runs import check_pairing, files_with_suffix, pair_runs, read_run_csvs
 from kiln.sources.tables import read_table
 
@@ -125,12 +133,12 @@ def build_lag_windows(
     )
 
 
-def sensor_lag_windows(
+def write_lag_windows(
     spark: SparkSession,
     data_dir: str,
     k: int = WINDOW_K,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    on_orphans: str = "skip",
+    on_orphans: str = "fail",
     out_path: str | None = None,
 ) -> DataFrame:
     """Labelled lag windows of the last ``k + 1`` front-left speeds, newest first.
@@ -145,7 +153,7 @@ def sensor_lag_windows(
     cs = read_table(spark, data_dir, "cruise_status")
     if out_path is None:
         sig = input_signature(spark, ws, cs)
-        out_path = job_folder(spark, "sensor_lag_windows", os.path.abspath(data_dir), k, rows_per_bucket, sig)
+        out_path = job_folder(spark, "sensor_lag_windows", os.path.abspath(data_dir), k, rows_per_bucket, on_orphans, sig)
     windows_path = f"{out_path}/windows"
     if table_complete(spark, windows_path):
         return spark.read.parquet(windows_path)
@@ -155,6 +163,11 @@ def sensor_lag_windows(
     return spark.read.parquet(windows_path)
 
 
+def sensor_lag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag windows of all paired runs; runs that lack a file are reported beside them."""
+    return write_lag_windows(spark, data_dir, on_orphans="skip")
+
+
 def wheel_acceleration(
     spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
@@ -247,10 +260,11 @@ def sensor_window_classifier_fit(
     the rate divided by 10 every 30 epochs; minibatches of about 128 dealt
     afresh each epoch.  Returns loss, accuracy and rows per epoch for the
     train and validation splits, then the test split after the last epoch;
-    the history and the model are written under the job's folder.
+    the history and the model are written under the job's folder, and the history
+    is also appended, with the folder's name as ``run``, to one table of all fits.
+    Missing speeds count as the train mean, so every window takes part.
     """
-    table = sensor_window_standardize(spark, data_dir, seed).where(F.col("label").isNotNull())
-    table = table.where(prep.all_finite("features")).persist()
+    table = prep.fill_missing(sensor_window_standardize(spark, data_dir, seed)).persist()
     try:
         prior = _positive_logit(table.where(F.col("split") == "train"))
         net = dense.init_network([WINDOW_K + 1, *CLASSIFIER_HIDDEN, 1], ["relu", "relu", "identity"], seed, output_bias=[prior])
@@ -266,6 +280,8 @@ def sensor_window_classifier_fit(
     folder = out_path or fresh_folder(spark, "sensor_window_classifier")
     dense.save_network(spark, res.network, f"{folder}/network")
     hist.write.mode("overwrite").parquet(f"{folder}/history")
+    every_fit = hist.withColumn("run", F.lit(os.path.basename(folder)))
+    every_fit.write.mode("append").parquet(f"{checkpoint_root(spark)}/kiln/window_classifier_history")
     return spark.read.parquet(f"{folder}/history")
 
 
@@ -354,9 +370,9 @@ def sensor_window_scoring(spark: SparkSession, data_dir: str, model_path: str, t
 
     Each window is fed as one channel of ``k + 1`` values; the model's
     single output is a logit: probability is its sigmoid and the class is 1
-    when the probability reaches ``threshold``.
+    when the probability reaches ``threshold``.  Missing speeds count as the train mean.
     """
-    w = sensor_window_standardize(spark, data_dir).where(prep.all_finite("features"))
+    w = prep.fill_missing(sensor_window_standardize(spark, data_dir))
     out = scoring.score_frame(w, model_path, "features", (1, WINDOW_K + 1), "logit")
     p = metrics.sigmoid(F.col("logit")[0].cast("double"))
     return out.select(
@@ -468,9 +484,12 @@ def classifier_folder(
 
 
 def sensor_window_predict(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Probability and class of cruise being on for every standardized window, from the trained classifier."""
+    """Probability and class of cruise being on for every standardized window, from the trained classifier.
+
+    Missing speeds count as the train mean.
+    """
     net = dense.load_network(spark, f"{classifier_folder(spark, data_dir)}/network")
-    w = sensor_window_standardize(spark, data_dir).where(prep.all_finite("features"))
+    w = prep.fill_missing(sensor_window_standardize(spark, data_dir))
     out = dense.score(w, net, "features", "logit")
     p = metrics.sigmoid(F.col("logit")[0])
     return out.select(

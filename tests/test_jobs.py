@@ -97,6 +97,8 @@ def test_orphans_fail_unless_skipped(spark, medium_dir):
     with pytest.raises(RunPairingError):
         check_pairing(pairs, "fail")
     assert check_pairing(pairs, "skip").count() > 0
+    with pytest.raises(RunPairingError):
+        sensor.write_lag_windows(spark, medium_dir)
 
 
 def test_sentinel_filter_is_exact(spark):

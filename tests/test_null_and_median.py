@@ -2,8 +2,8 @@
 
 import numpy as np
 
-from kiln.operators import matrix, summaries
-from kiln.plans import sensor
+from kiln.operators import matrix, prep, summaries
+from kiln.plans import churn, sensor
 
 
 def test_minmax_keeps_null(spark):
@@ -23,3 +23,27 @@ def test_speed_histogram_with_exact_median(spark, small_dir):
     rows = sensor.speed_histogram_summary_exact(spark, small_dir).collect()
     assert sum(r.n for r in rows) == len(speeds)
     assert {r.median for r in rows} == {float(np.median(speeds))}
+
+
+def test_every_account_and_window_is_scored(spark, small_dir):
+    accounts = spark.read.parquet(f"{small_dir}/churn_accounts.parquet")
+    assert accounts.where("age IS NULL OR listening_time IS NULL OR skip_rate IS NULL").count() > 0
+    scored = churn.churn_mlp_predict(spark, small_dir)
+    assert scored.count() == accounts.count() and scored.where("probability IS NULL OR isnan(probability)").count() == 0
+    windows = sensor.sensor_window_predict(spark, small_dir)
+    assert windows.count() == sensor.sensor_lag_windows(spark, small_dir).count()
+    assert windows.where("probability IS NULL OR isnan(probability)").count() == 0
+
+
+def test_missing_elements_become_zero(spark):
+    df = spark.createDataFrame([([1.5, None, float("nan"), float("-inf")],)], "features array<double>")
+    assert prep.fill_missing(df).first().features == [1.5, 0.0, 0.0, 0.0]
+
+
+def test_row_space_shuffles_reduced_rows_only(spark):
+    rows = [(i, [float(i % 7), float(i % 5), 1.0]) for i in range(400)]
+    df = spark.createDataFrame(rows, "i int, vals array<double>").repartition(16)
+    reduced = matrix.row_space(df.select("vals"), 3)
+    plan = reduced._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInPandas") < plan.index("Repartition 1, true") < plan.rindex("MapInPandas")
+    assert np.allclose([r.vals for r in reduced.orderBy("row_idx").collect()], np.eye(3))
