@@ -2,13 +2,14 @@
 
 A document passes the plain rules when it has enough words and does not repeat
 itself.  The ratio then asks whether its word n-grams look more like trusted
-text or like the raw collection: every unigram and bigram is hashed to one of a
-fixed number of buckets, each bucket has a log ratio of its smoothed share in
-trusted text to its share in all text, and a document's score is the mean log
-ratio over its n-grams.  Documents whose score is below the threshold go.
+text or like the raw collection: every unigram and bigram is hashed to a bucket,
+each bucket has a log ratio of its smoothed share in trusted text to its share in
+all text, and a document's score is the mean log ratio over its n-grams.  Documents
+whose score is below the threshold go.
 
-Everything runs as DataFrame expressions.  The weights are one row with an array
-of ``buckets`` numbers, so sending them to every executor has a fixed size.
+Everything runs as DataFrame expressions.  The n-grams of all documents are counted,
+trusted or not.  The number of buckets grows like a vocabulary, with the square root of
+the collection's length, so the weights stay one row that every executor can hold.
 
 Null, empty and blank texts have no words: their counts are 0, their score is
 null and they fail the word-count rule.  Repeated rows are judged alike, each on
@@ -23,12 +24,10 @@ from pyspark.sql import functions as F
 
 from kiln.llm.text import SPACES, free_name, table, words
 
-BUCKETS = 4096  # a power of two
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 THRESHOLD = -0.025
-PRIOR_GRAMS = 500_000
-TRUSTED_DOCUMENTS = 20_000
+PRIOR_SHARE = 0.1
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -43,14 +42,22 @@ def _hashed(df: DataFrame, *keep: str) -> DataFrame:
     return unigrams.select(*keep, "u", F.expr(_pairs("u")).alias("b"))
 
 
-def fit_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def bucket_count(docs: DataFrame) -> int:
+    """A power of two near the square root of the number of characters in ``docs``."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return 1 << chars.bit_length() // 2
+
+
+def fit_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row ``weights array<double>``: log ratio of trusted to raw share per bucket.
 
-    ``docs`` has ``doc_id`` and ``text``; ``trusted_ids`` has ``doc_id`` and must be
-    bounded by its caller, as it is sent to every executor.  Trusted shares start from
-    ``PRIOR_GRAMS`` n-grams spread as in all text, so that few trusted documents say little.
+    ``docs`` has ``doc_id`` and ``text``; ``trusted_ids`` has ``doc_id`` and may be of any size.
+    ``buckets`` is a power of two, by default :func:`bucket_count`.  Trusted counts start from
+    ``PRIOR_SHARE`` of their total, spread as in all text, so that a collection and the same
+    collection many times over get the same ratios.
     """
-    trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct())
+    buckets = buckets or bucket_count(docs)
+    trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct()
     flagged = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
     split = flagged.select(F.col("trusted_id").isNotNull().cast("int").alias("t"), words(F.col("text")).alias("w"))
     grams = _hashed(split, "t").select("t", F.explode(F.concat("u", "b")).alias("x"))
@@ -65,7 +72,7 @@ def fit_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS)
         F.sum("trusted").alias("n_trusted"),
     )
     ratio = (
-        f"transform(c, x -> ln((x.trusted * (n_raw + {buckets}D) / (x.raw + 1D) + {PRIOR_GRAMS}) / (n_trusted + {PRIOR_GRAMS})))"
+        f"transform(c, x -> ln((x.trusted * (n_raw + {buckets}D) / (x.raw + 1D) / n_trusted + {PRIOR_SHARE}D) / {1 + PRIOR_SHARE}D))"
     )
     return row.select(F.when(F.col("n_trusted") > 0, F.expr(ratio)).otherwise(F.array_repeat(F.lit(0.0), buckets)).alias("weights"))
 
@@ -126,10 +133,9 @@ def passes(measures: str, threshold: float = THRESHOLD) -> Column:
     return ~rule_failed(measures) & (F.col(f"{measures}.score") >= threshold)
 
 
-def trusted_documents(spark: SparkSession, data_dir: str, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of documents graded as good: at most ``limit``, picked by a hash of the id."""
-    good = table(spark, data_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of all documents graded as good."""
+    return table(spark, data_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def filter_documents(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -51,6 +51,23 @@ def test_quality_filter_keeps_columns_and_takes_empty_tables(odd_documents):
     assert quality_rules.filter_documents(nothing, nothing.select("doc_id")).count() == 0
 
 
+def test_quality_ratio_rejects_in_small_collections(spark):
+    # Made-up words: ten documents share words and phrases with the ten trusted ones, five do not.
+    def text(i, word):
+        return " ".join(f"{word}{(i * 37 + k) % 211}" for k in range(200))
+
+    rows = [(i, text(i, "good" if i < 20 else "junk")) for i in range(25)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = quality_rules.filter_documents(docs, docs.where("doc_id < 10").select("doc_id"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
+
+
+def test_every_good_document_is_trusted(spark, tmp_path):
+    labels = spark.range(20_500).selectExpr("id AS doc_id", "IF(id < 20400, 1, 0) AS quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert quality_rules.trusted_documents(spark, str(tmp_path)).count() == 20_400
+
+
 def test_exact_duplicates(odd_documents, odd_texts):
     groups = collections.defaultdict(list)
     for i, text in odd_texts.items():
