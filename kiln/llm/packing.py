@@ -16,6 +16,7 @@ packed each time; an empty table gives no pieces.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -44,12 +45,14 @@ Piece = tuple[object, int, np.ndarray, int]  # doc_id, start, ids, ids of the wh
 
 
 def load_encoder(tokenizer_dir: str):
-    """The byte-level BPE with 50,256 ids; special strings in a text are ordinary text."""
+    """The byte-level BPE with 50,256 ids, and the ids that its JSON file adds for whole markers in a text."""
     import tiktoken
 
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 class Packer:
@@ -142,7 +145,7 @@ def _packed(tokenizer_dir: str, schema: pa.Schema):
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.encode_ordinary(text or "")
+                ids = encoder.encode(text or "", allowed_special="all")
                 ids.append(END_ID)
                 packer.add(doc_id, np.frombuffer(array("I", ids), "<u4"))
                 held += len(ids)

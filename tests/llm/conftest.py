@@ -30,6 +30,7 @@ def odd_texts() -> dict[int, str | None]:
         12: " ".join(prose(6, 30_000)),
         13: "mail me.now@a-b.example.org, ip 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, call +1 (212) 555-0100.",
         14: "é" * 30 + " x@y.zz_w@v.uu 1.2.3.4.5.6.7.8 12 GB82 WEST 1234 5698 7654 32",
+        15: "end<|endoftext|>start <|endoftext|><|endoftext |>",
     }
 
 
