@@ -1,7 +1,7 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, context adjusts the score.
 
 Each kind has a pattern, a test of the matched text and a score.  A context word
-within 40 characters before the match raises the score; a span is reported when its
+within 40 characters before or after the match raises the score; a span is reported when its
 score reaches ``MIN_SCORE``.  E-mail addresses, IP addresses, payment cards and
 international phone numbers are certain enough without context; bank account
 numbers need their mod-97 checksum, while local phone numbers and long hexadecimal
@@ -24,6 +24,7 @@ from kiln.llm.text import free_name, table
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
+BLOCK_CHARS = 1024
 
 
 def _digits(value: Column) -> Column:
@@ -71,6 +72,29 @@ class Kind:
     context: str
 
 
+# Length of a bank account number by country.
+IBAN_LENGTHS = """
+    AD24 AE23 AL28 AO25 AT20 AZ28 BA20 BE16 BF28 BG22 BH22 BI27 BJ28 BR29 BY28 CF27 CG27 CH21 CI28 CM27 CR22 CV25 CY28 CZ24
+    DE22 DJ27 DK18 DO28 DZ26 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GA27 GB22 GE22 GI23 GL18 GQ27 GR27 GT28 GW25 HN28 HR21 HU28
+    IE22 IL23 IQ23 IR26 IS26 IT27 JO30 KM27 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MA28 MC27 MD24 ME22 MG27 MK19 ML28
+    MN20 MR27 MT31 MU30 MZ25 NE28 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24
+    SM27 SN28 SO23 ST25 SV28 TD27 TG28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30
+"""
+
+
+def _iban_pattern() -> str:
+    """Account numbers of exactly their country's length, whole or in groups of four."""
+    countries: dict[int, list[str]] = {}
+    for entry in IBAN_LENGTHS.split():
+        countries.setdefault(int(entry[2:]), []).append(entry[:2])
+    forms = []
+    for length, names in sorted(countries.items()):
+        groups, rest = divmod(length - 4, 4)
+        tail = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(rf"(?:{'|'.join(names)})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{tail}")
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})\b"
+
+
 # Unmatchable starts are skipped with lookbehinds and possessive quantifiers, so that
 # long runs of letters or digits are read once; \G lets a match follow the last one.
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -104,7 +128,7 @@ BASE_KINDS = (
 EXTRA_KINDS = (
     Kind(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         "[A-Z]{2}[0-9]{2}",
         passes_mod97,
         0.8,
@@ -145,7 +169,9 @@ def find_spans(docs: DataFrame, kinds: tuple[Kind, ...] = BASE_KINDS + EXTRA_KIN
     ]
     gaps = [F.when(F.size(f"v{i}") > 0, F.split(text, k.pattern, -1)).otherwise(none).alias(f"g{i}") for i, k in enumerate(kinds)]
     starts = [F.expr(_STARTS.format(i=i)).alias(f"s{i}") for i in range(len(kinds))]
-    located = df.select("d", *values).select("*", *gaps).select("*", *starts)
+    found = F.greatest(*[F.size(f"v{i}") for i in range(len(kinds))]) > 0 if len(kinds) > 1 else F.size("v0") > 0
+    blocks = F.when(found, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))).otherwise(none).alias("blocks")
+    located = df.select("d", *values).select("*", *gaps, blocks).select("*", *starts)
     spans = F.concat(*[_confirmed(k, i) for i, k in enumerate(kinds)])
     return located.select("d.*", F.array_sort(spans).alias(name)), name
 
@@ -159,16 +185,25 @@ _STARTS = (
 )
 
 
+def _excerpt(start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, at most a block apart; the cost doesn't depend on where in the text they are."""
+    block = F.floor(start / BLOCK_CHARS).cast("int")
+    both = F.concat_ws("", F.get("blocks", block), F.get("blocks", block + 1))
+    return F.substring(both, start - block * BLOCK_CHARS + 1, end - start)
+
+
 def _confirmed(kind: Kind, place: int) -> Column:
     """The spans of one kind that pass its test and reach the score."""
 
     def span(value: Column, i: Column) -> Column:
         start = F.col(f"s{place}")[i]
-        near = F.right(F.col(f"g{place}")[i], F.lit(CONTEXT_CHARS)).rlike(kind.context)
+        end = start + F.length(value)
+        before = _excerpt(F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+        near = before.rlike(kind.context) | _excerpt(end, end + CONTEXT_CHARS).rlike(kind.context)
         return F.struct(
             start.alias("start"),
             F.lit(place).alias("place"),
-            (start + F.length(value)).alias("end"),
+            end.alias("end"),
             F.lit(kind.name).alias("kind"),
             value.alias("value"),
             F.when(kind.valid(value), kind.score + F.when(near, 0.3).otherwise(0.0)).otherwise(0.0).alias("score"),

@@ -113,6 +113,22 @@ def test_personal_data(odd_documents):
     assert kinds == ["email", "email", "ip", "ip", "iban"] and values[1] == values[12] == []
 
 
+def test_personal_data_context_and_account_length(spark):
+    # Made-up numbers, some of them more than a block of text from the start.
+    far = "é " * 1000
+    texts = {
+        "Call 555-123-4567 or 555-987-6543": ["555-123-4567", "555-987-6543"],
+        far + "555-123-4567 (mobile)": ["555-123-4567"],
+        "Call" + " " * 41 + "555-123-4567" + " " * 41 + "mobile": [],
+        "ES91 2100 0418 4502 0005 1332 BIC": ["ES91 2100 0418 4502 0005 1332"],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found, spans = personal_data.find_spans(docs, personal_data.EXTRA_KINDS)
+    for row in found.collect():
+        assert [s.value for s in row[spans]] == texts[row.text]
+        assert all(row.text[s.start : s.end] == s.value for s in row[spans])
+
+
 def test_source_mix_reaches_the_weights(spark):
     rows = [(i, "x" * 400, "en" if i % 4 else "de", "big" if i % 3 else "small") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
