@@ -10,9 +10,9 @@ The built-in template puts ``<|im_start|>role\n`` before and ``<|im_end|>\n`` af
 text.  A backslash before the bar of a control string inside a text (and one more where
 backslashes are already there) keeps texts from ending a turn; :func:`unescape` takes it away again.
 
-Prefixes start at most ``CONTEXT_TURNS`` turns back, so the work grows with a conversation's
-length and not with its square; a template that rewrites turns further back isn't caught.  Turns
-stream through their task, and no conversation is ever held as a whole.
+Any turn may change what a template makes of all others, so prefixes are whole: the work grows with the
+square of a conversation's length, and one conversation at a time is held in memory.  The built-in template
+looks at each turn alone; its prefixes start at most ``CONTEXT_TURNS`` turns back, and its turns stream through.
 
 Null texts count as empty and null roles as the empty role.  Turns are ordered by ``turn``, nulls
 first, then by role and text; repeated rows are turns of their own.  Rows with a null
@@ -75,7 +75,9 @@ def render_turn(before: Sequence[Turn], turn: Turn, template: Template) -> tuple
     return new[start:], text_start - start, text_end - start, rewritten
 
 
-def _rendered(template: Template, loss_role: str):
+def _rendered(template: Template, loss_role: str, context_turns: int | None):
+    """Renders each turn after the last ``context_turns`` before it, or after all of them."""
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, context, number, at = object(), [], 0, 0
         for frame in frames:
@@ -87,7 +89,9 @@ def _rendered(template: Template, loss_role: str):
                 turn = (role or "", text or "")
                 piece, text_start, text_end, rewritten = render_turn(context, turn, template)
                 rows.append((conv_id, number, turn[0], piece, at, text_start, text_end, turn[0] == loss_role, rewritten))
-                context = [*context, turn][-CONTEXT_TURNS:]
+                context.append(turn)
+                if context_turns is not None:
+                    del context[:-context_turns]
                 number += 1
                 at += len(piece)
             names = "conv_id turn_number role piece start text_start text_end in_loss rewritten".split()
@@ -106,7 +110,8 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     id_type = conversations.schema["conv_id"].dataType.simpleString()
     ordered = conversations.select("conv_id", "turn", "role", "text").repartition("conv_id")
     ordered = ordered.sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(_rendered(template, loss_role), SCHEMA.format(id=id_type))
+    context_turns = CONTEXT_TURNS if template is marked_turns else None
+    return ordered.mapInPandas(_rendered(template, loss_role, context_turns), SCHEMA.format(id=id_type))
 
 
 def _digests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -166,6 +166,20 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     assert chat_format.render_turn([("user", "hello")], ("user", "bye"), last_only)[3]
 
 
+def test_templates_see_long_conversations_whole(spark):
+    # Made-up turns.
+    rows = [(1, i, "assistant" if i % 2 else "user", f"turn {i}") for i in range(80)]
+
+    def template(turns):
+        if turns and turns[0][0] != "user":
+            raise ValueError("conversations start with the user")
+        return ("long\n" if len(turns) > 70 else "") + chat_format.marked_turns(turns)
+
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = chat_format.format_conversations(turns, template).collect()
+    assert [r.turn_number for r in found if r.rewritten] == [70] and len(found) == 80
+
+
 def test_models_on_held_out_rows(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scores = toxicity.toxicity_scores(docs, labels).join(labels, "doc_id").where(toxicity.held_out(labels.doc_id)).toPandas()
