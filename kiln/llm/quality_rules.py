@@ -13,7 +13,7 @@ the collection's length, so the weights stay one row that every executor can hol
 
 Null, empty and blank texts have no words: their counts are 0, their score is
 null and they fail the word-count rule.  Repeated rows are judged alike, each on
-its own.  Without trusted documents all weights are about 0, and only the plain
+its own.  Whole texts count, however long.  An empty table gives an empty result.  Without trusted documents all weights are about 0, and only the plain
 rules reject.
 """
 
@@ -22,13 +22,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.text import SPACES, free_name, table, words
+from kiln.llm.text import SPACES, free_name, scratch_table, table, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 THRESHOLD = -0.025
 PRIOR_SHARE = 0.1
 SYMBOLS = r"[#*$%&|<>]"
+# Trusted texts are found by a join.  A Bloom filter of their ids keeps most others out of its shuffle, at every size.
+FILTER_TEXTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1000TB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
+}
 
 
 def _pairs(a: str) -> str:
@@ -48,6 +57,12 @@ def bucket_count(docs: DataFrame) -> int:
     return 1 << chars.bit_length() // 2
 
 
+def _gram_counts(docs: DataFrame, buckets: int, name: str) -> DataFrame:
+    """``bucket`` and, as ``name``, how many n-grams of the texts fall into it."""
+    grams = _hashed(docs.select(words(F.col("text")).alias("w"))).select(F.explode(F.concat("u", "b")).alias("x"))
+    return grams.groupBy(F.expr(f"CAST(x & {buckets - 1} AS INT)").alias("bucket")).agg(F.count(F.lit(1)).alias(name))
+
+
 def fit_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row ``weights array<double>``: log ratio of trusted to raw share per bucket.
 
@@ -56,17 +71,11 @@ def fit_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int | None = N
     ``PRIOR_SHARE`` of their total, spread as in all text, so that a collection and the same
     collection many times over get the same ratios.
     """
+    spark = docs.sparkSession
     buckets = buckets or bucket_count(docs)
-    trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct()
-    flagged = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-    split = flagged.select(F.col("trusted_id").isNotNull().cast("int").alias("t"), words(F.col("text")).alias("w"))
-    grams = _hashed(split, "t").select("t", F.explode(F.concat("u", "b")).alias("x"))
-    counts = (
-        grams.groupBy(F.expr(f"CAST(x & {buckets - 1} AS INT)").alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("raw"), F.sum("t").alias("trusted"))
-    )
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    row = every.join(counts, "bucket", "left").na.fill(0).agg(
+    trusted = _gram_counts(docs.select("doc_id", "text").join(trusted_ids.select("doc_id"), "doc_id", "left_semi"), buckets, "trusted")
+    every = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    row = every.join(_gram_counts(docs, buckets, "raw"), "bucket", "left").join(trusted, "bucket", "left").na.fill(0).agg(
         F.sort_array(F.collect_list(F.struct("bucket", "raw", "trusted"))).alias("c"),
         F.sum("raw").alias("n_raw"),
         F.sum("trusted").alias("n_trusted"),
@@ -74,7 +83,8 @@ def fit_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int | None = N
     ratio = (
         f"transform(c, x -> ln((x.trusted * (n_raw + {buckets}D) / (x.raw + 1D) / n_trusted + {PRIOR_SHARE}D) / {1 + PRIOR_SHARE}D))"
     )
-    return row.select(F.when(F.col("n_trusted") > 0, F.expr(ratio)).otherwise(F.array_repeat(F.lit(0.0), buckets)).alias("weights"))
+    weights = F.when(F.col("n_trusted") > 0, F.expr(ratio)).otherwise(F.array_repeat(F.lit(0.0), buckets))
+    return scratch_table(spark, row.select(weights.alias("weights")), "quality_weights", FILTER_TEXTS)
 
 
 def measure(docs: DataFrame, weights: DataFrame) -> tuple[DataFrame, str]:
@@ -135,7 +145,7 @@ def passes(measures: str, threshold: float = THRESHOLD) -> Column:
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of all documents graded as good."""
-    return table(spark, data_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    return table(spark, data_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id")
 
 
 def filter_documents(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

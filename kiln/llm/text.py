@@ -33,17 +33,20 @@ def free_name(df: DataFrame, base: str) -> str:
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def scratch_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+def scratch_table(spark: SparkSession, df: DataFrame, job: str, settings: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     This cuts the lineage with files that outlive any executor.  The write's shuffle files go as
-    soon as it ends, since nothing reads them again.
+    soon as it ends, since nothing reads them again.  ``settings`` hold for this write only.
     """
     path = session.fresh_folder(spark, job)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = {SHUFFLE_CLEANUP: "true"} | (settings or {})
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
     return spark.read.schema(df.schema).parquet(path)

@@ -235,12 +235,14 @@ def _reader(keep_payload: bool) -> Batches:
 
 
 def read_archives(archives: DataFrame, keep_payload: bool = True) -> DataFrame:
-    """A row per record of the files that column ``archive`` names, each file read by one task.
+    """A row per record of the files that column ``archive`` names, a task per file.
 
     ``error`` is null where length and digests are right.  A revisit has its response's digest and size, but no payload.
     """
     session.ship_library(archives.sparkSession)
-    return archives.select("archive").repartition("archive").mapInArrow(_reader(keep_payload), from_arrow_schema(RECORDS))
+    # A fixed number of tasks: the paths are so short that Spark would hand them all to one.
+    paths = archives.select("archive").repartition(max(1, archives.count()))
+    return paths.mapInArrow(_reader(keep_payload), from_arrow_schema(RECORDS))
 
 
 def _writer(folder: str, date: str, archive_bytes: int) -> Batches:
