@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
 from kiln import session
 from kiln.llm.text import table
@@ -55,6 +56,17 @@ def load_encoder(tokenizer_dir: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def token_ids(texts: Iterator[str], tokenizer_dir: str) -> Iterator[list[int]]:
+    """The ids of each text; the few texts that are too much for the fast encoder go through the exact, slower one."""
+    fast, exact = load_encoder(tokenizer_dir), None
+    for text in texts:
+        try:
+            yield fast.encode(text, allowed_special="all")
+        except ValueError:
+            exact = exact or Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+            yield exact.encode(text, add_special_tokens=False).ids
+
+
 class Packer:
     """Packs pieces of up to one window; ``sequences`` collects what is complete."""
 
@@ -122,7 +134,7 @@ def _packed(tokenizer_dir: str, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, packer = load_encoder(tokenizer_dir), Packer()
+        packer = Packer()
         next_sequence = next_group = TaskContext.get().partitionId() << 36
         held = 0
 
@@ -144,8 +156,8 @@ def _packed(tokenizer_dir: str, schema: pa.Schema):
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.encode(text or "", allowed_special="all")
+            texts = (text or "" for text in batch.column(1).to_pylist())
+            for doc_id, ids in zip(batch.column(0).to_pylist(), token_ids(texts, tokenizer_dir)):
                 ids.append(END_ID)
                 packer.add(doc_id, np.frombuffer(array("I", ids), "<u4"))
                 held += len(ids)
