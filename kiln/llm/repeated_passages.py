@@ -11,7 +11,7 @@ reduced to the smallest ``doc_id`` per window before and after the shuffle.  A p
 documents share thus never gathers in one task.
 
 Null and blank texts have no words.  Rows with a null ``doc_id`` come after all others and
-keep their text.  Repeated rows have the same ``doc_id`` and keep their text too, unless an earlier document has it.  An empty
+keep their text.  Repeated rows have the same ``doc_id`` and keep their text too, unless an earlier document has it; so do different texts under one ``doc_id``.  An empty
 table gives an empty result.
 """
 
@@ -56,14 +56,15 @@ def _anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The windows of each text whose anchor is shared."""
     for frame in frames:
-        hashes, starts = [], []
+        hashes, starts, texts = [], [], frame["text_hash"].to_numpy()
         for text, anchors in zip(frame["text"], frame["anchors"]):
             words = word_hashes(text)
             at = np.flatnonzero(np.isin(window_anchors(words), np.asarray(anchors, np.int64).astype(np.uint64)))
             hashes.append(gram_hashes(words, WINDOW)[at])
             starts.append(at)
-        owners = np.repeat(frame["doc_id"].to_numpy(np.int64), [len(s) for s in starts])
-        yield pd.DataFrame({"doc_id": owners, "start": np.concatenate(starts), "hash": np.concatenate(hashes).astype(np.int64)})
+        counts = [len(s) for s in starts]
+        owners = {"doc_id": np.repeat(frame["doc_id"].to_numpy(np.int64), counts), "text_hash": np.repeat(texts, counts)}
+        yield pd.DataFrame(owners | {"start": np.concatenate(starts), "hash": np.concatenate(hashes).astype(np.int64)})
 
 
 def kept_words(text: str | None, starts: np.ndarray) -> tuple[int, list[str]]:
@@ -85,19 +86,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed`` and ``text``, the kept words joined by single spaces, of every row."""
     spark = docs.sparkSession
     session.ship_library(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     known = docs.where("doc_id IS NOT NULL")
     anchors = scratch_table(spark, known.mapInPandas(_anchors, "anchor long, doc_id long"), "passage_anchors")
     ends = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = anchors.join(ends.where("first < last").select("anchor"), "anchor")
     by_document = scratch_table(spark, shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "passage_documents")
-    windows = known.join(by_document, "doc_id").select("doc_id", "text", "anchors")
-    windows = scratch_table(spark, windows.mapInPandas(_windows, "doc_id long, start int, hash long"), "passage_windows")
+    windows = known.join(by_document, "doc_id").select("doc_id", "text", "text_hash", "anchors")
+    windows = scratch_table(spark, windows.mapInPandas(_windows, "doc_id long, text_hash long, start int, hash long"), "passage_windows")
     firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeats = windows.join(firsts.select("hash", "first"), "hash").where("first < doc_id")
-    starts = scratch_table(spark, repeats.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "passage_repeats")
+    starts = scratch_table(spark, repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("start").alias("starts")), "passage_repeats")
     none = F.array().cast("array<int>")
-    marked = docs.join(starts, "doc_id", "left").select("doc_id", "text", F.coalesce("starts", none).alias("starts"))
+    marked = docs.join(starts, ["doc_id", "text_hash"], "left").select("doc_id", "text", F.coalesce("starts", none).alias("starts"))
     cut = marked.mapInPandas(_cut, "doc_id long, n_words long, kept string, n_kept long")
     return cut.select("doc_id", "n_words", (F.col("n_words") - F.col("n_kept")).alias("n_removed"), F.col("kept").alias("text"))
 
