@@ -9,7 +9,8 @@ secrets need a context word.
 
 Matches of one kind are leftmost and do not overlap; spans of different kinds may.
 Positions count code points from 0, the end is exclusive.  Null and empty texts have
-no spans.  Everything runs as DataFrame expressions, row by row, without a shuffle.
+no spans, and an empty table gives an empty result.  Repeated rows have the same spans.  Time grows with a text's length,
+however many matches it has.  Everything runs as DataFrame expressions, row by row, without a shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from kiln.llm.text import free_name, table
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 BLOCK_CHARS = 1024
+BLOCK_MATCHES = 256
 
 
 def _digits(value: Column) -> Column:
@@ -115,7 +117,7 @@ BASE_KINDS = (
         0.6,
         r"(?i)\bip\b|address|host|server",
     ),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", _card, 0.7, "(?i)card|visa|payment|account"),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9]){13,}+", "[0-9]", _card, 0.7, "(?i)card|visa|payment|account"),
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -168,20 +170,32 @@ def find_spans(docs: DataFrame, kinds: tuple[Kind, ...] = BASE_KINDS + EXTRA_KIN
         for i, k in enumerate(kinds)
     ]
     gaps = [F.when(F.size(f"v{i}") > 0, F.split(text, k.pattern, -1)).otherwise(none).alias(f"g{i}") for i, k in enumerate(kinds)]
-    starts = [F.expr(_STARTS.format(i=i)).alias(f"s{i}") for i in range(len(kinds))]
+
+    def each(sql: str, name: str) -> list[Column]:
+        return [F.expr(sql.format(i=i, block=BLOCK_MATCHES)).alias(f"{name}{i}") for i in range(len(kinds))]
+
     found = F.greatest(*[F.size(f"v{i}") for i in range(len(kinds))]) > 0 if len(kinds) > 1 else F.size("v0") > 0
     blocks = F.when(found, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))).otherwise(none).alias("blocks")
-    located = df.select("d", *values).select("*", *gaps, blocks).select("*", *starts)
+    located = df.select("d", *values).select("*", *gaps, blocks).select("*", *each(_WITHIN, "w"))
+    located = located.select("*", *each(_OVER, "t")).select("*", *each(_STARTS, "s"))
     spans = F.concat(*[_confirmed(k, i) for i, k in enumerate(kinds)])
     return located.select("d.*", F.array_sort(spans).alias(name)), name
 
 
-# Start of each match: the lengths of all gaps up to it and of all matches before it.
+# The end of each match is the total length of all gaps and matches up to it.  Totals are taken within blocks
+# of matches and then over the blocks, as each step copies the totals before it.
+_TOTALS = (
+    "aggregate({steps}, named_struct('at', 0, 'all', CAST(array() AS ARRAY<INT>)),"
+    " (a, x) -> named_struct('at', a.at + x, 'all', concat(a.all, array(a.at + x))), a -> a.all)"
+)
+_WITHIN = (
+    "IF(size(v{i}) = 0, CAST(array() AS ARRAY<ARRAY<INT>>), transform(sequence(0, (size(v{i}) - 1) DIV {block}), b -> "
+    + _TOTALS.format(steps="zip_with(slice(g{i}, b * {block} + 1, least({block}, size(v{i}) - b * {block})), slice(v{i}, b * {block} + 1, {block}), (x, y) -> length(x) + length(y))")
+    + "))"
+)
+_OVER = _TOTALS.format(steps="transform(w{i}, x -> element_at(x, -1))")
 _STARTS = (
-    "IF(size(v{i}) = 0, CAST(array() AS ARRAY<INT>), aggregate(sequence(0, size(v{i}) - 1),"
-    " named_struct('at', 0, 'starts', CAST(array() AS ARRAY<INT>)),"
-    " (a, j) -> named_struct('at', a.at + length(g{i}[j]) + length(v{i}[j]),"
-    " 'starts', concat(a.starts, array(a.at + length(g{i}[j])))), a -> a.starts))"
+    "zip_with(v{i}, flatten(transform(w{i}, (x, b) -> transform(x, e -> e + IF(b = 0, 0, t{i}[b - 1])))), (v, e) -> e - length(v))"
 )
 
 
@@ -216,13 +230,6 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every reported value in ``text`` replaced by its kind in angle brackets."""
-    found, spans = find_spans(docs)
-    hide = F.aggregate(F.col(spans), F.col("text"), lambda t, s: F.replace(t, s["value"], F.concat(F.lit("<"), s["kind"], F.lit(">"))))
-    return found.withColumn("text", hide).drop(spans)
-
-
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the personal data in every document."""
     found, spans = find_spans(table(spark, data_dir, "documents").select("doc_id", "text"))

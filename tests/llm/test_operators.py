@@ -188,3 +188,28 @@ def test_models_on_held_out_rows(spark, data_root):
     grades = quality_grades.grade_documents(docs, labels.where("doc_id % 3 > 0").selectExpr("doc_id", "2 * quality AS grade"))
     rest = grades.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
     assert (rest.kept == (rest.quality == 1)).mean() > 0.9
+
+
+def test_personal_data_in_texts_full_of_numbers(spark):
+    # Made-up data: 40,000 numbers, which must not take time quadratic in their count, and 3,000 addresses.
+    numbers = ", ".join(str(10 + i % 90) for i in range(40_000))
+    mails = " ".join(f"a{i}@b.cc" for i in range(3000))
+    text = f"{numbers} {mails} 4111 1111 1111 1111"
+    docs = spark.createDataFrame([(1, text), (2, "")], "doc_id long, text string")
+    found, spans = personal_data.find_spans(docs, personal_data.BASE_KINDS)
+    rows = {r.doc_id: r[spans] for r in found.collect()}
+    expected = [(m.start(), m.end(), "email") for m in re.finditer(r"a\d+@b\.cc", text)] + [(len(text) - 19, len(text), "card")]
+    assert [(s.start, s.end, s.kind) for s in rows[1]] == expected and rows[2] == []
+
+
+def test_packing_takes_very_long_white_space(spark):
+    docs = spark.createDataFrame([(1, " " * 1_000_000 + "end"), (2, "x")], "doc_id long, text string")
+    pieces = packing.pack_documents(docs).groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).collect()
+    assert all(r[1] == r[2] for r in pieces) and {r.doc_id for r in pieces} == {1, 2}
+
+
+def test_repeated_passages_of_two_texts_under_one_id(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = {(1, " ".join(words[:120])), (2, " ".join(["new"] * 3 + words[:100])), (2, " ".join(words[200:] + words[20:90]))}
+    cut = repeated_passages.remove_repeats(spark.createDataFrame(sorted(texts), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in cut) == [(1, 120, 0), (2, 103, 100), (2, 170, 70)]
