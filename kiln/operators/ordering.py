@@ -17,21 +17,23 @@ from pyspark.sql import functions as F
 
 from kiln.session import checkpoint_root
 
-# Largest side table (in rows) that may be broadcast to every executor.
+# Largest side table, in rows and in bytes of its values as text, that may be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 200_000_000
 
 _LOCAL_BITS = 33
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``small`` only when it has at most ``limit`` rows.
+    """Join, broadcasting ``small`` only when it has at most ``limit`` rows and ``BROADCAST_BYTE_LIMIT`` bytes.
 
-    ``small`` should be cheap to count (an aggregate or a written table).
-    Beyond the limit an ordinary shuffle join runs instead.
+    ``small`` should be cheap to read (an aggregate or a written table).
+    Beyond the limits an ordinary shuffle join runs instead.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= limit else small
+    n_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    size = small.agg(F.count(F.lit(1)).alias("rows"), n_bytes.alias("bytes")).first()
+    side = F.broadcast(small) if size["rows"] <= limit and (size["bytes"] or 0) <= BROADCAST_BYTE_LIMIT else small
     return big.join(side, list(on), how)
 
 

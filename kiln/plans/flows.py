@@ -11,7 +11,6 @@ stands in for a trained model so the metric jobs have predictions to score.
 from __future__ import annotations
 
 import math
-import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from kiln.operators import dense, metrics, prep, summaries
 from kiln.session import checkpoint_root, fresh_folder
+from kiln.sources.csv_exports import read_exports, typed_rows, underscored
 from kiln.sources.tables import read_table
 
 SENTINELS = ("BENIGN", "SCAREWARE")
@@ -378,32 +378,43 @@ FLOW_SCHEMA = (
     "down_up_ratio double, label string"
 )
 
-# Capture headers whose normalized form differs from the column name used here.
+# Capture headers whose name in lower case, with underscores, differs from the column name used here.
 CAPTURE_ALIASES = {
     "total_length_of_fwd_packets": "total_length_fwd_packets",
     "total_length_of_bwd_packets": "total_length_bwd_packets",
 }
+CAPTURE_SCHEMA = (
+    "flow_id string, source_ip string, source_port int, destination_ip string, destination_port int, protocol int, "
+    "timestamp string, flow_duration long, total_fwd_packets int, total_backward_packets int, flow_bytes_s double, "
+    "flow_packets_s double, syn_flag_count int, down_up_ratio double, label string"
+)
 
 
-def normalize_header(header: str) -> str:
-    """``' Flow Bytes/s'`` -> ``'flow_bytes_s'``: trimmed, lower case, runs of other characters as one ``_``."""
-    name = re.sub(r"[^a-z0-9]+", "_", header.strip().lower()).strip("_")
+def capture_column(header: str) -> str:
+    """The column name used here for a header of a capture export."""
+    name = underscored(header)
     return CAPTURE_ALIASES.get(name, name)
 
 
 def read_flow_capture(spark: SparkSession, path: str) -> DataFrame:
-    """Read flow capture CSV files (header row as exported) as a flow_records table.
+    """The good lines of flow capture CSV files as a flow_records table.
 
-    Headers are matched by their normalized form, so leading spaces and
-    punctuation in the export do not matter; values are cast to the
-    flow_records types (``Infinity`` and ``NaN`` parse as such).  Columns the
-    export lacks are NULL and extra columns are ignored.
+    Columns are found by each file's own header, whatever their order; those that an export lacks are NULL,
+    and extra ones are ignored.  :func:`import_captures` also keeps the bad lines.
     """
-    raw = spark.read.option("header", True).csv(path)
-    by_name = {normalize_header(c): c for c in raw.columns}
     schema = StructType.fromDDL(FLOW_SCHEMA)
-    cols = []
-    for f in schema.fields:
-        src = F.col(f"`{by_name[f.name]}`") if f.name in by_name else F.lit(None)
-        cols.append(src.cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    rows = typed_rows(read_exports(spark, path, capture_column), schema)
+    return rows.where("reason IS NULL").select(*schema.names)
+
+
+def import_captures(spark: SparkSession, folder: str, out_path: str, schema: str = CAPTURE_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """Load a folder of capture exports once into a table under ``out_path``: its flows, and its bad lines.
+
+    Flows have ``file_name`` and the columns of ``schema``; bad lines have ``file_name, line, reason``.
+    Every line below a header is a flow, a bad line, blank, or the header again.
+    """
+    columns = StructType.fromDDL(schema)
+    rows = typed_rows(read_exports(spark, folder, capture_column), columns).withColumn("bad", F.col("reason").isNotNull())
+    rows.withColumn("line", F.when(F.col("bad"), F.col("line"))).write.partitionBy("bad").parquet(out_path)
+    written = spark.read.schema(rows.schema).parquet(out_path)
+    return written.where("NOT bad").select("file_name", *columns.names), written.where("bad").select("file_name", "line", "reason")

@@ -35,7 +35,8 @@ from kiln.session import (
     materialized,
     table_complete,
 )
-from kiln.sources.runs import check_pairing, files_with_suffix, pair_runs, read_run_csvs
+from kiln.sources.csv_exports import cell, read_exports
+from kiln.sources.runs import check_pairing, files_with_suffix, pair_runs, run_of
 from kiln.sources.tables import read_table
 
 SPEED_SUFFIX = "_decoded_wheel_speed_fl.csv"
@@ -453,20 +454,29 @@ def sensor_orphan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_pairing(sensor_run_pairing(spark, data_dir), "skip").select("run", "speed_file", "status_file")
 
 
+def csv_log_rows(spark: SparkSession, pattern: str) -> DataFrame:
+    """``file_name, time, message`` of every line of CSV logs; cells that are no number are NULL."""
+    logs = read_exports(spark, pattern)
+    number = lambda name: cell(name).try_cast("double").alias(name)
+    return logs.select("file_name", number("time"), number("message"))
+
+
 def windows_from_csv_logs(
-    spark: SparkSession, folder: str, k: int = WINDOW_K, rows_per_bucket: int = ROWS_PER_BUCKET
+    spark: SparkSession, folder: str, k: int = WINDOW_K, rows_per_bucket: int = ROWS_PER_BUCKET,
+    on_orphans: str = "fail", out_path: str | None = None,
 ) -> DataFrame:
-    """Lag windows straight from a folder of per-run CSV logs (``Time``, ``Message`` columns with a header).
+    """Lag windows straight from a folder of per-run CSV logs with columns ``Time`` and ``Message``.
 
-    Reads every ``*_decoded_wheel_speed_fl.csv`` and ``*_acc_status.csv`` file
-    in ``folder`` as one table each; the run comes from each file's name.
+    Reads every ``*_decoded_wheel_speed_fl.csv`` and ``*_acc_status.csv`` file in ``folder``; the run comes
+    from each file's name.  Runs that lack one of the two logs stop the job, unless ``on_orphans="skip"``,
+    which lists them in ``<out_path>/orphans``.  The windows are written to ``<out_path>/windows`` and read back.
     """
-    base = folder.rstrip("/")
-    speed = read_run_csvs(spark, f"{base}/*{SPEED_SUFFIX}", "Time double, Message double")
-    status = read_run_csvs(spark, f"{base}/*{STATUS_SUFFIX}", "Time double, Message int")
-    ws = speed.select("file_name", F.col("Time").alias("time"), F.col("Message").alias("message"))
-    cs = status.select("file_name", F.col("Time").alias("time"), F.col("Message").alias("message"))
-    return windows_from(ws, cs, k, rows_per_bucket)
+    base, out_path = folder.rstrip("/"), out_path or fresh_folder(spark, "csv_windows")
+    speed, status = (csv_log_rows(spark, f"{base}/*{suffix}") for suffix in (SPEED_SUFFIX, STATUS_SUFFIX))
+    runs = [logs.select("file_name", run_of("file_name").alias("run")) for logs in (speed, status)]
+    check_pairing(pair_runs(*runs), on_orphans).write.parquet(f"{out_path}/orphans")
+    windows_from(speed, status, k, rows_per_bucket).write.parquet(f"{out_path}/windows")
+    return spark.read.parquet(f"{out_path}/windows")
 
 
 def classifier_folder(
