@@ -22,10 +22,11 @@ import os
 
 import pandas as pd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import dense, metrics, prep, scoring, series, summaries
+from kiln.operators.ordering import join_small
 from kiln.session import (
     checkpoint_root,
     fresh_folder,
@@ -78,18 +79,27 @@ def sensor_run_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned_from(
-    wheel_speed: DataFrame, cruise_status: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET
+    wheel_speed: DataFrame, cruise_status: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, context: int = 0
 ) -> tuple[DataFrame, DataFrame]:
-    """Aligned readings with their time bucket, plus the per-run bucket statistics."""
+    """Aligned readings with their time bucket, plus the per-run bucket statistics.
+
+    Where runs have several buckets, ``context`` rows before each bucket come along, marked in column ``series.CONTEXT``.
+    """
     speed = speed_from(wheel_speed).select("run", "time", "speed")
     stats = series.bucket_stats(speed, ["run"], "time", rows_per_bucket)
-    joined = series.asof_join(
-        speed, status_from(cruise_status), ["run"], "time", ["status"], "held", stats=stats
-    )
-    out = joined.where(F.col("held").isNotNull()).select(
-        "run", "bucket", "time", "speed", F.col("held.status").alias("status")
-    )
-    return out, stats
+    status = status_from(cruise_status)
+    if context:
+        speed = series.with_buckets(speed.where(F.col("time").isNotNull()), stats, ["run"], "time")
+        if series.single_bucket(stats):
+            speed = speed.withColumn(series.CONTEXT, F.lit(False))
+        else:
+            # Only readings from the first status on are aligned, and so can be context.
+            first = status.groupBy("run").agg(F.min("time").alias("first_status"))
+            speed = join_small(speed, first, ["run"]).where(F.col("time") >= F.col("first_status")).drop("first_status")
+            speed = series.with_context(speed, ["run"], "bucket", ["time", "speed"], context)
+    joined = series.asof_join(speed, status, ["run"], "time", ["status"], "held", stats=stats)
+    out = joined.where(F.col("held").isNotNull()).withColumn("status", F.col("held.status"))
+    return out.select("run", "bucket", "time", "speed", "status", *([series.CONTEXT] if context else [])), stats
 
 
 def aligned_with_buckets(
@@ -115,13 +125,8 @@ def windows_from(
     wheel_speed: DataFrame, cruise_status: DataFrame, k: int = WINDOW_K, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Labelled lag windows computed from speed and status log rows (no table written)."""
-    aligned, stats = aligned_from(wheel_speed, cruise_status, rows_per_bucket)
-    carry = not series.single_bucket(stats)
-    order = [F.col("time").asc(), F.col("speed").asc_nulls_first()]
-    # Aligned rows equal in time and speed are equal in every column (the status depends on the time only).
-    win = series.lag_windows(
-        aligned, ["run"], "bucket", order, "speed", k, "features", carry=carry, partitioned=True, ties_identical=True
-    )
+    aligned, _ = aligned_from(wheel_speed, cruise_status, rows_per_bucket, context=max(k, 1))
+    win = series.lag_windows(aligned, ["run"], "bucket", ["time", "speed"], "speed", k, "features")
     return win.select("run", "time", "features", F.col("status").alias("label"))
 
 
@@ -169,6 +174,74 @@ def sensor_lag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_lag_windows(spark, data_dir, on_orphans="skip")
 
 
+def usage_by_run(aligned: DataFrame) -> DataFrame:
+    """How long and how far each run ran, and how much of that under cruise control.
+
+    ``aligned`` has ``run, bucket, time, speed, status``.  Each bucket is summed up by itself; the hold of its
+    last reading and a change of status at its edge come from the neighbouring buckets' sums, so buckets change nothing.
+    """
+    reading = aligned.groupBy("run", "bucket", "time", "speed").agg(F.first("status").alias("status"))
+    reading = reading.groupBy("run", "bucket", "time").agg(F.avg("speed").alias("speed"), F.first("status").alias("status"))
+    order = Window.partitionBy("run", "bucket").orderBy("time")
+    hold = F.coalesce(F.lead("time").over(order) - F.col("time"), F.lit(0.0))
+    turned_on = (F.col("status") == 1) & (F.lag("status").over(order) == 0)
+    steps = reading.select("*", hold.alias("hold"), turned_on.alias("turned_on"))
+    distance = F.coalesce(F.col("speed"), F.lit(0.0)) * F.col("hold")
+    on = F.col("status") == 1
+    total = lambda c, when: F.sum(F.when(when, c).otherwise(0.0))
+    parts = steps.groupBy("run", "bucket").agg(
+        F.sum("hold").alias("seconds"), F.sum(distance).alias("distance"),
+        total(F.col("hold"), on).alias("seconds_on"), total(distance, on).alias("distance_on"),
+        F.count_if("turned_on").alias("engagements"),
+        F.min(F.struct("time", "status")).alias("first"), F.max(F.struct("time", "status", "speed")).alias("last"),
+    )
+    across = Window.partitionBy("run").orderBy("bucket")
+    gap = F.coalesce(F.lead("first.time").over(across) - F.col("last.time"), F.lit(0.0))
+    begins_on = (F.col("first.status") == 1) & (F.coalesce(F.lag("last.status").over(across), F.lit(0)) == 0)
+    edges = parts.select("*", gap.alias("gap"), begins_on.cast("long").alias("begins_on"))
+    far = F.coalesce(F.col("last.speed"), F.lit(0.0)) * F.col("gap")
+    late_on = F.col("last.status") == 1
+    return edges.groupBy("run").agg(
+        F.sum(F.col("seconds") + F.col("gap")).alias("seconds"),
+        F.sum(F.col("distance") + far).alias("distance_m"),
+        F.sum(F.col("seconds_on") + F.when(late_on, F.col("gap")).otherwise(0.0)).alias("seconds_on"),
+        F.sum(F.col("distance_on") + F.when(late_on, far).otherwise(0.0)).alias("distance_on_m"),
+        F.sum(F.col("engagements") + F.col("begins_on")).alias("engagements"),
+    )
+
+
+def cruise_usage_report(spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Seconds, metres and engagements of cruise control per drive, beside its whole time and distance."""
+    return usage_by_run(aligned_with_buckets(spark, data_dir, rows_per_bucket)[0])
+
+
+def smoothness_by_run(aligned: DataFrame) -> DataFrame:
+    """Speed changes from second to second of each run, apart for cruise control on and off.
+
+    Each second is sent to its own place and to the next one's, where the two meet; so no run is sorted in one task.
+    """
+    rows = aligned.where(F.col("speed").isNotNull()).select("run", "time", "speed", "status").distinct()
+    seconds = rows.groupBy("run", F.floor("time").alias("second")).agg(
+        F.avg("speed").alias("speed"), F.max_by("status", "time").alias("status")
+    )
+    to = F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead")
+    sent = seconds.select("run", "second", "speed", "status", to)
+    own, before = F.col("ahead") == 0, F.col("ahead") == 1
+    pairs = sent.groupBy("run", (F.col("second") + F.col("ahead")).alias("second")).agg(
+        F.max(F.when(own, F.col("speed"))).alias("speed"), F.max(F.when(own, F.col("status"))).alias("status"),
+        F.max(F.when(before, F.col("speed"))).alias("previous"),
+    )
+    change = F.col("speed") - F.col("previous")
+    return pairs.where(change.isNotNull()).groupBy("run", "status").agg(
+        F.count(F.lit(1)).alias("seconds"), F.avg("speed").alias("mean_speed"), F.sqrt(F.avg(change * change)).alias("rms_accel")
+    )
+
+
+def cruise_smoothness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How smoothly each drive ran with and without cruise control."""
+    return smoothness_by_run(sensor_aligned_readings(spark, data_dir))
+
+
 def wheel_acceleration(
     spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
@@ -179,11 +252,7 @@ def wheel_acceleration(
     stats = series.bucket_stats(ws, ["file_name"], "time", rows_per_bucket)
     carry = not series.single_bucket(stats)
     b = series.with_buckets(ws, stats, ["file_name"], "time")
-    order = [F.col("time").asc(), F.col("message").asc_nulls_first()]
-    # Rows equal in time and message are equal in every column used here.
-    out = series.discrete_derivative(
-        b, ["file_name"], "bucket", "time", "v", order, "accel", carry=carry, ties_identical=True
-    )
+    out = series.discrete_derivative(b, ["file_name"], "bucket", "time", "v", ["time", "message"], "accel", carry=carry)
     return out.select("file_name", "time", "accel")
 
 
@@ -448,6 +517,25 @@ FROM (SELECT file_name, time, message * 1000.0 / 3600.0 AS v,
 WHERE rn > 1
 """
 
+CRUISE_USAGE_SQL = f"""
+WITH a AS ({ALIGNED_READINGS_SQL}),
+r AS (SELECT run, time, avg(DISTINCT speed) AS speed, any_value(status) AS status FROM a GROUP BY run, time),
+h AS (SELECT *, coalesce(lead(time) OVER o - time, 0) AS hold, coalesce(lag(status) OVER o, 0) AS before
+      FROM r WINDOW o AS (PARTITION BY run ORDER BY time))
+SELECT run, sum(hold) AS seconds, coalesce(sum(speed * hold), 0) AS distance_m,
+       coalesce(sum(hold) FILTER (status = 1), 0) AS seconds_on,
+       coalesce(sum(speed * hold) FILTER (status = 1), 0) AS distance_on_m,
+       count(*) FILTER (status = 1 AND before = 0) AS engagements
+FROM h GROUP BY run
+"""
+
+CRUISE_SMOOTHNESS_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM ({ALIGNED_READINGS_SQL}) WHERE speed IS NOT NULL),
+s AS (SELECT run, CAST(floor(time) AS BIGINT) AS second, avg(speed) AS speed, max_by(status, time) AS status FROM a GROUP BY 1, 2),
+d AS (SELECT s.*, s.speed - p.speed AS accel FROM s JOIN s p ON s.run = p.run AND s.second = p.second + 1)
+SELECT run, status, count(*) AS seconds, avg(speed) AS mean_speed, sqrt(avg(accel * accel)) AS rms_accel FROM d GROUP BY run, status
+"""
+
 
 def sensor_orphan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that have a front-left speed file or a status file but not both (the pairing's side output)."""

@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from compare import same_rows
 from kiln.operators import matrix, series
 from kiln.plans import sensor
 
@@ -26,6 +27,19 @@ def test_asof_and_windows_shuffle_the_logs_once(spark, small_dir):
     assert not any("Exchange hashpartitioning" in line for line in speed_path)
 
 
+def test_windows_of_long_runs_shuffle_the_logs_once(spark, small_dir):
+    plan = _plan(sensor.build_lag_windows(spark, small_dir, rows_per_bucket=100))
+    assert plan.count("REPARTITION_BY_COL") == 1
+    # Context rows are limited to the last ones of each bucket before they move.
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_usage_is_the_same_for_any_bucket_size(spark, small_dir):
+    base = sensor.cruise_usage_report(spark, small_dir).collect()
+    ok, msg = same_rows(sensor.cruise_usage_report(spark, small_dir, rows_per_bucket=23).collect(), base)
+    assert base and ok, msg
+
+
 def test_expression_operators_have_no_python_stage(spark, small_dir):
     m = spark.read.parquet(f"{small_dir}/matrices.parquet")
     for df in (matrix.row_scale(m, 1, 5.0), sensor.sensor_aligned_readings(spark, small_dir)):

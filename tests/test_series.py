@@ -46,7 +46,7 @@ def _windows(spark, values, k, rpb, carry=True):
     stats = series.bucket_stats(df, ["run"], "time", rpb)
     b = series.with_buckets(df, stats, ["run"], "time")
     out = series.lag_windows(b, ["run"], "bucket", ["time"], "v", k, "f", carry=carry)
-    return sorted((r["time"], tuple(r["f"])) for r in out.collect())
+    return sorted(((r["time"], tuple(r["f"])) for r in out.collect()), key=str)
 
 
 def test_lag_windows_complete_only_and_newest_first(spark):
@@ -86,3 +86,18 @@ def test_derivative_equal_times_is_null(spark):
     b = series.with_buckets(df, stats, ["f"], "time")
     out = series.discrete_derivative(b, ["f"], "bucket", "time", "v", ["time"], "d", carry=False)
     assert sorted((r["time"], r["d"]) for r in out.collect()) == [(1.0, None), (2.0, 2.0)]
+
+
+def test_buckets_of_a_bursty_series_have_equal_sizes(spark):
+    # Made-up times: nine tenths of 20,000 rows fall into one of a thousand seconds.
+    times = spark.range(20_000).selectExpr("'r' AS run", "IF(id % 10 = 0, id / 20, 500 + id / 20000) AS time")
+    stats = series.bucket_stats(times, ["run"], "time", 1000)
+    sizes = [r["count"] for r in series.with_buckets(times, stats, ["run"], "time").groupBy("bucket").count().collect()]
+    assert sum(sizes) == 20_000 and len(sizes) >= 15 and max(sizes) <= 2000
+
+
+def test_tied_rows_give_the_same_windows_in_any_bucket(spark):
+    vals = [(t // 3, float(t % 2)) for t in range(60)] + [(5, None), (5, None)]
+    base = _windows(spark, vals, 4, 1000, carry=False)
+    for rpb in (2, 5, 9):
+        assert _windows(spark, vals, 4, rpb) == base
