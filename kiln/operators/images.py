@@ -11,26 +11,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, StringType, StructField, StructType
 
 from kiln.functions import imaging
 from kiln.functions.png import encode_png
+from kiln.sources.files import write_files
 
 
 def _rgb(pixels: bytes, h: int, w: int) -> np.ndarray:
@@ -159,18 +149,6 @@ def augment(
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9._-]+")
 
-MANIFEST = StructType(
-    [
-        StructField("archive", StringType()),
-        StructField("member_name", StringType()),
-        StructField("path", StringType()),
-        StructField("height", IntegerType()),
-        StructField("width", IntegerType()),
-        StructField("n_bytes", LongType()),
-    ]
-)
-
-
 def png_file_name(archive: str, member: str) -> str:
     """A distinct, file-system-safe file name for one archive member."""
     digest = hashlib.sha1(f"{archive}\x00{member}".encode("utf-8")).hexdigest()[:16]
@@ -178,30 +156,14 @@ def png_file_name(archive: str, member: str) -> str:
     return f"{digest}_{base}.png"
 
 
-def write_png_files(df: DataFrame, folder: str) -> DataFrame:
-    """Write each image as a PNG file under ``folder``; return the manifest of written files.
+@F.pandas_udf(StructType().add("name", StringType()).add("content", BinaryType()))
+def _png_file(archive: pd.Series, member: pd.Series, height: pd.Series, width: pd.Series, pixels: pd.Series) -> pd.DataFrame:
+    names = [png_file_name(a, m) for a, m in zip(archive, member)]
+    return pd.DataFrame({"name": names, "content": [encode_png(_rgb(p, h, w)) for p, h, w in zip(pixels, height, width)]})
 
-    Files are written by the executors, so ``folder`` must be a file system
-    path that every executor sees at the same place (a shared mount).  Each
-    file is written under a temporary name and renamed, so a retried task
-    leaves exactly one complete file.
-    """
-    os.makedirs(folder, exist_ok=True)
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for archive, member, h, w, px in zip(
-                pdf["archive"], pdf["member_name"], pdf["height"], pdf["width"], pdf["pixels"]
-            ):
-                data = encode_png(_rgb(px, h, w))
-                path = os.path.join(folder, png_file_name(archive, member))
-                tmp = f"{path}.{os.getpid()}.tmp"
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, path)
-                rows.append((archive, member, path, int(h), int(w), len(data)))
-            yield pd.DataFrame(rows, columns=MANIFEST.fieldNames())
-
-    src = df.select("archive", "member_name", "height", "width", "pixels")
-    return src.mapInPandas(write, MANIFEST)
+
+def write_png_files(df: DataFrame, folder: str) -> DataFrame:
+    """Write each image as a PNG file under ``folder``, a path or URI that every executor reaches; return the manifest."""
+    columns = ["archive", "member_name", "height", "width"]
+    files = df.select(*columns, _png_file(*columns, "pixels").alias("file")).select(*columns, "file.*")
+    return write_files(files, folder).select("archive", "member_name", "path", "height", "width", "n_bytes")

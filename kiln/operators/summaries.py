@@ -7,13 +7,13 @@ second aggregation with map-side partial counts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.ordering import join_small
+from kiln.session import checkpoint_root
 
 
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
@@ -24,115 +24,43 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total)
 
 
-MEDIAN_SKETCH_ACCURACY = 10_000
-MEDIAN_GRID = 1000
-MEDIAN_CAP = 1_000_000
+def exact_quantiles(df: DataFrame, value: str, group: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group, one column per name in ``probs``, interpolated linearly at position ``p (n - 1)``.
 
-
-def exact_quantile(
-    df: DataFrame, value: str, group: Sequence[str] = (), p: float = 0.5, cap: int = MEDIAN_CAP, out_col: str = "q"
-) -> DataFrame:
-    """Exact ``p`` quantile per group with linear interpolation at position ``p (n - 1)``, at most ``cap`` values per task.
-
-    Each group keeps a bracket ``[lo, hi]`` known to contain the two ranks
-    around position ``p (n - 1)``, starting unbounded.  While more than
-    ``cap`` values of a group lie inside, one pass takes 1001 sketch
-    quantiles of the values inside and the next narrows the bracket to the
-    grid cell around the target ranks (widened by one cell for the sketch's
-    rank error), counting the values left below it; each round keeps about
-    1/450 of the values.  Finally the few values inside are sorted and the
-    two ranks read off.  ``df`` must hold no NULL or NaN ``value``.
-    """
-    if not 0.0 <= p <= 1.0:
-        raise ValueError("p must lie in [0, 1]")
-    spark = df.sparkSession
-    keys = list(group) if group else ["_kiln_g"]
-    key_cols = [F.col(k) for k in group] if group else [F.lit(0).alias("_kiln_g")]
-    base = df.select(*key_cols, F.col(value).cast("double").alias("_v"))
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()
-    # Per group: n, lo, hi, values below lo, values inside [lo, hi].
-    state = {tuple(r[k] for k in keys): [r["_n"], None, None, 0, r["_n"]] for r in counts}
-    key_schema = ", ".join(f"`{k}` {base.schema[k].dataType.simpleString()}" for k in keys)
-    grid = F.array(*[F.lit(i / MEDIAN_GRID) for i in range(MEDIAN_GRID + 1)])
-
-    def ranks(n: int) -> tuple[int, int, float]:
-        pos = p * (n - 1)
-        return math.floor(pos), math.ceil(pos), pos - math.floor(pos)
-
-    def bracket_frame(rows):
-        return spark.createDataFrame([(*k, v[1], v[2]) for k, v in rows.items()], f"{key_schema}, _lo double, _hi double")
-
-    def inside(j):
-        lo_ok = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
-        hi_ok = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
-        return j.where(lo_ok & hi_ok)
-
-    for _ in range(16):
-        big = {k: v for k, v in state.items() if v[4] > cap}
-        if not big:
-            break
-        sel = inside(join_small(base, bracket_frame(big), keys))
-        qs = sel.groupBy(*keys).agg(F.percentile_approx("_v", grid, MEDIAN_SKETCH_ACCURACY).alias("_q")).collect()
-        for r in qs:
-            k = tuple(r[c] for c in keys)
-            n, lo, hi, below, cnt = state[k]
-            r1, r2, _ = ranks(n)
-            i_lo = math.floor((r1 - below) / cnt * MEDIAN_GRID) - 1
-            i_hi = math.ceil((r2 - below) / cnt * MEDIAN_GRID) + 1
-            state[k] = [n, r["_q"][i_lo] if i_lo > 0 else lo, r["_q"][i_hi] if i_hi < MEDIAN_GRID else hi, below, cnt]
-        sel = join_small(base, bracket_frame({k: state[k] for k in big}), keys)
-        lo_ok = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
-        hi_ok = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
-        cnts = sel.groupBy(*keys).agg(
-            F.count(F.when(~lo_ok, F.lit(1))).alias("_below"), F.count(F.when(lo_ok & hi_ok, F.lit(1))).alias("_in")
-        ).collect()
-        for r in cnts:
-            k = tuple(r[c] for c in keys)
-            state[k][3], state[k][4] = r["_below"], r["_in"]
-    final = inside(join_small(base, bracket_frame(state), keys))
-    picked = final.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_w"))
-    rank_rows = []
-    for k, v in state.items():
-        r1, r2, frac = ranks(v[0])
-        rank_rows.append((*k, r1 - v[3] + 1, r2 - v[3] + 1, float(frac)))
-    rk = spark.createDataFrame(rank_rows, f"{key_schema}, _k1 long, _k2 long, _f double")
-    out = picked.join(rk, keys)
-    a = F.element_at("_w", F.col("_k1").cast("int"))
-    b = F.element_at("_w", F.col("_k2").cast("int"))
-    return out.select(*[k for k in group], (a + F.col("_f") * (b - a)).alias(out_col))
-
-
-def exact_quantiles(
-    df: DataFrame, value: str, group: Sequence[str], probs: dict[str, float], cap: int = MEDIAN_CAP
-) -> DataFrame:
-    """Several exact quantiles per group, one column per name in ``probs``.
-
-    When every group has at most ``cap`` values, one pass sorts each group's
-    values and reads all positions; otherwise each quantile narrows its own
-    bracket with :func:`exact_quantile`.
+    Equal values are counted before anything moves, so a value that fills a third of the table is one row per task.
+    The distinct values are sorted over ranges; a range's running totals, on top of the totals of the ranges
+    before it, tell which values hold the wanted ranks.  So no group is gathered in one task.
+    NULL and NaN values are left out.
     """
-    keys = list(group)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    if (sizes.agg(F.max("_n")).first()[0] or 0) <= cap:
-        w = df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.col(value).cast("double"))).alias("_w"))
-        cols = []
-        for name, p in probs.items():
-            pos = F.lit(float(p)) * (F.size("_w") - 1)
-            lo = F.floor(pos).cast("int")
-            a = F.element_at("_w", lo + 1)
-            b = F.element_at("_w", F.ceil(pos).cast("int") + 1)
-            cols.append((a + (pos - lo) * (b - a)).alias(name))
-        return w.select(*keys, *cols)
-    out = None
-    for name, p in probs.items():
-        q = exact_quantile(df, value, keys, p, cap, name)
-        out = q if out is None else out.join(q, keys)
-    return out
-
-
-def exact_medians(df: DataFrame, value: str, group: Sequence[str] = (), cap: int = MEDIAN_CAP) -> DataFrame:
-    """Exact median per group (middle value, or mean of the two middle ones); see :func:`exact_quantile`."""
-    return exact_quantile(df, value, group, 0.5, cap, "median")
+    if not all(0.0 <= p <= 1.0 for p in probs.values()):
+        raise ValueError("quantiles must lie in [0, 1]")
+    checkpoint_root(df.sparkSession)
+    v = F.col(value).cast("double")
+    key = F.struct(*[F.col(c) for c in group], F.lit(0)).alias("key")
+    counts = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(key, v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    # Written once, as ranges may be cut elsewhere when they are computed again.
+    ranges = counts.repartitionByRange("key", "v").select("*", F.spark_partition_id().alias("range")).checkpoint()
+    sums = ranges.groupBy("key", "range").agg(F.sum("n").alias("in_range"))
+    by_key = Window.partitionBy("key")
+    before = F.sum("in_range").over(by_key.orderBy("range")) - F.col("in_range")
+    sums = sums.select("key", "range", before.alias("before"), F.sum("in_range").over(by_key).alias("total")).persist()
+    upto = F.sum("n").over(Window.partitionBy("key", "range").orderBy("v"))
+    placed = join_small(ranges.withColumn("upto", upto), sums, ["key", "range"]).withColumn("upto", F.col("upto") + F.col("before"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")), F.col("v")))
+
+    position = {name: F.lit(float(p)) * (F.col("total") - 1) for name, p in probs.items()}
+    ranks = [at(end(pos)).alias(f"{name}_{side}") for name, pos in position.items() for side, end in (("low", F.floor), ("high", F.ceil))]
+    found = placed.groupBy("key", "total").agg(*ranks)
+    share = {name: pos - F.floor(pos) for name, pos in position.items()}
+    between = [(F.col(f"{n}_low") + share[n] * (F.col(f"{n}_high") - F.col(f"{n}_low"))).alias(n) for n in probs]
+    return found.select(*[F.col(f"key.{c}").alias(c) for c in group], *between)
+
+
+def exact_medians(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
+    """Exact median per group (middle value, or mean of the two middle ones); see :func:`exact_quantiles`."""
+    return exact_quantiles(df, value, group, {"median": 0.5})
 
 
 def equal_width_bin(v: Column, lo: float, hi: float, bins: int) -> Column:

@@ -112,6 +112,18 @@ def image_resize_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     return crops(spark, data_dir, CROP)
 
 
+def photo_archive_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """64 x 64 RGB faces from the archives of JPEG and PNG photos, with each photo's own height and width."""
+    photos = src.archive_decoded(spark, data_dir, "photo_members")
+    face = img.resize_crop(F.col("pixels"), F.col("height"), F.col("width"), CROP, CROP)
+    return photos.select("archive", "member_name", "height", "width", face.alias("pixels"))
+
+
+def photo_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of the photo archives that are not photos or failed to decode, with the reason."""
+    return src.archive_quarantine(spark, data_dir, "photo_members")
+
+
 def image_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every decoded archive image as a PNG file; return the manifest of written files.
 

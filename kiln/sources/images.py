@@ -10,10 +10,15 @@ session's checkpoint folder and reused by every later job on the same input.
 from __future__ import annotations
 
 import os
+import struct
+import zipfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,12 +32,17 @@ from pyspark.sql.types import (
 
 from kiln.functions.png import ImageDecodeError, decode_png, sniff_format
 from kiln.operators import ordering
-from kiln.session import input_signature, materialized
+from kiln.session import fresh_folder, input_signature, materialized, ship_library
+from kiln.sources.files import write_files
 from kiln.sources.tables import read_table
 
 # Member names treated as images, compared in lower case.
 IMAGE_EXTENSIONS = (".jpg", ".jpeg", ".png")
 
+# The reason that :func:`decode_bytes` gives for JPEG files, which :func:`decode_jpegs` decodes.
+JPEG = "JPEG file"
+JPEG_START = b"\xff\xd8\xff"
+
 DECODED_FIELDS = [
     StructField("ok", BooleanType()),
     StructField("reason", StringType()),
@@ -49,7 +59,7 @@ def decode_bytes(data: bytes | None) -> tuple[bool, str | None, int | None, int
         return False, "empty file", None, None, None
     kind = sniff_format(data)
     if kind == "jpeg":
-        return False, "JPEG files are not decoded by this library", None, None, None
+        return False, JPEG, None, None, None
     try:
         rgb = decode_png(bytes(data))
     except ImageDecodeError as exc:
@@ -109,26 +119,69 @@ def decode_archive_members(members: DataFrame, partitions: int) -> DataFrame:
     return s.mapInPandas(_decode_sorted_members, ARCHIVE_DECODED)
 
 
+@F.pandas_udf(BinaryType())
+def _rgb_bytes(data: pd.Series, channels: pd.Series) -> pd.Series:
+    """Pixels with 1, 3 or 4 channels, blue first, as RGB; gray goes to all three, alpha is dropped."""
+    pixels = (np.frombuffer(d, np.uint8).reshape(-1, c) for d, c in zip(data, channels))
+    return pd.Series([(np.repeat(p, 3, axis=1) if p.shape[1] == 1 else p[:, 2::-1]).tobytes() for p in pixels])
+
+
+def decode_jpegs(images: DataFrame) -> DataFrame:
+    """Decode JPEG files in column ``content`` with Spark's image source; the other columns tell images apart and stay.
+
+    The files are written to the shared checkpoint folder, as that source reads files.  Equal rows give one image.
+    """
+    spark = images.sparkSession
+    folder = fresh_folder(spark, "jpegs")
+    keys = [c for c in images.columns if c != "content"]
+    name = F.concat(F.sha2(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), 256), F.lit(".jpg"))
+    written = write_files(images.select(*keys, name.alias("name"), "content"), f"{folder}/files")
+    written.write.parquet(f"{folder}/names")
+    names = spark.read.parquet(f"{folder}/names").select(*keys, "name").dropDuplicates(["name"])
+    found = spark.read.format("image").option("dropInvalid", False).load(f"{folder}/files").select("image.*")
+    ok = F.col("height") > 0
+    value = lambda c: F.when(ok, c)
+    decoded = found.select(
+        F.element_at(F.split("origin", "/"), -1).alias("name"), ok.alias("ok"), F.when(~ok, F.lit("damaged JPEG file")).alias("reason"),
+        value(F.col("height")).alias("height"), value(F.col("width")).alias("width"),
+        value(_rgb_bytes("data", F.greatest("nChannels", F.lit(1)))).alias("pixels"),
+    )
+    return ordering.join_small(decoded, names, ["name"]).drop("name")
+
+
+def _with_jpegs(spark: SparkSession, first: DataFrame, images: DataFrame, path: str) -> DataFrame:
+    """Write ``first``, the decoded images, to ``path``, then add those of ``images`` that it left out as JPEG files."""
+    first.write.mode("overwrite").parquet(path)
+    decoded = spark.read.parquet(path)
+    left_out = F.coalesce(F.col("reason"), F.lit("")) == JPEG
+    if not decoded.where(left_out).isEmpty():
+        jpegs = decode_jpegs(images.where(F.substring("content", 1, len(JPEG_START)) == F.lit(JPEG_START)))
+        jpegs.select(*decoded.columns).write.mode("append").parquet(path)
+    return spark.read.schema(decoded.schema).parquet(path).where(~left_out)
+
+
 def scan_archive(spark: SparkSession, members: DataFrame, path: str) -> None:
     """Write the decoded members of ``members`` to ``path/decoded`` and the rejects to ``path/quarantine``."""
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    decode_archive_members(members, parts).write.mode("overwrite").parquet(f"{path}/decoded")
-    dec = spark.read.parquet(f"{path}/decoded")
+    named = F.lower("member_name").rlike(r"\.(jpg|jpeg|png)$")
+    dec = _with_jpegs(
+        spark, decode_archive_members(members, parts), members.select("archive", "member_name", "content").where(named), f"{path}/decoded"
+    )
     dec.where(~F.col("ok")).select("archive", "member_name", "reason").write.mode("overwrite").parquet(
         f"{path}/quarantine"
     )
 
 
-def archive_folder(spark: SparkSession, data_dir: str) -> str:
+def archive_folder(spark: SparkSession, data_dir: str, table: str = "archive_members") -> str:
     """Folder holding the decoded archive table for ``data_dir`` (written on first use)."""
-    members = read_table(spark, data_dir, "archive_members")
-    key = (os.path.abspath(data_dir), input_signature(spark, members))
+    members = read_table(spark, data_dir, table)
+    key = (os.path.abspath(data_dir), table, input_signature(spark, members))
     return materialized(spark, "archive_scan", key, lambda p: scan_archive(spark, members, p))
 
 
-def archive_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_decoded(spark: SparkSession, data_dir: str, table: str = "archive_members") -> DataFrame:
     """Decoded archive images without positions: archive, member_name, height, width, pixels."""
-    dec = spark.read.parquet(f"{archive_folder(spark, data_dir)}/decoded").where(F.col("ok"))
+    dec = spark.read.parquet(f"{archive_folder(spark, data_dir, table)}/decoded").where(F.col("ok"))
     return dec.select("archive", "member_name", "height", "width", "pixels")
 
 
@@ -147,16 +200,16 @@ def archive_images(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_quarantine(spark: SparkSession, data_dir: str, table: str = "archive_members") -> DataFrame:
     """Members that were not decoded: archive, member_name, reason."""
-    return spark.read.parquet(f"{archive_folder(spark, data_dir)}/quarantine")
+    return spark.read.parquet(f"{archive_folder(spark, data_dir, table)}/quarantine")
 
 
 def scan_labelled(spark: SparkSession, images: DataFrame, path: str) -> None:
     """Write decoded labelled images to ``path/decoded`` and rejects to ``path/quarantine``."""
     dec = images.select("image_id", "split", "label", decode_image(F.col("image")).alias("d"))
-    dec.select("image_id", "split", "label", "d.*").write.mode("overwrite").parquet(f"{path}/decoded")
-    back = spark.read.parquet(f"{path}/decoded")
+    files = images.select("image_id", "split", "label", F.col("image").alias("content"))
+    back = _with_jpegs(spark, dec.select("image_id", "split", "label", "d.*"), files, f"{path}/decoded")
     back.where(~F.col("ok")).select("image_id", "split", "label", "reason").write.mode("overwrite").parquet(
         f"{path}/quarantine"
     )
@@ -188,34 +241,55 @@ MEMBER_SCHEMA = StructType(
 )
 
 
-def _expand_zips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import io
-    import os
-    import zipfile
+ZIP_MEMBERS = "archive string, path string, member_name string, is_folder boolean, position long, packed_bytes long, method int"
+RANGE_BYTES = 128 << 20
 
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = os.path.basename(path)
+
+def _list_zips(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The directory of each zip file; it lies at the file's end and is read alone."""
+    for frame in frames:
+        for path in frame["path"]:
+            archive = path.rsplit("/", 1)[-1]
+            filesystem, inner = fs.FileSystem.from_uri(path)
             rows = []
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        data = b"" if info.is_dir() else zf.read(info)
-                        rows.append((name, info.filename, data))
-            except zipfile.BadZipFile:
-                rows.append((name, "", b""))
-            if rows:
-                yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())
-
-
-def read_zip_members(spark: SparkSession, pattern: str) -> DataFrame:
+            with filesystem.open_input_file(inner) as file:
+                try:
+                    for m in zipfile.ZipFile(file).infolist():
+                        rows.append((archive, path, m.filename, m.is_dir(), m.header_offset, m.compress_size, m.compress_type))
+                except (zipfile.BadZipFile, pa.ArrowInvalid):
+                    rows.append((archive, path, "", False, -1, 0, 0))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in ZIP_MEMBERS.split(", ")])
+
+
+def _read_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The content of each listed member, read from its own place in the file."""
+    for frame in frames:
+        for path, members in frame.groupby("path", sort=False):
+            filesystem, inner = fs.FileSystem.from_uri(path)
+            with filesystem.open_input_file(inner) as file:
+                for m in members.itertuples(index=False):
+                    content = b"" if m.is_folder or m.position < 0 else member_content(file, m.position, m.packed_bytes, m.method)
+                    yield pd.DataFrame([(m.archive, m.member_name, content)], columns=MEMBER_SCHEMA.fieldNames())
+
+
+def member_content(file, position: int, packed_bytes: int, method: int) -> bytes:
+    """Unpack one member: after 30 bytes of header, with two lengths at its end, come name, extra field and data."""
+    name_length, extra_length = struct.unpack("<26x2H", file.read_at(30, position))
+    data = file.read_at(packed_bytes, position + 30 + name_length + extra_length)
+    return data if method == zipfile.ZIP_STORED else zlib.decompress(data, wbits=-15)
+
+
+def read_zip_members(spark: SparkSession, pattern: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Members of every zip file matching ``pattern`` as (archive, member_name, content) rows.
 
-    Each zip is read whole by one task (the ``binaryFile`` source holds a
-    file in one value, so a zip must stay under 2 GB); its members become
-    rows in archive order, directories with empty content.  A file that is
+    Only the directories of the files are read first; then tasks share the members by ranges of about
+    ``range_bytes``, so one large zip file is read by many tasks.  Directory entries have empty content.  A file that is
     not a zip gives one row with an empty member name, which the decoder
     quarantines.  The result has the layout of the ``archive_members`` table.
     """
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    return files.mapInPandas(_expand_zips, MEMBER_SCHEMA)
+    ship_library(spark)
+    paths = spark.read.format("binaryFile").load(pattern).select(F.col("_metadata.file_path").alias("path"))
+    listed = paths.mapInPandas(_list_zips, ZIP_MEMBERS).persist()
+    total = listed.agg(F.sum("packed_bytes")).first()[0] or 0
+    ranges = listed.repartitionByRange(-(-total // range_bytes) or 1, "path", "position").sortWithinPartitions("path", "position")
+    return ranges.mapInPandas(_read_members, MEMBER_SCHEMA)

@@ -184,19 +184,19 @@ def test_flow_classifier_run_quality(spark, medium_dir, scratch):
     assert spark.read.parquet(f"{scratch}/flow_runs").count() >= 1
 
 
-@pytest.mark.parametrize("cap", [1_000_000, 50])
-def test_exact_median_matches_numpy(spark, cap):
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_exact_median_matches_numpy(spark, partitions):
     from kiln.operators.summaries import exact_medians
 
     rng = np.random.default_rng(9)
     rows = [("a", float(v)) for v in rng.normal(size=3001)] + [("b", float(v)) for v in rng.integers(0, 5, 2000)]
     rows += [("c", 7.0)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
-    got = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"], cap=cap).collect()}
+    df = spark.createDataFrame(rows, "g string, v double").repartition(partitions)
+    got = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"]).collect()}
     for g in ("a", "b", "c"):
         want = float(np.median([v for k, v in rows if k == g]))
         assert abs(got[g] - want) < 1e-12
-    whole = exact_medians(df, "v", [], cap=cap).first()["median"]
+    whole = exact_medians(df, "v", []).first()["median"]
     assert abs(whole - float(np.median([v for _, v in rows]))) < 1e-12
 
 
@@ -209,26 +209,25 @@ def test_window_table_is_reused_after_a_restart(spark, small_dir):
     assert again.exceptAll(sensor.build_lag_windows(spark, small_dir)).count() == 0
 
 
-@pytest.mark.parametrize("cap", [1_000_000, 40])
-def test_exact_quantiles_match_numpy(spark, cap):
-    from kiln.operators.summaries import exact_quantile
+@pytest.mark.parametrize("partitions", [3, 40])
+def test_exact_quantiles_match_numpy(spark, partitions):
+    from kiln.operators.summaries import exact_quantiles
 
     rng = np.random.default_rng(11)
     vals = [float(v) for v in rng.normal(size=2501)] + [float(v) for v in rng.integers(0, 4, 700)]
-    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double").repartition(3)
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double").repartition(partitions)
     for p in (0.0, 0.25, 0.5, 0.75, 1.0):
-        got = exact_quantile(df, "v", ["g"], p, cap=cap).first()["q"]
+        got = exact_quantiles(df, "v", ["g"], {"q": p}).first()["q"]
         assert abs(got - float(np.quantile(vals, p))) < 1e-12
 
 
-@pytest.mark.parametrize("cap", [1_000_000, 30])
-def test_exact_quantiles_both_paths(spark, cap):
+def test_exact_quantiles_of_several_groups(spark):
     from kiln.operators.summaries import exact_quantiles
 
     rng = np.random.default_rng(12)
     rows = [("a", float(v)) for v in rng.normal(size=801)] + [("b", float(v)) for v in rng.integers(0, 9, 300)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, "v", ["g"], {"q1": 0.25, "q3": 0.75}, cap=cap).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", ["g"], {"q1": 0.25, "q3": 0.75}).collect()}
     for g in ("a", "b"):
         vals = [v for k, v in rows if k == g]
         assert abs(got[g]["q1"] - np.quantile(vals, 0.25)) < 1e-12 and abs(got[g]["q3"] - np.quantile(vals, 0.75)) < 1e-12

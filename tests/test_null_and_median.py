@@ -18,6 +18,17 @@ def test_exact_median_of_a_repeated_value(spark):
     assert sum(r.n for r in rows) == 57 and {r.median for r in rows} == {2.0}
 
 
+def test_exact_quantiles_of_skewed_groups(spark):
+    rng = np.random.default_rng(4)
+    groups = {"even": rng.normal(size=5000), "one value": np.repeat([3.0, 8.0, 9.0], [4000, 10, 1]), None: rng.integers(0, 9, 77).astype(float)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("even", None), ("even", float("nan")), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    found = summaries.exact_quantiles(df, "v", ["g"], {"a": 0.0, "b": 0.25, "c": 0.9, "d": 1.0}).collect()
+    assert {r.g for r in found} == set(groups)
+    for r in found:
+        assert np.allclose(r[1:], np.quantile(groups[r.g], [0.0, 0.25, 0.9, 1.0]), atol=1e-12)
+
+
 def test_speed_histogram_with_exact_median(spark, small_dir):
     speeds = [r.message for r in spark.read.parquet(f"{small_dir}/wheel_speed.parquet").where("message IS NOT NULL").collect()]
     rows = sensor.speed_histogram_summary_exact(spark, small_dir).collect()
