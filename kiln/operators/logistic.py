@@ -77,6 +77,8 @@ def fit_newton(
         beta = beta + step
         if np.max(np.abs(step)) < tol:
             break
+    else:
+        raise ArithmeticError(f"no maximum found in {max_iter} steps; the features may tell the classes apart without error")
     coef = beta[1:] / sd
     intercept = beta[0] - float(np.sum(coef * mu))
     return float(intercept), [float(c) for c in coef], it

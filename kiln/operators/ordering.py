@@ -67,3 +67,22 @@ def rank_within(
     out = join_small(s.withColumn("_kiln_pid", pid), firsts, ["_kiln_pid", *by])
     rank = F.col("_kiln_mid") - F.col("_kiln_first") + F.col("_kiln_off") + F.lit(1)
     return out.withColumn(out_col, rank.cast("long")).drop("_kiln_mid", "_kiln_pid", "_kiln_first", "_kiln_off")
+
+
+def running_totals(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Add ``upto``, the sum of ``value`` up to each row within its ``key``, and ``total``, the sum over the key.
+
+    Rows are sorted over ranges, and a range's own running sums are raised by the sums of the ranges before it,
+    so a large key spans many tasks.  Rows must differ in ``key`` and ``order``, which must not be NULL.
+    """
+    checkpoint_root(df.sparkSession)
+    # Written once, as ranges may be cut elsewhere when they are computed again.
+    ranges = df.repartitionByRange(key, order).select("*", F.spark_partition_id().alias("_kiln_range")).checkpoint()
+    sums = ranges.groupBy(key, "_kiln_range").agg(F.sum(value).alias("_kiln_sum"))
+    by_key = Window.partitionBy(key)
+    before = F.sum("_kiln_sum").over(by_key.orderBy("_kiln_range")) - F.col("_kiln_sum")
+    total = F.sum("_kiln_sum").over(by_key)
+    sums = sums.select(key, "_kiln_range", before.alias("_kiln_before"), total.alias("total")).persist()
+    own = F.sum(value).over(Window.partitionBy(key, "_kiln_range").orderBy(order))
+    out = join_small(ranges.withColumn("upto", own), sums, [key, "_kiln_range"])
+    return out.withColumn("upto", F.col("upto") + F.col("_kiln_before")).drop("_kiln_range", "_kiln_before")

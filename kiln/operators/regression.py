@@ -195,6 +195,8 @@ def fit_cauchy(
         beta = new
         if step < scale(beta):
             break
+    else:
+        raise ArithmeticError(f"no minimum found in {max_iter} steps")
     coef = beta[1:] / sd
     b0 = beta[0] - float(np.sum(coef * mu))
     final = F.lit(float(b0))
@@ -204,13 +206,31 @@ def fit_cauchy(
     return CauchyFit(["intercept"] + xs, [float(b0)] + [float(v) for v in coef], loss, it, n)
 
 
+def prediction(fit: CauchyFit) -> Column:
+    """The model's value as one expression over its predictors."""
+    terms = [F.lit(b) * F.col(x) for x, b in zip(fit.terms[1:], fit.coefficients[1:])]
+    return sum(terms, F.lit(fit.coefficients[0]))
+
+
+def goodness_of_fit(df: DataFrame, fit: CauchyFit, y: str, by: str, c: float = 1.0) -> DataFrame:
+    """Per value of ``by``: n, mean Cauchy loss, rss, rmse, r2 and adj_r2; ratios are NULL where undefined."""
+    r = prediction(fit) - F.col(y)
+    sums = df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(cauchy_rho(r, c)).alias("cauchy_loss"), F.sum(r * r).alias("rss"),
+        (F.var_pop(y) * F.count(F.lit(1))).alias("tss"),
+    )
+    unexplained = F.try_divide(F.col("rss"), F.col("tss"))
+    adjusted = F.try_divide(unexplained * (F.col("n") - 1), F.col("n") - len(fit.terms))
+    return sums.select(
+        by, "n", "cauchy_loss", "rss", F.sqrt(F.col("rss") / F.col("n")).alias("rmse"),
+        (1 - unexplained).alias("r2"), (1 - adjusted).alias("adj_r2"),
+    )
+
+
 def cauchy_standard_errors(df: DataFrame, fit: CauchyFit, y: str, c: float = 1.0) -> tuple[list[float], float]:
     """Standard errors from the inverse observed information, and the log-likelihood."""
     xs = fit.terms[1:]
-    pred = F.lit(fit.coefficients[0])
-    for cf, x in zip(fit.coefficients[1:], xs):
-        pred = pred + F.lit(cf) * F.col(x)
-    r = F.col(y) - pred
+    r = F.col(y) - prediction(fit)
     zs = [F.lit(1.0)] + [F.col(x).cast("double") for x in xs]
     cc = F.lit(c * c)
     curv = F.lit(2.0) * (cc - r * r) / F.pow(cc + r * r, F.lit(2.0))

@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.ordering import join_small
-from kiln.session import checkpoint_root
+from kiln.operators.ordering import running_totals
 
 
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
@@ -34,18 +33,10 @@ def exact_quantiles(df: DataFrame, value: str, group: Sequence[str], probs: dict
     """
     if not all(0.0 <= p <= 1.0 for p in probs.values()):
         raise ValueError("quantiles must lie in [0, 1]")
-    checkpoint_root(df.sparkSession)
     v = F.col(value).cast("double")
     key = F.struct(*[F.col(c) for c in group], F.lit(0)).alias("key")
     counts = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(key, v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    # Written once, as ranges may be cut elsewhere when they are computed again.
-    ranges = counts.repartitionByRange("key", "v").select("*", F.spark_partition_id().alias("range")).checkpoint()
-    sums = ranges.groupBy("key", "range").agg(F.sum("n").alias("in_range"))
-    by_key = Window.partitionBy("key")
-    before = F.sum("in_range").over(by_key.orderBy("range")) - F.col("in_range")
-    sums = sums.select("key", "range", before.alias("before"), F.sum("in_range").over(by_key).alias("total")).persist()
-    upto = F.sum("n").over(Window.partitionBy("key", "range").orderBy("v"))
-    placed = join_small(ranges.withColumn("upto", upto), sums, ["key", "range"]).withColumn("upto", F.col("upto") + F.col("before"))
+    placed = running_totals(counts, "key", "v", "n")
 
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")), F.col("v")))

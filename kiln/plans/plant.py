@@ -147,6 +147,32 @@ def plant_cauchy_mle(spark: SparkSession, data_dir: str, c: float = CAUCHY_SCALE
     )
 
 
+def plant_robust_evaluation(spark: SparkSession, data_dir: str, test_every: int = 3) -> DataFrame:
+    """Fit of the robust regression on the readings it was fitted on and on held-out ones (every third id)."""
+    rows = readings(spark, data_dir).dropna(subset=list(READINGS))
+    split = F.when(F.col("reading_id") % test_every == 0, "test").otherwise("train")
+    rows = rows.select(*READINGS, split.alias("split")).cache()
+    try:
+        fit = reg.fit_cauchy(rows.where("split = 'train'"), PREDICTORS, "pe", CAUCHY_SCALE)
+    finally:
+        rows.unpersist()
+    return reg.goodness_of_fit(rows, fit, "pe", "split", CAUCHY_SCALE)
+
+
+def plant_robust_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The robust fit's prediction and residual of every reading, beside each of the four predictors."""
+    rows = cauchy_rows(spark, data_dir).cache()
+    try:
+        fit = reg.fit_cauchy(rows, PREDICTORS, "pe", CAUCHY_SCALE)
+    finally:
+        rows.unpersist()
+    scored = readings(spark, data_dir).dropna(subset=list(PREDICTORS)).withColumn("predicted_pe", reg.prediction(fit))
+    predictors = F.explode(F.array(*[F.struct(F.lit(p).alias("predictor"), F.col(p).alias("x")) for p in PREDICTORS]))
+    return scored.select("reading_id", "predicted_pe", (F.col("predicted_pe") - F.col("pe")).alias("residual"), predictors.alias("p")).select(
+        "reading_id", "p.predictor", "p.x", "predicted_pe", "residual"
+    )
+
+
 def pairwise_profile(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
     """2-D equal-width bin counts for every ordered pair of columns (non-empty cells only)."""
     st = df.agg(*[F.min(c).alias(f"lo_{c}") for c in columns], *[F.max(c).alias(f"hi_{c}") for c in columns]).first()
