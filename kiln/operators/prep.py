@@ -180,5 +180,5 @@ def assign_minibatches(
     ep = F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch")
     out = df.select("*", ep)
     salt = F.when(F.col(split_col).isin(list(shuffled)), F.col("epoch")).otherwise(F.lit(0))
-    h = F.xxhash64(F.lit(int(seed)), salt, *cols)
+    h = F.xxhash64(F.xxhash64(*cols), salt.cast("long"), F.lit(int(seed)).cast("long"))
     return out.withColumn("batch_id", F.pmod(h, nb.cast("long")).cast("int"))

@@ -10,7 +10,6 @@ stands in for a trained model so the metric jobs have predictions to score.
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,8 +164,9 @@ def flow_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- classifier runs
 
 HIDDEN = (3, 4, 5)
-RATE = 1e-5
-EPOCHS = 200
+# Together, steps and rate let each weight move by about 2, as 200,000 steps at a rate of 1e-5 would.
+RATE = 1e-3
+EPOCHS = 2000
 RUN_SCORES = ("train_f1", "train_prec", "train_recall", "train_acc", "test_f1", "test_prec", "test_recall", "test_acc")
 
 
@@ -178,14 +178,6 @@ def scaled_split_flows(
     return standardize_flows(split_flows(prep.drop_non_finite(encoded), seed))
 
 
-def class_prior_logits(df: DataFrame, classes: int, where=None) -> list[float]:
-    """Log class shares (with one added count per class) of the selected rows."""
-    src = df if where is None else df.where(where)
-    counts = {r["class_id"]: r["n"] for r in src.groupBy("class_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values()) + classes
-    return [math.log((counts.get(c, 0) + 1) / total) for c in range(classes)]
-
-
 def split_scores(scored: DataFrame) -> dict[str, tuple[float, float, float, float]]:
     """(f1, precision, recall, accuracy) per split from class_id and prediction columns."""
     out = {}
@@ -207,9 +199,8 @@ def flow_classifier_run(
 ) -> DataFrame:
     """Clean, encode, split and scale the flows, train a 3-4-5-K ReLU network, and append one runs row.
 
-    The network is trained full-batch with Adam on the train split.  Its
-    last layer starts at zero weights and log class-prior biases, so an
-    untrained model predicts the majority class.  Loss and accuracy per
+    The network is trained full-batch with Adam on at most ``dense.FIT_ROWS`` rows of the train
+    split, and scored on all rows.  Loss and accuracy per
     epoch, the model and the metrics row are written under the run's folder;
     the row is also appended to the runs table at ``runs_path``.
     """
@@ -220,8 +211,7 @@ def flow_classifier_run(
     table = scaled_split_flows(spark, data_dir, classes, seed, flows).persist()
     try:
         sizes = [len(FEATURES), *HIDDEN, k]
-        prior = class_prior_logits(table, k, F.col("split") == "train")
-        net = dense.init_network(sizes, ["relu"] * len(HIDDEN) + ["identity"], seed, output_bias=prior, zero_output=True)
+        net = dense.init_network(sizes, ["relu"] * len(HIDDEN) + ["identity"], seed)
         opt = dense.Optimizer("adam", lr=rate)
         res = dense.train(
             table, net, dense.cross_entropy(), opt, epochs, split="split", eval_splits=("test",), label="class_id"

@@ -305,7 +305,7 @@ def speed_histogram_summary_exact(spark: SparkSession, data_dir: str, bins: int
 # ----------------------------------------------------------------------------- window classifier
 
 CLASSIFIER_HIDDEN = (32, 16)
-CLASSIFIER_EPOCHS = 10
+CLASSIFIER_EPOCHS = 750
 CLASSIFIER_BATCH = 128
 
 
@@ -327,9 +327,9 @@ def sensor_window_classifier_fit(
 
     Focal Tversky loss (alpha 0.7, beta 0.3, gamma 4/3, smoothing 1) on
     sigmoid outputs; SGD at 0.01 with momentum 0.9 and weight decay 1e-4,
-    the rate divided by 10 every 30 epochs; minibatches of about 128 dealt
-    afresh each epoch.  Returns loss, accuracy and rows per epoch for the
-    train and validation splits, then the test split after the last epoch;
+    the rate divided by 10 every 30 epochs; minibatches of about 128, dealt afresh each epoch by the rule of
+    :func:`sensor_minibatches`.  Fits at most ``dense.FIT_ROWS`` train windows and scores all windows.
+    Returns loss, accuracy and rows per epoch for the train and validation splits, then the test split after the last epoch;
     the history and the model are written under the job's folder, and the history
     is also appended, with the folder's name as ``run``, to one table of all fits.
     Missing speeds count as the train mean, so every window takes part.
@@ -340,7 +340,7 @@ def sensor_window_classifier_fit(
         net = dense.init_network([WINDOW_K + 1, *CLASSIFIER_HIDDEN, 1], ["relu", "relu", "identity"], seed, output_bias=[prior])
         opt = dense.Optimizer("sgd", lr=0.01, momentum=0.9, weight_decay=1e-4, schedule=dense.step_decay(30, 0.1))
         res = dense.train(
-            table, net, dense.focal_tversky(), opt, epochs, batch_size=batch_size, seed=seed, key=["run", "time"],
+            table, net, dense.focal_tversky(), opt, epochs, batch_size=batch_size, seed=seed, key=["run", "time", "features"],
             split="split", eval_splits=("validation", "test"),
         )
     finally:
@@ -359,8 +359,8 @@ def sensor_window_classifier_fit(
 
 FACTORIZED_WIDTHS = (48, 16, 32)
 FACTORIZED_ACTIVATIONS = ("identity", "sigmoid", "identity", "identity")
-FACTORIZED_EPOCHS = 300
-FACTORIZED_RATE = 0.01
+FACTORIZED_EPOCHS = 10_000
+FACTORIZED_RATE = 0.001
 FACTORIZED_TOL = 1e-6
 
 
@@ -368,17 +368,14 @@ def fit_factorized(
     spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS, rate: float = FACTORIZED_RATE,
     seed: int = 42, snapshot_every: int = 1,
 ) -> dense.TrainResult:
-    """Bias-free ``sigmoid(X W1 W2) W3 W4`` on the train windows by plain gradient descent on log loss.
+    """Bias-free ``sigmoid(X W1 W2) W3 W4`` on all windows of every split, by plain gradient descent on log loss.
 
-    Stops when the loss moves by less than 1e-6 or after ``epochs`` steps.
+    Missing speeds count as 0.  Stops when the loss moves by less than 1e-6 or after ``epochs`` steps.
     """
-    table = sensor_window_standardize(spark, data_dir, seed).where(F.col("split") == "train")
-    table = table.where(F.col("label").isNotNull() & prep.all_finite("features"))
+    table = prep.fill_missing(sensor_window_standardize(spark, data_dir, seed))
     net = dense.init_network([WINDOW_K + 1, *FACTORIZED_WIDTHS, 1], FACTORIZED_ACTIVATIONS, seed, bias=False)
     opt = dense.Optimizer("sgd", lr=rate)
-    return dense.train(
-        table, net, dense.bce_with_logits(), opt, epochs, tol=FACTORIZED_TOL, snapshot_every=snapshot_every
-    )
+    return dense.train_on_all(table, net, dense.bce_with_logits(), opt, epochs, tol=FACTORIZED_TOL, snapshot_every=snapshot_every)
 
 
 def factorized_folder(spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS, seed: int = 42) -> str:
@@ -405,8 +402,8 @@ def factorized_folder(spark: SparkSession, data_dir: str, epochs: int = FACTORIZ
 
 
 def factorized_net_fit(spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS) -> DataFrame:
-    """Loss and accuracy per step of the factorized network until the loss stops moving."""
-    return spark.read.parquet(f"{factorized_folder(spark, data_dir, epochs)}/history")
+    """Loss before each step of the factorized network, over all windows, until the loss stops moving."""
+    return spark.read.parquet(f"{factorized_folder(spark, data_dir, epochs)}/history").select("epoch", "loss", "n")
 
 
 def weight_history(spark: SparkSession, data_dir: str, epochs: int = FACTORIZED_EPOCHS) -> DataFrame:

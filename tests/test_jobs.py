@@ -175,12 +175,14 @@ def test_window_classifier_quality(spark, medium_dir):
 def test_flow_classifier_run_quality(spark, medium_dir, scratch):
     from kiln.plans import flows
 
-    row = flows.flow_classifier_run(spark, medium_dir, keyword="check", epochs=20, runs_path=f"{scratch}/flow_runs").first()
+    row = flows.flow_classifier_run(spark, medium_dir, keyword="check", runs_path=f"{scratch}/flow_runs").first()
     assert row["run_stamp"].endswith("_check") and len(row["run_stamp"]) == len("yyyyMMddHHmmss_check")
     assert all(0.0 <= row[c] <= 1.0 for c in flows.RUN_SCORES)
     test = flows.flow_standardize(spark, medium_dir).where("split = 'test'")
     top = test.groupBy("class_id").count().agg(F.max("count")).first()[0] / test.count()
     assert row["test_acc"] >= top - 0.02
+    # A model that always names one of the three classes has a macro recall of 1/3.
+    assert row["test_recall"] > 0.4
     assert spark.read.parquet(f"{scratch}/flow_runs").count() >= 1
 
 

@@ -39,8 +39,12 @@ def test_checkpoint_reload_scores_like_the_live_network(spark, small_dir, scratc
 
 
 def test_weight_history_shapes(spark, small_dir):
-    hist = sensor.weight_history(spark, small_dir)
-    fit = sensor.factorized_net_fit(spark, small_dir)
+    hist = sensor.weight_history(spark, small_dir, epochs=40)
+    fit = sensor.factorized_net_fit(spark, small_dir, epochs=40)
+    assert fit.columns == ["epoch", "loss", "n"]
+    losses = [r.loss for r in fit.orderBy("epoch").collect()]
+    assert losses == sorted(losses, reverse=True)
+    assert {r.n for r in fit.collect()} == {sensor.sensor_lag_windows(spark, small_dir).count()}
     epochs = fit.select(F.max("epoch")).first()[0]
     shapes = hist.groupBy("layer").agg(F.max("row").alias("r"), F.max("col").alias("c"), F.max("epoch").alias("e"))
     got = {r["layer"]: (r["r"], r["c"], r["e"]) for r in shapes.collect()}
