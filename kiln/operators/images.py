@@ -11,12 +11,15 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DoubleType, FloatType, StringType, StructField, StructType
 
 from kiln.functions import imaging
 from kiln.functions.png import encode_png
@@ -119,6 +122,35 @@ def tensor_pixels(tensor: Column, height: Column, width: Column, low: float = -1
     return run(tensor, height, width)
 
 
+# Images in one batch that a function returns; a prepared image can be forty times as large as its source.
+IMAGES_AT_A_TIME = 16
+
+
+def with_prepared(df: DataFrame, keep: list[str], name: str, kind: DataType, prepare: Callable[[dict], object]) -> DataFrame:
+    """The columns ``keep`` and ``prepare(row)`` as column ``name``, returned a few rows at a time."""
+    schema = StructType([*(df.schema[c] for c in keep), StructField(name, kind)])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, IMAGES_AT_A_TIME):
+                part = batch.slice(start, IMAGES_AT_A_TIME)
+                prepared = pa.array([prepare(row) for row in part.to_pylist()], arrow.field(name).type)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), prepared], schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
+def classifier_tensors(df: DataFrame, keep: list[str], shorter: int, crop: int) -> DataFrame:
+    """``keep`` and ``tensor``: each image resized, centre-cropped and as channel-first floats in [-1, 1]."""
+
+    def prepare(row: dict) -> np.ndarray:
+        img = imaging.resize_shorter(_rgb(row["pixels"], row["height"], row["width"]), shorter)
+        return imaging.to_tensor(np.ascontiguousarray(imaging.center_crop(img, crop)), True)
+
+    return with_prepared(df, keep, "tensor", ArrayType(FloatType()), prepare)
+
+
 def augment(
     df: DataFrame, key: str, epochs: list[int], seed: int, size: int = 224, flip_share: float = 0.5
 ) -> DataFrame:
@@ -129,22 +161,17 @@ def augment(
     Needs ``pixels``, ``height``, ``width`` and ``key`` columns.
     """
 
-    @F.pandas_udf(BinaryType())
-    def run(k: pd.Series, ep: pd.Series, px: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
-        out = []
-        for kk, e, p, a, b in zip(k, ep, px, h, w):
-            rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, int(kk) & 0xFFFFFFFFFFFF, int(e)])
-            img = imaging.random_resized_crop(rng, _rgb(p, a, b), size)
-            if rng.uniform() < flip_share:
-                img = img[:, ::-1]
-            out.append(np.ascontiguousarray(img).tobytes())
-        return pd.Series(out)
+    def prepare(row: dict) -> bytes:
+        rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, int(row[key]) & 0xFFFFFFFFFFFF, int(row["epoch"])])
+        img = imaging.random_resized_crop(rng, _rgb(row["pixels"], row["height"], row["width"]), size)
+        if rng.uniform() < flip_share:
+            img = img[:, ::-1]
+        return np.ascontiguousarray(img).tobytes()
 
     ep = F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch")
-    rows = df.select("*", ep)
-    return rows.withColumn(
-        "pixels", run(F.col(key), F.col("epoch"), F.col("pixels"), F.col("height"), F.col("width"))
-    ).withColumn("height", F.lit(size)).withColumn("width", F.lit(size))
+    keep = [c for c in df.columns if c not in ("pixels", "height", "width")]
+    out = with_prepared(df.select("*", ep), [*keep, "epoch"], "pixels", BinaryType(), prepare)
+    return out.withColumn("height", F.lit(size)).withColumn("width", F.lit(size))
 
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9._-]+")

@@ -120,8 +120,7 @@ def labelled_image_tensors(
 ) -> DataFrame:
     """Classifier input: shorter side 256, centre crop 224, channel-first floats in [-1, 1]."""
     scan = images_src.labelled_images(spark, data_dir)
-    t = img.image_tensor(F.col("pixels"), F.col("height"), F.col("width"), shorter, crop, normalize=True)
-    return scan.select("image_id", "split", "label", t.alias("tensor"))
+    return img.classifier_tensors(scan, ["image_id", "split", "label"], shorter, crop)
 
 
 def image_augment(

@@ -200,3 +200,17 @@ def test_archive_positions_follow_member_names(spark, medium_dir):
     for members in by_archive.values():
         names = sorted(m for m, _ in members)
         assert sorted(members, key=lambda t: t[1]) == [(n, i + 1) for i, n in enumerate(names)]
+
+
+def test_classifier_tensors_are_returned_a_few_at_a_time(spark, small_dir):
+    from kiln.plans import catalog
+
+    scan = catalog.labelled_image_scan(spark, small_dir)
+    images = {r.image_id: np.frombuffer(r.pixels, np.uint8).reshape(r.height, r.width, 3) for r in scan.collect()}
+    tensors = catalog.labelled_image_tensors(spark, small_dir, shorter=40, crop=32)
+    assert tensors.schema["tensor"].dataType.simpleString() == "array<float>"
+    rows = tensors.collect()
+    assert {r.image_id for r in rows} == set(images)
+    for r in rows:
+        crop = imaging.center_crop(imaging.resize_shorter(images[r.image_id], 40), 32).astype(float) / 255
+        assert np.allclose(np.array(r.tensor).reshape(3, 32, 32).transpose(1, 2, 0), (crop - 0.5) / 0.5, atol=1e-6)
