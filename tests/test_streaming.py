@@ -55,3 +55,12 @@ def test_stream_appends_in_time_order_use_context_buckets(spark, small_dir, scra
     want = sensor.build_lag_windows(spark, small_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_job_reads_tables_of_many_part_files(spark, small_dir, scratch):
+    data = f"{scratch}/parts"
+    for name in ("wheel_speed", "cruise_status"):
+        _write_parts(pq.read_table(os.path.join(small_dir, f"{name}.parquet")), f"{data}/{name}.parquet", "part", 3)
+    got, want = sensor.sensor_window_stream(spark, data), sensor.build_lag_windows(spark, small_dir)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
