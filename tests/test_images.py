@@ -4,12 +4,15 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.functions import imaging, png
 from kiln.operators import images as img
+from kiln.functions.png import encode_png
 from kiln.sources import images as src
+from kiln.sources.images import decode_image
 
 
 def _chunk(kind, body):
@@ -214,3 +217,8 @@ def test_classifier_tensors_are_returned_a_few_at_a_time(spark, small_dir):
     for r in rows:
         crop = imaging.center_crop(imaging.resize_shorter(images[r.image_id], 40), 32).astype(float) / 255
         assert np.allclose(np.array(r.tensor).reshape(3, 32, 32).transpose(1, 2, 0), (crop - 0.5) / 0.5, atol=1e-6)
+
+
+def test_images_are_unpacked_a_few_at_a_time():
+    files = pd.Series([encode_png(np.zeros((2, 2, 3), np.uint8))] * 40)
+    assert [len(part) for part in decode_image.func(iter([files]))] == [16, 16, 8]
