@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.functions import imaging, png
+from kiln.functions import batches, imaging, png
 from kiln.operators import images as img
 from kiln.functions.png import encode_png
+from kiln.plans import generative
 from kiln.sources import images as src
 from kiln.sources.images import decode_image
 
@@ -222,3 +223,9 @@ def test_classifier_tensors_are_returned_a_few_at_a_time(spark, small_dir):
 def test_images_are_unpacked_a_few_at_a_time():
     files = pd.Series([encode_png(np.zeros((2, 2, 3), np.uint8))] * 40)
     assert [len(part) for part in decode_image.func(iter([files]))] == [16, 16, 8]
+
+
+def test_tasks_that_make_image_tensors_hold_few_images(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(batches, "IMAGES_PER_TASK", 2)
+    x = generative.training_rows(spark, small_dir)
+    assert x.rdd.getNumPartitions() == -(-x.count() // 2)
