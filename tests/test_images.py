@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kiln.functions import batches, imaging, png
 from kiln.operators import images as img
 from kiln.functions.png import encode_png
-from kiln.plans import generative
+from kiln.plans import catalog, generative
 from kiln.sources import images as src
 from kiln.sources.images import decode_image
 
@@ -229,3 +229,10 @@ def test_tasks_that_make_image_tensors_hold_few_images(spark, small_dir, monkeyp
     monkeypatch.setattr(batches, "IMAGES_PER_TASK", 2)
     x = generative.training_rows(spark, small_dir)
     assert x.rdd.getNumPartitions() == -(-x.count() // 2)
+
+
+def test_tasks_that_score_images_hold_few_images(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(batches, "IMAGES_PER_TASK", 2)
+    monkeypatch.setattr(catalog.scoring, "onnx_image_output", lambda *a: F.array(F.lit(0.0)))
+    scored = catalog.onnx_batch_score(spark, small_dir, "any.onnx")
+    assert scored.rdd.getNumPartitions() == -(-scored.count() // 2)
