@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from kiln.operators import series
+from kiln.plans import sensor
 
 
 def _rows(df, *cols):
@@ -101,3 +102,18 @@ def test_tied_rows_give_the_same_windows_in_any_bucket(spark):
     base = _windows(spark, vals, 4, 1000, carry=False)
     for rpb in (2, 5, 9):
         assert _windows(spark, vals, 4, rpb) == base
+
+
+def test_tasks_of_a_derivative_grow_with_the_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sensor, "WHEEL_ROWS_PER_BUCKET", 100)
+    n = sensor.read_table(spark, small_dir, "wheel_speed").where("time IS NOT NULL").count()
+    assert sensor.wheel_acceleration(spark, small_dir).rdd.getNumPartitions() == -(-n // 100)
+
+
+def test_rows_near_the_end_of_a_bucket_are_few_and_hold_the_last_ones(spark):
+    df = spark.range(4000).selectExpr("'a' AS run", "int(id / 2000) AS bucket", "double(id) AS time")
+    for k in (1, 10):
+        near = {r["time"] for r in series.near_the_end(df, ["run"], "bucket", ["time"], k).collect()}
+        assert {float(end - i) for end in (1999, 3999) for i in range(k)} <= near and len(near) < 100
+    same = df.withColumn("time", F.lit(1.0))
+    assert series.near_the_end(same, ["run"], "bucket", ["time"], 10).count() == 4000
