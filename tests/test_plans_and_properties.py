@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from compare import same_rows
 from kiln.operators import matrix, series
 from kiln.plans import sensor
+from kiln.sources.runs import RUN_MARKER, pair_runs
 
 
 def _plan(df) -> str:
@@ -34,6 +35,17 @@ def test_windows_of_long_runs_shuffle_the_logs_once(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_runs_are_paired_without_sorting_the_log_rows(spark):
+    # Made-up file names; rows without a run are never a pair.
+    speed = spark.createDataFrame([("a", "a2"), ("a", "a1"), ("a", None), ("b", "b1"), (None, "x")], "run string, file_name string")
+    status = spark.createDataFrame([("a", "a3"), ("c", None), (None, "y")], "run string, file_name string")
+    pairs = pair_runs(speed, status)
+    found = sorted(map(tuple, pairs.collect()), key=repr)
+    assert found == sorted([("a", "a1", "a3", True), ("b", "b1", None, False), ("c", None, None, False), (None, "x", None, False), (None, None, "y", False)], key=repr)
+    below = [line for line in _plan(pairs).splitlines() if "Aggregate" in line or "Scan" in line]
+    assert all("HashAggregate" in line for line, scan in zip(below, below[1:]) if "Scan" in scan)
+
+
 def test_usage_is_the_same_for_any_bucket_size(spark, small_dir):
     base = sensor.cruise_usage_report(spark, small_dir).collect()
     ok, msg = same_rows(sensor.cruise_usage_report(spark, small_dir, rows_per_bucket=23).collect(), base)
