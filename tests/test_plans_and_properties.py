@@ -35,6 +35,12 @@ def test_windows_of_long_runs_shuffle_the_logs_once(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_windows_are_cut_in_the_order_of_the_asof_join(spark, small_dir):
+    plan = _plan(sensor.build_lag_windows(spark, small_dir))
+    sorts = [line for line in plan.splitlines() if "Sort [run#" in line and "bucket#" in line and "time#" in line]
+    assert len(sorts) == 1 and "speed#" in sorts[0]
+
+
 def test_runs_are_paired_without_sorting_the_log_rows(spark):
     # Made-up file names; rows without a run are never a pair.
     speed = spark.createDataFrame([("a", "a2"), ("a", "a1"), ("a", None), ("b", "b1"), (None, "x")], "run string, file_name string")
