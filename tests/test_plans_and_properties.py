@@ -41,6 +41,19 @@ def test_windows_are_cut_in_the_order_of_the_asof_join(spark, small_dir):
     assert len(sorts) == 1 and "speed#" in sorts[0]
 
 
+def test_only_runs_of_several_buckets_are_searched_for_context(spark, monkeypatch):
+    # Made-up readings of one long and two short runs.
+    sizes = {"long": 40, "short": 5, "brief": 1}
+    speed = [(f"{r}{RUN_MARKER}{sensor.SPEED_SUFFIX}", float(t), float(t % 7)) for r, n in sizes.items() for t in range(n)]
+    status = [(f"{r}{RUN_MARKER}{sensor.STATUS_SUFFIX}", 0.0, 6) for r in sizes]
+    ws = spark.createDataFrame(speed, "file_name string, time double, message double")
+    cs = spark.createDataFrame(status, "file_name string, time double, message int")
+    searched, search = [], series.near_the_end
+    monkeypatch.setattr(series, "near_the_end", lambda df, *a: searched.append({r.run for r in df.collect()}) or search(df, *a))
+    found = sensor.windows_from(ws, cs, 3, rows_per_bucket=10).collect()
+    assert searched == [{"long"}] and len(found) == 37 + 2
+
+
 def test_runs_are_paired_without_sorting_the_log_rows(spark):
     # Made-up file names; rows without a run are never a pair.
     speed = spark.createDataFrame([("a", "a2"), ("a", "a1"), ("a", None), ("b", "b1"), (None, "x")], "run string, file_name string")
