op12_hard_negatives: rank the scores of a block once for all windows

Symptom: Looking for negatives took most of the Python time.
Evidence: Each block was searched anew for every positive of an anchor; in a profile of 512 anchors against 50 blocks, picking the best rows took 4.5 of 6.5 seconds.
Fix: The scores of a block are sorted once, and each window takes its best rows from that order.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 244 -> 219 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3738 -> 674 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 178 -> 17 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 222 -> 201 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -195,12 +195,16 @@ class Search:
         ids, labels, x = unpack(row, width)
         scores = (g.x[use] @ x.T.astype(np.float64)).astype(np.int64)
         fits = ((g.labels[use, None] == labels) == g.same_label) & (g.ids[use, None] != ids)
-        ranks = scores * row.n + np.arange(row.n - 1, -1, -1)
+        # Sorted once for all windows: by score, and of equal ones the smaller vec_id last.
+        ranks = np.sort(np.where(fits, scores * row.n + np.arange(row.n - 1, -1, -1), NO_SCORE), axis=1)
+        highest = np.clip(g.high[use], scores.min() - 1, scores.max())
         for w in range(g.low.shape[1]):
-            inside = fits & (scores >= g.low[use, w, None]) & (scores <= g.high[use, w, None])
-            top = np.argpartition(np.where(inside, ranks, NO_SCORE), -min(self.k, row.n), axis=1)[:, -self.k :]
-            found = np.where(np.take_along_axis(inside, top, axis=1), np.take_along_axis(scores, top, axis=1), NO_SCORE)
-            self.scores[use, w], self.ids[use, w] = _best(self.scores[use, w], self.ids[use, w], found, ids[top], self.k)
+            end = (ranks < (highest[:, w, None] + 1) * row.n).sum(axis=1)
+            at = end[:, None] - np.arange(1, min(self.k, row.n) + 1)
+            top = np.take_along_axis(ranks, np.maximum(at, 0), axis=1)
+            inside = (at >= 0) & (top != NO_SCORE) & (top // row.n >= g.low[use, w, None])
+            found, found_ids = np.where(inside, top // row.n, NO_SCORE), ids[row.n - 1 - top % row.n]
+            self.scores[use, w], self.ids[use, w] = _best(self.scores[use, w], self.ids[use, w], found, found_ids, self.k)
 
     def rows(self, number: int) -> pd.DataFrame:
         out = [

@@ -59,6 +59,14 @@ def test_odd_rows(spark):
     assert mined(spark, [(1, [1.0], 1)], 10) == []
 
 
+def test_equal_scores_at_the_edges_of_windows(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 16)
+    random.seed(5)
+    rows = [(i, [random.choice([-1.0, 0.0, 0.5, 1.0]) for _ in range(3)], i % 3) for i in range(200)]
+    found = mined(spark, rows, 10)
+    assert found == expected(rows, 10) and len(found) > 100
+
+
 def test_the_curve_visits_neighbours():
     random.seed(2)
     cells = np.array([(x, y, z) for x in range(4) for y in range(4) for z in range(4)])
