op12_hard_negatives: pick anchors before they are placed on the curve

Symptom: Grouping a few anchors cost as much as sorting all vectors.
Evidence: The plan sent every vector to Python for its place on the Hilbert curve and only then dropped all but the anchors, in the sampling pass and again in the shuffle.
Fix: The filter for anchors comes first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 244 -> 219 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3738 -> 674 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 178 -> 17 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 222 -> 201 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -285,9 +285,9 @@ def mine_hard_negatives(
     width, n = sums[0] or 0, sums[1] or 1
     mean = (sums[2] or 0) / n
     deviation = max((sums[3] or 0) / n - mean**2, 1e-9) ** 0.5
-    rows = rows.mapInPandas(_with_curve(width, mean, deviation), "vec_id long, label long, vector array<long>, curve binary")
-    blocks = write_blocks(rows, width, BLOCK_ROWS, "vector_blocks")
-    groups = write_blocks(rows.where(is_anchor), width, GROUP_ROWS, "anchor_groups")
+    placed = lambda some: some.mapInPandas(_with_curve(width, mean, deviation), "vec_id long, label long, vector array<long>, curve binary")
+    blocks = write_blocks(placed(rows), width, BLOCK_ROWS, "vector_blocks")
+    groups = write_blocks(placed(rows.where(is_anchor)), width, GROUP_ROWS, "anchor_groups")
     none = F.lit(None).cast("array<struct<anchor:int,window:int,positive_id:bigint,positive_score:bigint,low:bigint,high:bigint>>")
     near = best_in_windows(groups.withColumn("positives", none), blocks, width, positives, same_label=True)
     near = scratch_table(spark, near, "anchor_positives")

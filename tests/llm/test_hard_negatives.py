@@ -67,6 +67,19 @@ def test_equal_scores_at_the_edges_of_windows(spark, monkeypatch):
     assert found == expected(rows, 10) and len(found) > 100
 
 
+def test_only_anchors_are_placed_on_the_curve_for_groups(spark, monkeypatch):
+    plans, write = {}, hard_negatives.write_blocks
+
+    def written(rows, width, size, job):
+        plans[job] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(rows, width, size, job)
+
+    monkeypatch.setattr(hard_negatives, "write_blocks", written)
+    assert mined(spark, vectors(60, 3), 10)
+    above, below = plans["anchor_groups"].split("MapInPandas")
+    assert "% 10" in below and "% 10" not in above and "% 10" not in plans["vector_blocks"]
+
+
 def test_the_curve_visits_neighbours():
     random.seed(2)
     cells = np.array([(x, y, z) for x in range(4) for y in range(4) for z in range(4)])
