@@ -58,7 +58,12 @@ def marked_turns(turns: Sequence[Turn]) -> str:
 
 
 def _first_difference(a: str, b: str) -> int:
-    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    """Where the texts part.  Long pieces are compared first, as single characters take far more time."""
+    at, end = 0, min(len(a), len(b))
+    for size in (4096, 256, 16, 1):
+        while at < end and a[at : at + size] == b[at : at + size]:
+            at += size
+    return min(at, end)
 
 
 def render_turn(before: Sequence[Turn], turn: Turn, template: Template) -> tuple[str, int, int, bool]:

@@ -166,6 +166,14 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     assert chat_format.render_turn([("user", "hello")], ("user", "bye"), last_only)[3]
 
 
+def test_outputs_part_at_their_first_different_character():
+    # Made-up outputs, some one within another, that part near the ends of the pieces compared.
+    for n in (0, 1, 15, 16, 17, 255, 257, 4095, 4096, 4097, 9000):
+        same = "é<\n" * (n // 3) + "x" * (n % 3)
+        for a, b in (("", ""), ("", "y"), ("a", "b"), ("a" + same, "b" + same), ("a", "b" * 5000)):
+            assert chat_format._first_difference(same + a, same + b) == n == chat_format._first_difference(same + b, same + a)
+
+
 def test_templates_see_long_conversations_whole(spark):
     # Made-up turns.
     rows = [(1, i, "assistant" if i % 2 else "user", f"turn {i}") for i in range(80)]
