op5_chat_format: look for control strings only in texts that can have them

Symptom: With outputs compared in pieces, escaping texts took most of the time left.
Evidence: Each prefix is rendered anew, and every text in it went through a regular expression: 1.3 million times for 22,845 turns, about half of the profiled time.
Fix: A text without "|>" can't hold a control string and is used as it is.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 172 -> 169 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 524 -> 274 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 201 -> 143 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,7 +45,7 @@ SCHEMA = (
 
 def escape(text: str) -> str:
     """``text`` without control strings; reversible."""
-    return _CONTROL.sub(r"<\\\1|\2|>", text)
+    return _CONTROL.sub(r"<\\\1|\2|>", text) if "|>" in text else text
 
 
 def unescape(text: str) -> str:
